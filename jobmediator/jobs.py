@@ -19,8 +19,8 @@ from pyspark.sql import functions as F
 from jobmediator import schemas
 from jobmediator.plans import analytics, approx, catalog, changes, companies, ingest, recommend, sector_model, views
 from jobmediator.sources import materialize, new_run_dir, read_source, write_table
-from jobmediator.streaming import events as stream_events
-from jobmediator.streaming import maintenance as stream_maintenance
+
+
 
 # ---------------------------------------------------------------- helpers
 
@@ -226,3 +226,226 @@ def preview_recent_matches(spark: SparkSession, source_dir: str, as_of=None) ->
     return views.preview_recent_matches(
         ingest.offres_table(_integrated(spark, source_dir)), _networking(spark, source_dir), as_of
     )
+
+
+# ---------------------------------------------------------------- changes
+
+
+def apply_offer_changes(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Merge the change feed into ``offres``; publish the new ``offres``, the
+    company table, the change log and the set-aside invalid changes."""
+    run = out_dir or new_run_dir(spark, "apply_offer_changes")
+    integrated = _integrated(spark, source_dir)
+    offres = ingest.offres_table(integrated)
+    entreprise = companies.company_dimension(integrated)
+    chg = _changes(spark, source_dir)
+    write_table(changes.invalid_changes(chg), os.path.join(run, "changes_quarantine"))
+    new_offres = materialize(spark, changes.apply_changes(offres, chg), os.path.join(run, "offres"))
+    write_table(
+        changes.company_table_after_changes(offres, entreprise, chg), os.path.join(run, "entreprise")
+    )
+    write_table(changes.change_log(chg), os.path.join(run, "trigger_log"), mode="append")
+    return new_offres
+
+
+def company_table_after_changes(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
+    run = out_dir or new_run_dir(spark, "company_table_after_changes")
+    integrated = _integrated(spark, source_dir)
+    result = changes.company_table_after_changes(
+        ingest.offres_table(integrated), companies.company_dimension(integrated), _changes(spark, source_dir)
+    )
+    return materialize(spark, result, os.path.join(run, "entreprise"))
+
+
+def offer_change_log(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Append one ``trigger_log`` entry per valid change."""
+    run = out_dir or new_run_dir(spark, "offer_change_log")
+    path = os.path.join(run, "trigger_log")
+    write_table(changes.change_log(_changes(spark, source_dir)), path, mode="append")
+    return spark.read.parquet(path)
+
+
+def register_new_companies(spark: SparkSession, source_dir: str) -> DataFrame:
+    return companies.register_companies(
+        companies.company_dimension(_integrated(spark, source_dir)),
+        changes.inserted_names(_changes(spark, source_dir)),
+    )
+
+
+def _remaining_offers(spark: SparkSession, source_dir: str):
+    integrated = _integrated(spark, source_dir)
+    remaining = integrated.join(changes.deleted_ids(_changes(spark, source_dir)), "id", "left_anti")
+    return companies.company_dimension(integrated), remaining
+
+
+def prune_orphan_companies(spark: SparkSession, source_dir: str) -> DataFrame:
+    entreprise, remaining = _remaining_offers(spark, source_dir)
+    return companies.prune_companies(entreprise, remaining, nulls="ignore")
+
+
+def prune_orphan_companies_strict(spark: SparkSession, source_dir: str) -> DataFrame:
+    entreprise, remaining = _remaining_offers(spark, source_dir)
+    return companies.prune_companies(entreprise, remaining, nulls="sql")
+
+
+def propagate_company_renames(spark: SparkSession, source_dir: str) -> DataFrame:
+    integrated = _integrated(spark, source_dir)
+    return changes.propagate_renames(
+        ingest.offres_table(integrated), companies.company_dimension(integrated), _changes(spark, source_dir)
+    )
+
+
+def offers_as_of_time(spark: SparkSession, source_dir: str, at=None) -> DataFrame:
+    """``offres`` at instant ``at`` (default: now)."""
+    import datetime as dt
+
+    at = at if at is not None else dt.datetime.now(dt.timezone.utc)
+    return changes.offers_as_of(ingest.offres_table(_integrated(spark, source_dir)), _changes(spark, source_dir), at)
+
+
+def change_volume_daily(spark: SparkSession, source_dir: str) -> DataFrame:
+    return changes.change_volume_daily(_changes(spark, source_dir))
+
+
+def late_changes(spark: SparkSession, source_dir: str) -> DataFrame:
+    return changes.late_changes(_changes(spark, source_dir))
+
+
+def duplicate_change_deliveries(spark: SparkSession, source_dir: str) -> DataFrame:
+    return changes.duplicate_deliveries(_changes(spark, source_dir))
+
+
+def invalid_changes(spark: SparkSession, source_dir: str) -> DataFrame:
+    return changes.invalid_changes(_changes(spark, source_dir))
+
+
+def offer_lifetimes(spark: SparkSession, source_dir: str) -> DataFrame:
+    return changes.offer_lifetimes(_changes(spark, source_dir))
+
+
+def company_rename_groups(spark: SparkSession, source_dir: str) -> DataFrame:
+    return changes.rename_groups(ingest.offres_table(_integrated(spark, source_dir)), _changes(spark, source_dir))
+
+
+# ---------------------------------------------------------------- catalog
+
+
+def publish_mediated_views(spark: SparkSession, source_dir: str, out_dir: str | None = None, as_of=None) -> DataFrame:
+    """Store the four tables, register them and the eight views by name."""
+    run = out_dir or new_run_dir(spark, "publish_mediated_views")
+    t = integrated_tables(spark, source_dir)
+    stored = {name: materialize(spark, t[name], os.path.join(run, name)) for name in catalog.TABLE_NAMES}
+    return catalog.publish(spark, stored, as_of)
+
+
+def full_reload(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
+    """Rebuild the four tables from the raw sources as a new published version."""
+    root = root or new_run_dir(spark, "full_reload")
+    return catalog.full_reload(spark, integrated_tables(spark, source_dir), root)
+
+
+def refresh_views_on_change(
+    spark: SparkSession, source_dir: str, acknowledged_seq=None, out_dir: str | None = None, as_of=None
+) -> DataFrame:
+    """Republish the views over the changed tables if ``offres`` has pending
+    log entries, and purge them from the log."""
+    run = out_dir or new_run_dir(spark, "refresh_views_on_change")
+    integrated = _integrated(spark, source_dir)
+    offres = ingest.offres_table(integrated)
+    chg = _changes(spark, source_dir)
+    log = materialize(spark, changes.change_log(chg), os.path.join(run, "trigger_log"))
+    tables = {
+        "offres": changes.apply_changes(offres, chg),
+        "entreprise": changes.company_table_after_changes(offres, companies.company_dimension(integrated), chg),
+        "networking": _networking(spark, source_dir),
+        "transports": _transports(spark, source_dir),
+    }
+    status, _ = catalog.refresh_if_changed(
+        spark, tables, log, acknowledged_seq, os.path.join(run, "trigger_log_after_purge"), as_of
+    )
+    return status
+
+
+# ---------------------------------------------------------------- analytics
+
+
+def _o(spark: SparkSession, source_dir: str) -> DataFrame:
+    return ingest.offres_table(_integrated(spark, source_dir))
+
+
+def top_stations_per_offer(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analytics.top_stations_per_offer(_o(spark, source_dir), _transports(spark, source_dir))
+
+
+def offers_per_station(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analytics.offers_per_station(_o(spark, source_dir), _transports(spark, source_dir))
+
+
+def city_transport_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analytics.city_transport_summary(_transports(spark, source_dir))
+
+
+def offers_without_station(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analytics.offers_without_station(_o(spark, source_dir), _transports(spark, source_dir))
+
+
+def offer_context_summary(spark: SparkSession, source_dir: str, as_of=None) -> DataFrame:
+    return analytics.offer_context_summary(
+        _o(spark, source_dir), _networking(spark, source_dir), _transports(spark, source_dir), as_of
+    )
+
+
+def top_companies_by_offers(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analytics.top_companies_by_offers(_o(spark, source_dir))
+
+
+def upcoming_events_per_offer(spark: SparkSession, source_dir: str, as_of=None) -> DataFrame:
+    return analytics.upcoming_events_per_offer(_o(spark, source_dir), _networking(spark, source_dir), as_of)
+
+
+def events_per_category_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analytics.events_per_category_month(_networking(spark, source_dir))
+
+
+def contract_mix_by_sector(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analytics.contract_mix_by_sector(_o(spark, source_dir))
+
+
+def sector_label_variants(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analytics.sector_label_variants(_o(spark, source_dir))
+
+
+def station_city_spelling_variants(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analytics.station_city_spelling_variants(_transports(spark, source_dir))
+
+
+# ---------------------------------------------------------------- approximate
+
+
+def approx_company_sector_city(spark: SparkSession, source_dir: str) -> DataFrame:
+    return approx.approx_company_sector_city(_o(spark, source_dir))
+
+
+def approx_top_companies(spark: SparkSession, source_dir: str) -> DataFrame:
+    return approx.approx_top_companies(_o(spark, source_dir))
+
+
+def approx_traffic_quantiles_by_city(spark: SparkSession, source_dir: str) -> DataFrame:
+    return approx.approx_traffic_quantiles_by_city(_transports(spark, source_dir))
+
+
+# ---------------------------------------------------------------- models
+
+
+def infer_missing_sector(spark: SparkSession, source_dir: str) -> DataFrame:
+    return sector_model.infer_missing_sector(_o(spark, source_dir))
+
+
+def recommend_offers(spark: SparkSession, source_dir: str, as_of=None, sector=None, city=None, k: int = 100) -> DataFrame:
+    return recommend.recommend_offers(
+        _o(spark, source_dir), _networking(spark, source_dir), _transports(spark, source_dir), as_of, sector, city, k
+    )
+
+
+def resolve_workplace_city(spark: SparkSession, source_dir: str) -> DataFrame:
+    return recommend.resolve_workplace_city(_o(spark, source_dir), _transports(spark, source_dir))

@@ -1 +1,168 @@
-"""(in progress)"""
+"""Reports a job seeker or a data steward reads off the integrated tables.
+
+Where a report only needs counts or sums over offer-station or offer-event
+pairs, it aggregates each side per join key first (per folded workplace
+label, per folded category) and joins the aggregates, so the pairs are never
+materialised.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from jobmediator.functions.dates import cutoff, month_start
+from jobmediator.functions.text import fold, label_key, place_key
+from jobmediator.operators.substring import containment_pairs
+from jobmediator.plans.views import ranked, station_pairs
+
+
+def _label_city_pairs(offres: DataFrame, transports: DataFrame) -> DataFrame:
+    """Matched (folded label ``t``, folded city ``n``) pairs."""
+    return containment_pairs(
+        offres.select(fold("lieu_travail_libelle").alias("t")), transports.select(fold("ville").alias("n"))
+    )
+
+
+def top_stations_per_offer(offres: DataFrame, transports: DataFrame, k: int = 3) -> DataFrame:
+    """The ``k`` busiest stations of the city each offer's label names.
+
+    The window is per offer id, and an offer's group holds at most the
+    stations of the cities its label names, which the station table bounds.
+    """
+    pairs = station_pairs(offres.where(F.col("id").isNotNull()), transports)
+    w = Window.partitionBy("id").orderBy(F.col("trafic").desc_nulls_last(), F.col("station").asc_nulls_last())
+    return (
+        pairs.withColumn("rank", F.row_number().over(w))
+        .where(F.col("rank") <= k)
+        .select("id", F.col("rank").cast("int"), "station", "trafic")
+    )
+
+
+def offers_per_station(offres: DataFrame, transports: DataFrame) -> DataFrame:
+    """Per station, the number of distinct offer ids whose label names its city.
+
+    Non-NULL ids are unique in ``offres``, so the distinct count is a sum of
+    per-label counts over the labels that contain the city.
+    """
+    per_label = (
+        offres.where(F.col("id").isNotNull())
+        .groupBy(fold("lieu_travail_libelle").alias("t"))
+        .agg(F.count_distinct("id").alias("_ids"))
+    )
+    pairs = _label_city_pairs(offres, transports)
+    per_city = pairs.join(per_label, "t").groupBy("n").agg(F.sum("_ids").alias("_ids"))
+    s = transports.select("station", "ville", "trafic", fold("ville").alias("n"))
+    return s.join(per_city, "n", "left").select(
+        "station", "ville", "trafic", F.coalesce("_ids", F.lit(0)).cast("bigint").alias("nombre_offres")
+    )
+
+
+def city_transport_summary(transports: DataFrame) -> DataFrame:
+    """Per exact city: stations, total yearly entries, stations without a figure."""
+    return (
+        transports.where(F.col("ville").isNotNull())
+        .groupBy("ville")
+        .agg(
+            F.count(F.lit(1)).alias("nombre_stations"),
+            F.sum("trafic").alias("trafic_total"),
+            F.count(F.when(F.col("trafic").isNull(), F.lit(1))).alias("stations_sans_trafic"),
+        )
+    )
+
+
+def offers_without_station(offres: DataFrame, transports: DataFrame) -> DataFrame:
+    """Offers whose workplace label names no station city (NULL labels included)."""
+    matched = _label_city_pairs(offres, transports).select("t").distinct()
+    o = offres.select("id", "lieu_travail_libelle", fold("lieu_travail_libelle").alias("t"))
+    return o.join(matched, "t", "left_anti").select("id", "lieu_travail_libelle")
+
+
+def _recent_events_per_category(networking: DataFrame, as_of, days: int = 30) -> DataFrame:
+    return (
+        networking.where((F.col("date_debut") >= cutoff(as_of, days)) & F.col("categorie").isNotNull())
+        .groupBy(fold("categorie").alias("_k"))
+        .agg(F.count(F.lit(1)).alias("_events"))
+    )
+
+
+def offer_context_summary(offres: DataFrame, networking: DataFrame, transports: DataFrame, as_of=None) -> DataFrame:
+    """Per offer: matched stations, their total traffic and recent sector events."""
+    pairs = _label_city_pairs(offres, transports)
+    s = transports.select("trafic", fold("ville").alias("n"))
+    per_label = pairs.join(s, "n").groupBy("t").agg(
+        F.count(F.lit(1)).alias("_stations"), F.sum("trafic").alias("_traffic")
+    )
+    events = _recent_events_per_category(networking, as_of)
+    o = offres.where(F.col("id").isNotNull()).select(
+        "id", fold("lieu_travail_libelle").alias("t"), fold("secteur").alias("_k")
+    )
+    return (
+        o.join(per_label, "t", "left")
+        .join(events, "_k", "left")
+        .select(
+            "id",
+            F.coalesce("_stations", F.lit(0)).cast("bigint").alias("nombre_stations"),
+            F.col("_traffic").cast("bigint").alias("trafic_total"),
+            F.coalesce("_events", F.lit(0)).cast("bigint").alias("evenements_recents"),
+        )
+    )
+
+
+def upcoming_events_per_offer(offres: DataFrame, networking: DataFrame, as_of=None) -> DataFrame:
+    """Per offer, recent or upcoming events whose category is its sector."""
+    events = _recent_events_per_category(networking, as_of)
+    o = offres.where(F.col("id").isNotNull()).select("id", "secteur", fold("secteur").alias("_k"))
+    return o.join(events, "_k", "left").select(
+        "id", "secteur", F.coalesce("_events", F.lit(0)).cast("bigint").alias("nombre_evenements")
+    )
+
+
+def top_companies_by_offers(offres: DataFrame, k: int = 10) -> DataFrame:
+    """The ``k`` companies with the most offers (ties by name)."""
+    counts = (
+        offres.where(F.col("entreprise_nom").isNotNull())
+        .groupBy("entreprise_nom")
+        .agg(F.count(F.lit(1)).alias("nombre_offres"))
+    )
+    order = [F.col("nombre_offres").desc(), F.col("entreprise_nom").asc()]
+    return ranked(counts, order, k).select(F.col("rank").cast("int"), "entreprise_nom", "nombre_offres")
+
+
+def events_per_category_month(networking: DataFrame) -> DataFrame:
+    """Events per lower-cased category and start month."""
+    return (
+        networking.where(F.col("categorie").isNotNull() & F.col("date_debut").isNotNull())
+        .groupBy(F.lower("categorie").alias("categorie_minuscule"), month_start("date_debut").alias("mois"))
+        .agg(F.count(F.lit(1)).alias("nombre_evenements"))
+    )
+
+
+def contract_mix_by_sector(offres: DataFrame) -> DataFrame:
+    """Per sector and contract type: offers and their share of the sector.
+
+    The share's window runs over the aggregated rows, one per contract type of
+    a sector, never over the offers themselves.
+    """
+    counts = offres.groupBy("secteur", "type_contrat").agg(F.count(F.lit(1)).alias("nombre_offres"))
+    w = Window.partitionBy("secteur")
+    return counts.withColumn("part", F.col("nombre_offres") / F.sum("nombre_offres").over(w))
+
+
+def _variants(values: DataFrame, raw: str, key, key_name: str, count_name: str) -> DataFrame:
+    per_value = values.where(F.col(raw).isNotNull()).groupBy(raw).agg(F.count(F.lit(1)).alias("_n"))
+    return (
+        per_value.groupBy(key.alias(key_name))
+        .agg(F.sort_array(F.collect_list(raw)).alias("variantes"), F.sum("_n").alias(count_name))
+        .where(F.size("variantes") > 1)
+    )
+
+
+def sector_label_variants(offres: DataFrame) -> DataFrame:
+    """Sector labels equal up to case and outer white space."""
+    return _variants(offres, "secteur", label_key("secteur"), "secteur_cle", "nombre_offres")
+
+
+def station_city_spelling_variants(transports: DataFrame) -> DataFrame:
+    """Station cities equal up to case, accents, hyphens, apostrophes and spacing."""
+    return _variants(transports, "ville", place_key("ville"), "ville_cle", "nombre_stations")

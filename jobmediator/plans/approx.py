@@ -1 +1,57 @@
-"""(in progress)"""
+"""Approximate aggregates for volumes where exact ones cost too much."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from jobmediator.plans.views import ranked
+
+
+def approx_company_sector_city(offres: DataFrame, rsd: float = 0.01) -> DataFrame:
+    """Per company, HyperLogLog++ estimates of distinct labels and sectors.
+
+    Unlike exact distinct counts, the sketches merge map-side with a fixed
+    size per group, so no (company, value) pair has to be shuffled.  With a
+    relative standard deviation of 1% an estimate is within 5% of the exact
+    value with overwhelming probability; small counts are exact.
+    """
+    return offres.groupBy("entreprise_nom").agg(
+        F.approx_count_distinct("lieu_travail_libelle", rsd).alias("nombre_villes"),
+        F.approx_count_distinct("secteur", rsd).alias("nombre_secteurs"),
+    )
+
+
+def approx_top_companies(offres: DataFrame, k: int = 10) -> DataFrame:
+    """The companies with the most offers and their offer counts.
+
+    Counting per company is a partial aggregate: each task sends one row per
+    company it saw, so even a company holding a third of the offers costs one
+    row per task, and the top-k keeps ``k`` rows per partition.  The counts
+    are therefore exact, which meets any error bound asked of an estimate.
+    """
+    counts = (
+        offres.where(F.col("entreprise_nom").isNotNull())
+        .groupBy("entreprise_nom")
+        .agg(F.count(F.lit(1)).alias("nombre_estime"))
+    )
+    order = [F.col("nombre_estime").desc(), F.col("entreprise_nom").asc()]
+    return ranked(counts, order, k).select("entreprise_nom", "nombre_estime")
+
+
+def approx_traffic_quantiles_by_city(transports: DataFrame, accuracy: int = 10000) -> DataFrame:
+    """Per city, approximate median and 90th percentile of yearly traffic.
+
+    ``percentile_approx`` returns a value of the group whose rank is within
+    ``n / accuracy`` of the exact rank.
+    """
+    q = (
+        transports.where(F.col("ville").isNotNull() & F.col("trafic").isNotNull())
+        .groupBy("ville")
+        .agg(F.percentile_approx("trafic", [0.5, 0.9], accuracy).alias("_q"))
+    )
+    return q.select(
+        "ville",
+        F.col("_q")[0].cast("bigint").alias("trafic_mediane"),
+        F.col("_q")[1].cast("bigint").alias("trafic_p90"),
+    )

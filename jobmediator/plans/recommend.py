@@ -1 +1,186 @@
-"""(in progress)"""
+"""Recommending offers and resolving workplace labels to station cities.
+
+Recommendation combines three criteria per offer, each scaled to [0, 1]:
+
+* geographic -- public-transport access at the workplace: the yearly entries
+  of the stations in the city the label names (log-scaled against the best
+  served offer);
+* economic -- the salary, read from the free-text salary into a yearly
+  amount in euros, against the 90th percentile of all offers;
+* social -- networking opportunities: recent or upcoming events in the
+  offer's sector plus events whose name the company's name contains.
+
+Every input is aggregated per join key (label, sector, company) before it is
+joined to the offers, and the final ranking is a distributed top-k.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from jobmediator.functions.dates import cutoff
+from jobmediator.functions.text import fold, label_key, place_key
+from jobmediator.operators.substring import containment_pairs
+from jobmediator.plans.views import ranked, recrutement_networking_view
+
+# Hours of work in a year for a full-time job (35 h a week), used to turn an
+# hourly wage into a yearly one.
+HOURS_PER_YEAR = 1607
+
+WEIGHTS = {"geo": 0.4, "eco": 0.35, "social": 0.25}
+
+
+def yearly_salary(text) -> Column:
+    """A yearly salary in euros read from free text, NULL when there is none.
+
+    Amounts are the numbers in the text (``41000,00``, ``45k``, ``2 300``);
+    with two or more the first two are averaged as a range.  A ``k`` suffix
+    multiplies by 1000, ``mensuel`` or ``/mois`` by 12 and ``horaire`` or
+    ``/h`` by the hours of a working year.
+    """
+    t = F.lower(F.col(text) if isinstance(text, str) else text)
+    t = F.regexp_replace(t, r"(\d)[\s  ](\d{3})(?!\d)", "$1$2")
+    nums = F.regexp_extract_all(t, F.lit(r"(\d+(?:[.,]\d+)?\s*k?)"), 1)
+
+    def amount(s):
+        base = F.regexp_replace(F.regexp_replace(s, r"[\sk]", ""), ",", ".").try_cast("double")
+        return F.when(s.contains("k"), base * 1000).otherwise(base)
+
+    vals = F.transform(nums, amount)
+    mean = F.when(F.size(vals) >= 2, (vals[0] + vals[1]) / 2).when(F.size(vals) == 1, vals[0])
+    factor = (
+        F.when(t.rlike("mensuel|/ ?mois|par mois"), F.lit(12.0))
+        .when(t.rlike("horaire|/ ?h\\b|de l'heure"), F.lit(float(HOURS_PER_YEAR)))
+        .otherwise(F.lit(1.0))
+    )
+    y = mean * factor
+    return F.when((y >= 1000) & (y <= 1_000_000), y)
+
+
+def recommend_offers(
+    offres: DataFrame,
+    networking: DataFrame,
+    transports: DataFrame,
+    as_of=None,
+    sector: str | None = None,
+    city: str | None = None,
+    k: int = 100,
+) -> DataFrame:
+    """The ``k`` best offers for a seeker, optionally in a sector or city.
+
+    ``sector`` keeps offers whose sector equals it up to case and outer
+    spaces; ``city`` keeps offers whose workplace label names it up to case,
+    accents and punctuation.  Returns rank, offer columns, the yearly salary,
+    the three criteria and the weighted score.
+    """
+    o = offres.where(F.col("id").isNotNull())
+    if sector is not None:
+        o = o.where(label_key("secteur") == F.lit(sector.strip().lower()))
+    if city is not None:
+        o = o.where(_word_key("lieu_travail_libelle").contains(_word_key(F.lit(city))))
+
+    # Geographic: traffic of the stations in the city the label names.
+    pairs = containment_pairs(o.select(fold("lieu_travail_libelle").alias("t")), transports.select(fold("ville").alias("n")))
+    per_label = pairs.join(transports.select("trafic", fold("ville").alias("n")), "n").groupBy("t").agg(
+        F.sum("trafic").alias("_traffic")
+    )
+    # Social: recent sector events and company-event matches.
+    recent = (
+        networking.where((F.col("date_debut") >= cutoff(as_of)) & F.col("categorie").isNotNull())
+        .groupBy(fold("categorie").alias("_k"))
+        .agg(F.count(F.lit(1)).alias("_sector_events"))
+    )
+    company_events = (
+        recrutement_networking_view(offres, networking)
+        .groupBy("entreprise_nom")
+        .agg(F.countDistinct("event_name", "date_debut").alias("_company_events"))
+    )
+    base = (
+        o.select(
+            "id", "intitule", "entreprise_nom", "lieu_travail_libelle", "secteur", "salaire_libelle",
+            fold("lieu_travail_libelle").alias("t"), fold("secteur").alias("_k"),
+        )
+        .join(per_label, "t", "left")
+        .join(recent, "_k", "left")
+        .join(company_events, "entreprise_nom", "left")
+        .withColumn("salaire_annuel", yearly_salary("salaire_libelle"))
+        .withColumn("_geo_raw", F.log1p(F.coalesce("_traffic", F.lit(0)).cast("double")))
+        .withColumn(
+            "_social_raw",
+            F.log1p((F.coalesce("_sector_events", F.lit(0)) + F.coalesce("_company_events", F.lit(0))).cast("double")),
+        )
+    )
+    # One-row scale factors, joined as a broadcast of that single row.
+    scale = base.agg(
+        F.max("_geo_raw").alias("_geo_max"),
+        F.max("_social_raw").alias("_social_max"),
+        F.percentile_approx("salaire_annuel", 0.9, 1000).alias("_salary_p90"),
+    )
+
+    def unit(x, m):
+        return F.when(m > 0, F.least(x / m, F.lit(1.0))).otherwise(F.lit(0.0))
+
+    scored = base.crossJoin(F.broadcast(scale)).select(
+        "id", "intitule", "entreprise_nom", "lieu_travail_libelle", "secteur", "salaire_annuel",
+        unit(F.col("_geo_raw"), F.col("_geo_max")).alias("score_geo"),
+        unit(F.coalesce("salaire_annuel", F.lit(0.0)), F.col("_salary_p90")).alias("score_eco"),
+        unit(F.col("_social_raw"), F.col("_social_max")).alias("score_social"),
+    )
+    scored = scored.withColumn(
+        "score",
+        F.lit(WEIGHTS["geo"]) * F.col("score_geo")
+        + F.lit(WEIGHTS["eco"]) * F.col("score_eco")
+        + F.lit(WEIGHTS["social"]) * F.col("score_social"),
+    )
+    order = [F.col("score").desc(), F.col("id").asc()]
+    return ranked(scored, order, k).select(
+        F.col("rank").cast("int"), "id", "intitule", "entreprise_nom", "lieu_travail_libelle", "secteur",
+        "salaire_annuel", "score_geo", "score_eco", "score_social", "score",
+    )
+
+
+def _word_key(c) -> Column:
+    """Place key with every non-letter turned into a space, padded with spaces."""
+    k = F.regexp_replace(place_key(c), r"[^\p{L}]+", " ")
+    return F.concat(F.lit(" "), F.trim(k), F.lit(" "))
+
+
+def resolve_workplace_city(offres: DataFrame, transports: DataFrame) -> DataFrame:
+    """Each distinct workplace label with the station city it names.
+
+    Labels and cities are compared on spelling-insensitive keys (case,
+    accents, hyphens, apostrophes, digits and punctuation ignored) and a city
+    must appear as whole words.  When several cities appear, the longest key
+    wins (``Bray-la-Lune`` over ``Bray``), then the one with more stations.
+    ``ville`` is the city's most common spelling among stations; labels that
+    name no city get NULL.  ``nombre_offres`` counts the offers per label.
+    """
+    labels = (
+        offres.groupBy("lieu_travail_libelle")
+        .agg(F.count(F.lit(1)).alias("nombre_offres"))
+        .withColumn("t", _word_key("lieu_travail_libelle"))
+    )
+    spellings = (
+        transports.where(F.col("ville").isNotNull())
+        .groupBy("ville")
+        .agg(F.count(F.lit(1)).alias("_stations"))
+        .withColumn("n", _word_key("ville"))
+        .where(F.length(F.trim("n")) > 0)
+    )
+    cities = spellings.groupBy("n").agg(
+        F.max_by("ville", F.struct("_stations", F.col("ville"))).alias("ville"),
+        F.sum("_stations").alias("_stations"),
+    )
+    pairs = containment_pairs(labels.select("t"), cities.select("n"), literal=True)
+    best = (
+        pairs.join(cities, "n")
+        .groupBy("t")
+        .agg(F.max_by(F.struct("n", "ville"), F.struct(F.length("n"), "_stations", F.col("n"))).alias("_best"))
+    )
+    return labels.join(best, "t", "left").select(
+        "lieu_travail_libelle",
+        F.col("_best.ville").alias("ville"),
+        F.trim(F.col("_best.n")).alias("ville_cle"),
+        "nombre_offres",
+    )

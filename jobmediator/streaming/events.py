@@ -1 +1,55 @@
-"""(in progress)"""
+"""Keeping the ``networking`` table current as export records arrive.
+
+Each batch appends the distinct mapped records that no earlier batch
+delivered, quarantines banners, and re-decides only the ids it touched: an id
+with exactly one distinct record across all batches is published, an id with
+two or more is withdrawn.  Outputs are versioned by batch id like the change
+stream's, so restarts replay safely.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+from functools import reduce
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from jobmediator import schemas
+from jobmediator.plans import ingest
+
+
+def _noop(step: str, batch: int) -> None:
+    return None
+
+
+def process_event_batch(
+    spark: SparkSession,
+    batch: DataFrame,
+    batch_id: int,
+    state,
+    after_step: Callable[[str, int], None] = _noop,
+) -> None:
+    b = batch_id
+    state.write(ingest.event_banners(batch), "banners", b)
+    mapped = ingest.wrap_events(batch).where(F.col("id").isNotNull()).distinct()
+    earlier = state.read_upto("records", b, inclusive=False)
+    if earlier is not None:
+        e = earlier.select(*[F.col(c).alias(f"_e_{c}") for c in schemas.NETWORKING_COLUMNS])
+        cond = reduce(lambda a, c: a & mapped[c].eqNullSafe(e[f"_e_{c}"]), schemas.NETWORKING_COLUMNS[1:],
+                      mapped["id"] == e["_e_id"])
+        mapped = mapped.join(e, cond, "left_anti")
+    new = state.write(mapped, "records", b)
+    after_step("records", b)
+
+    touched = new.select("id").distinct()
+    records = state.read_upto("records", b, inclusive=True).join(touched, "id", "left_semi")
+    single = records.groupBy("id").agg(
+        F.count(F.lit(1)).alias("_versions"), F.first(F.struct(*schemas.NETWORKING_COLUMNS[1:])).alias("_r")
+    ).where(F.col("_versions") == 1).select("id", *[F.col(f"_r.{c}").alias(c) for c in schemas.NETWORKING_COLUMNS[1:]])
+    prev = state.last_committed(before=b)
+    if prev is not None:
+        single = state.read("networking", prev).join(touched, "id", "left_anti").unionByName(single)
+    state.write(single, "networking", b)
+    after_step("networking", b)
+    state.commit(b, new.count())

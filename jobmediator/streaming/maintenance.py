@@ -1 +1,106 @@
-"""(in progress)"""
+"""Keeping offers, companies, the change log and views current from a stream
+of change records.
+
+Records may arrive in any order and batching, and the same ``seq`` may arrive
+twice, even in different batches.  Each batch:
+
+1. keeps its valid changes whose ``seq`` no earlier batch delivered (the
+   change history, appended per batch) and sets aside invalid ones;
+2. appends one log entry per new change (so each seq is logged once);
+3. merges the batch's per-id change summary into the previous one.  The
+   summary (last change, last insert, last delete per id) is built from
+   maxima, so merging is order-independent: a late record with a lower seq
+   still takes its place, and the offers are the starting offers with the
+   summary applied;
+4. recomputes the company renames of the ids the batch touched from their
+   full history, and regroups the company table onto the new offers;
+5. publishes company offer counts and re-registers the eight views when the
+   batch brought changes;
+6. writes its commit marker.
+
+All outputs go to folders named after the batch id (see
+:class:`~jobmediator.streaming.state.BatchState`).
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from jobmediator.plans import catalog, changes, companies
+
+ALL_OUTPUTS = frozenset({"log", "offres", "entreprise", "counts", "views"})
+
+
+def _noop(step: str, batch: int) -> None:
+    return None
+
+
+def process_change_batch(
+    spark: SparkSession,
+    batch: DataFrame,
+    batch_id: int,
+    state,
+    base: dict,
+    outputs=ALL_OUTPUTS,
+    as_of=None,
+    after_step: Callable[[str, int], None] = _noop,
+) -> None:
+    b = batch_id
+    valid = changes.valid_changes(batch)
+    earlier = state.read_upto("history", b, inclusive=False)
+    if earlier is not None:
+        valid = valid.join(earlier.select("seq"), "seq", "left_anti")
+    new = state.write(valid, "history", b)
+    state.write(changes.invalid_changes(batch), "quarantine", b)
+    after_step("history", b)
+    if "log" in outputs:
+        state.write(changes.change_log(new), "log", b)
+        after_step("log", b)
+
+    prev = state.last_committed(before=b)
+    needs_offres = outputs & {"offres", "entreprise", "counts", "views"}
+    if not needs_offres:
+        state.commit(b, new.count())
+        return
+
+    summary = changes.change_summary(new)
+    if prev is not None:
+        summary = changes.merge_summaries(state.read("summary", prev), summary)
+    summary = state.write(summary, "summary", b)
+    offres = state.write(changes.apply_summary(base["offres"], summary), "offres", b)
+    after_step("offres", b)
+
+    entreprise = None
+    if outputs & {"entreprise", "views"}:
+        touched = new.select("id").distinct()
+        history = state.read_upto("history", b, inclusive=True)
+        recomputed = changes.applied_renames(base["offres"], history.join(touched, "id", "left_semi"))
+        if prev is not None:
+            kept = state.read("renames", prev).join(touched, "id", "left_anti")
+            recomputed = kept.unionByName(recomputed)
+        renames = state.write(recomputed, "renames", b)
+        renamed = companies.rename_companies(base["entreprise"], renames)
+        entreprise = state.write(changes.regroup_companies(renamed, offres), "entreprise", b)
+        after_step("entreprise", b)
+
+    if "counts" in outputs:
+        counts = (
+            offres.where(F.col("entreprise_nom").isNotNull())
+            .groupBy("entreprise_nom")
+            .agg(F.count(F.lit(1)).alias("nombre_offres"))
+        )
+        state.write(counts, "counts", b)
+        after_step("counts", b)
+
+    n_new = new.count()
+    if "views" in outputs and n_new > 0:
+        catalog.publish(
+            spark,
+            {"offres": offres, "entreprise": entreprise, "networking": base["networking"], "transports": base["transports"]},
+            as_of,
+        )
+        after_step("views", b)
+    state.commit(b, n_new)
