@@ -10,7 +10,7 @@ title; the description adds little and would dominate the token counts.
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml import PipelineModel
 from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.feature import HashingTF, IndexToString, StringIndexer
 from pyspark.sql import DataFrame
@@ -44,26 +44,57 @@ def with_tokens(offres: DataFrame) -> DataFrame:
 
 
 def train(labelled: DataFrame, smoothing: float = 0.2) -> PipelineModel:
-    """Fit the pipeline on offers with a ``_label`` column."""
-    indexer = StringIndexer(inputCol="_label", outputCol="_y", handleInvalid="skip")
+    """Fit on offers with a ``_label`` column; the returned model needs no label.
+
+    The label indexer is only used for fitting, so prediction keeps every row.
+    """
+    indexer = StringIndexer(inputCol="_label", outputCol="_y", handleInvalid="skip").fit(labelled)
     tf = HashingTF(inputCol="_tokens", outputCol="_x", numFeatures=NUM_FEATURES, binary=True)
     nb = NaiveBayes(featuresCol="_x", labelCol="_y", predictionCol="_pred", modelType="multinomial", smoothing=smoothing)
-    model = Pipeline(stages=[indexer, tf, nb]).fit(with_tokens(labelled))
-    labels = model.stages[0].labels
-    to_str = IndexToString(inputCol="_pred", outputCol="secteur_predit", labels=labels)
-    return PipelineModel(stages=model.stages + [to_str])
+    nb_model = nb.fit(tf.transform(indexer.transform(with_tokens(labelled))))
+    to_str = IndexToString(inputCol="_pred", outputCol="secteur_predit", labels=indexer.labels)
+    return PipelineModel(stages=[tf, nb_model, to_str])
 
 
 def predict(model: PipelineModel, offres: DataFrame) -> DataFrame:
     return model.transform(with_tokens(offres))
 
 
+def _company_key():
+    return F.trim(F.lower(F.col("entreprise_nom")))
+
+
+def company_majority(labelled: DataFrame) -> DataFrame:
+    """Per company seen in training, its most frequent label (ties by label)."""
+    counts = labelled.where(F.col("entreprise_nom").isNotNull()).groupBy(
+        _company_key().alias("_company"), "_label"
+    ).agg(F.count(F.lit(1)).alias("_n"))
+    return counts.groupBy("_company").agg(
+        F.max_by("_label", F.struct("_n", F.col("_label"))).alias("_company_label")
+    )
+
+
+def fit_and_predict(labelled: DataFrame, todo: DataFrame) -> DataFrame:
+    """Predict ``secteur_predit`` for ``todo`` from ``labelled`` offers.
+
+    An offer of a company seen in training takes that company's most frequent
+    sector; other offers take the naive Bayes prediction.  The per-company
+    table is one row per company and joins like any dimension.
+    """
+    model = train(labelled)
+    majority = company_majority(labelled)
+    scored = predict(model, todo.withColumn("_company", _company_key()))
+    return scored.join(majority, "_company", "left").withColumn(
+        "secteur_predit", F.coalesce(F.col("_company_label"), F.col("secteur_predit"))
+    )
+
+
 def infer_missing_sector(offres: DataFrame) -> DataFrame:
     """``id, secteur_predit`` for offers with an id and no (or a blank) sector."""
     labelled = offres.withColumn("_label", sector_label(offres))
-    model = train(labelled.where(F.col("_label").isNotNull()))
+    train_set = labelled.where(F.col("_label").isNotNull())
     todo = labelled.where(F.col("id").isNotNull() & F.col("_label").isNull())
-    return predict(model, todo).select("id", "secteur_predit")
+    return fit_and_predict(train_set, todo).select("id", "secteur_predit")
 
 
 def holdout_accuracy(offres: DataFrame, fraction: float = 0.1, seed: int = 7) -> dict:
@@ -76,8 +107,7 @@ def holdout_accuracy(offres: DataFrame, fraction: float = 0.1, seed: int = 7) ->
     held = with_id.where(F.rand(seed) < fraction).select("id")
     train_set = labelled.join(held, "id", "left_anti")
     test_set = labelled.join(held, "id", "left_semi")
-    model = train(train_set)
-    scored = predict(model, test_set)
+    scored = fit_and_predict(train_set, test_set)
     stats = scored.agg(
         F.count(F.lit(1)).alias("n"), F.sum((F.col("secteur_predit") == F.col("_label")).cast("int")).alias("ok")
     ).first()
