@@ -29,10 +29,23 @@ def _src(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     return read_source(spark, source_dir, name)
 
 
-def _integrated(spark: SparkSession, source_dir: str) -> DataFrame:
-    integrated, _ = ingest.integrate_offers(
+def stage_offers(spark: SparkSession, source_dir: str, run: str | None = None) -> DataFrame:
+    """Distinct wrapped offer rows, stored once for the rest of the job.
+
+    Offer ingestion needs one shuffle of whole rows (to find repeats); every
+    later step of a job (conflict check, company table, views) reads the
+    stored rows instead of repeating that shuffle, and Parquet column pruning
+    then skips the long descriptions wherever a step does not need them.
+    """
+    run = run or new_run_dir(spark, "staging")
+    rows = ingest.distinct_wrapped_offers(
         _src(spark, source_dir, "offer_feed_flat"), _src(spark, source_dir, "offer_feed_pages")
     )
+    return materialize(spark, rows, os.path.join(run, "offres_distinct"))
+
+
+def _integrated(spark: SparkSession, source_dir: str) -> DataFrame:
+    integrated, _ = ingest.integrate_distinct_offers(stage_offers(spark, source_dir))
     return integrated
 
 
@@ -67,9 +80,7 @@ def ingest_offer_feeds(spark: SparkSession, source_dir: str, out_dir: str | None
     """Read both offer feeds, wrap them, quarantine conflicting ids and
     publish ``offres``.  Returns the integrated offers with ``company_url``."""
     run = out_dir or new_run_dir(spark, "ingest_offer_feeds")
-    integrated, quarantined = ingest.integrate_offers(
-        _src(spark, source_dir, "offer_feed_flat"), _src(spark, source_dir, "offer_feed_pages")
-    )
+    integrated, quarantined = ingest.integrate_distinct_offers(stage_offers(spark, source_dir, run))
     write_table(quarantined, os.path.join(run, "offres_quarantine"))
     staged = materialize(spark, integrated, os.path.join(run, "offres_wrapped"))
     write_table(ingest.offres_table(staged), os.path.join(run, "offres"))

@@ -38,17 +38,16 @@ def conflicting_keys(rows: DataFrame, key: str) -> DataFrame:
     )
 
 
-def quarantine_by_key(rows: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
-    """Split rows into (clean, quarantined) on key conflicts.
+def drop_conflicts(distinct_rows: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
+    """Split already-distinct rows into (clean, quarantined) on key conflicts.
 
-    ``clean`` holds each distinct row once, minus every row whose non-NULL key
-    has two or more distinct rows; NULL keys are kept.  ``quarantined`` holds
-    the distinct rows of the conflicting keys.  The conflict list is small in
-    practice, so adaptive execution turns the anti/semi joins into broadcast
-    joins at run time once it has measured it; otherwise they stay shuffle
-    joins.
+    A non-NULL key with two or more distinct rows is a conflict; counting them
+    needs only the key column, so the count reads one column of the rows.
+    ``clean`` keeps NULL keys.  The conflict list is small in practice, so
+    adaptive execution turns the anti/semi joins into broadcast joins at run
+    time once it has measured it; otherwise they stay shuffle joins (with
+    skew splitting for a hot key).
     """
-    distinct_rows = rows.distinct()
     conflicts = (
         distinct_rows.where(F.col(key).isNotNull())
         .groupBy(key)
@@ -59,3 +58,15 @@ def quarantine_by_key(rows: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
     clean = distinct_rows.join(conflicts, key, "left_anti")
     quarantined = distinct_rows.join(conflicts, key, "left_semi")
     return clean, quarantined
+
+
+def quarantine_by_key(rows: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
+    """Split rows into (clean, quarantined) on key conflicts.
+
+    ``clean`` holds each distinct row once, minus every row whose non-NULL key
+    has two or more distinct rows; NULL keys are kept.  ``quarantined`` holds
+    the distinct rows of the conflicting keys.  Callers that reuse the result
+    several times should store the distinct rows first (see
+    :func:`drop_conflicts`), so the full-row shuffle runs once.
+    """
+    return drop_conflicts(rows.distinct(), key)

@@ -17,7 +17,7 @@ from jobmediator import schemas
 from jobmediator.functions.dates import parse_iso_date
 from jobmediator.functions.numbers import is_whole_number, parse_whole_number
 from jobmediator.functions.text import trim_space
-from jobmediator.operators.quality import conflicting_keys, key_violations, quarantine_by_key
+from jobmediator.operators.quality import conflicting_keys, drop_conflicts, key_violations, quarantine_by_key
 
 # ------------------------------------------------------------------ offers
 
@@ -104,6 +104,20 @@ def integrate_offers(flat: DataFrame, pages: DataFrame) -> tuple[DataFrame, Data
     return quarantine_by_key(wrapped_offers(flat, pages), "id")
 
 
+def distinct_wrapped_offers(flat: DataFrame, pages: DataFrame) -> DataFrame:
+    """Both feeds wrapped, each distinct ten-column row once.
+
+    This is the one full-row shuffle of offer ingestion; jobs store its result
+    and derive the rest from the stored rows.
+    """
+    return wrapped_offers(flat, pages).distinct()
+
+
+def integrate_distinct_offers(distinct_rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Integrated offers and quarantined rows from distinct wrapped rows."""
+    return drop_conflicts(distinct_rows, "id")
+
+
 def offres_table(integrated: DataFrame) -> DataFrame:
     """The ``offres`` table: the integrated offers without ``company_url``."""
     return integrated.select(*schemas.OFFER_COLUMNS)

@@ -16,6 +16,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from jobmediator import schemas
+from jobmediator.jobs import stage_offers
 from jobmediator.plans import companies, ingest
 from jobmediator.sources import new_run_dir, read_source
 from jobmediator.streaming.events import process_event_batch
@@ -38,10 +39,13 @@ def _run(stream: DataFrame, handler, checkpoint: str, trigger: str) -> None:
 
 
 def _base_tables(spark: SparkSession, source_dir: str, state: BatchState) -> dict:
+    staged = {}
+
     def integrated():
-        return ingest.integrate_offers(
-            read_source(spark, source_dir, "offer_feed_flat"), read_source(spark, source_dir, "offer_feed_pages")
-        )[0]
+        if "offers" not in staged:
+            rows = stage_offers(spark, source_dir, os.path.join(state.root, "base"))
+            staged["offers"] = ingest.integrate_distinct_offers(rows)[0]
+        return staged["offers"]
 
     offres = state.ensure("base/offres", lambda: ingest.offres_table(integrated()))
     entreprise = state.ensure("base/entreprise", lambda: companies.company_dimension(integrated()))
