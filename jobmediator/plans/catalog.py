@@ -95,21 +95,26 @@ class KeyViolation(RuntimeError):
     pass
 
 
+def check_keys(tables: dict) -> None:
+    """Raise :class:`KeyViolation` if a table key repeats (one small job per key)."""
+    for name, key in TABLE_KEYS.items():
+        if key_violations(tables[name], key).limit(1).count():
+            raise KeyViolation(f"{name}.{key} repeats; nothing was written")
+
+
 def full_reload(spark: SparkSession, tables: dict, root: str) -> DataFrame:
     """Write the four tables as a new version under ``root`` and publish it.
 
-    Each table is staged into the new version folder, its key is checked on
-    the staged copy, and only when every key holds is the ``_current`` pointer
-    switched to the new version, so readers see either all old or all new
-    tables.  Returns ``table_name, row_count`` counted on the tables read back.
+    Keys are checked before anything is written.  The tables are then written
+    into a new version folder and only afterwards is the ``_current`` pointer
+    switched to it, so readers see either all old or all new tables.  Returns
+    ``table_name, row_count`` counted on the tables read back.
     """
+    check_keys(tables)
     version = uuid.uuid4().hex
     vdir = os.path.join(root, "versions", version)
-    staged = {name: materialize(spark, tables[name], os.path.join(vdir, name)) for name in TABLE_NAMES}
-    for name, key in TABLE_KEYS.items():
-        bad = key_violations(staged[name], key).limit(1).count()
-        if bad:
-            raise KeyViolation(f"{name}.{key} repeats; nothing was published")
+    for name in TABLE_NAMES:
+        materialize(spark, tables[name], os.path.join(vdir, name))
     pointer = spark.createDataFrame([(version,)], "version string")
     pointer.coalesce(1).write.mode("overwrite").json(os.path.join(root, "_current"))
     counts = None

@@ -3,7 +3,7 @@
 Each batch appends the distinct mapped records that no earlier batch
 delivered, quarantines banners, and re-decides only the ids it touched: an id
 with exactly one distinct record across all batches is published, an id with
-two or more is withdrawn.  Outputs are versioned by batch id like the change
+two or more is withdrawn and its records are written to the quarantine.  Outputs are versioned by batch id like the change
 stream's, so restarts replay safely.
 """
 
@@ -44,9 +44,14 @@ def process_event_batch(
 
     touched = new.select("id").distinct()
     records = state.read_upto("records", b, inclusive=True).join(touched, "id", "left_semi")
-    single = records.groupBy("id").agg(
+    versions = records.groupBy("id").agg(
         F.count(F.lit(1)).alias("_versions"), F.first(F.struct(*schemas.NETWORKING_COLUMNS[1:])).alias("_r")
-    ).where(F.col("_versions") == 1).select("id", *[F.col(f"_r.{c}").alias(c) for c in schemas.NETWORKING_COLUMNS[1:]])
+    )
+    conflicting = versions.where(F.col("_versions") > 1).select("id")
+    state.write(records.join(conflicting, "id", "left_semi"), "quarantine", b)
+    single = versions.where(F.col("_versions") == 1).select(
+        "id", *[F.col(f"_r.{c}").alias(c) for c in schemas.NETWORKING_COLUMNS[1:]]
+    )
     prev = state.last_committed(before=b)
     if prev is not None:
         single = state.read("networking", prev).join(touched, "id", "left_anti").unionByName(single)
