@@ -422,6 +422,10 @@ def contract_mix_by_sector(spark: SparkSession, source_dir: str) -> DataFrame:
     return analytics.contract_mix_by_sector(_o(spark, source_dir))
 
 
+def offer_salary_by_sector(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analytics.offer_salary_by_sector(_o(spark, source_dir))
+
+
 def sector_label_variants(spark: SparkSession, source_dir: str) -> DataFrame:
     return analytics.sector_label_variants(_o(spark, source_dir))
 

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from jobmediator.functions.dates import cutoff, month_start
+from jobmediator.functions.salary import yearly_salary
 from jobmediator.functions.text import fold, label_key, place_key
 from jobmediator.operators.substring import containment_pairs
 from jobmediator.plans.views import ranked, station_pairs
@@ -166,3 +167,26 @@ def sector_label_variants(offres: DataFrame) -> DataFrame:
 def station_city_spelling_variants(transports: DataFrame) -> DataFrame:
     """Station cities equal up to case, accents, hyphens, apostrophes and spacing."""
     return _variants(transports, "ville", place_key("ville"), "ville_cle", "nombre_stations")
+
+
+def offer_salary_by_sector(offres: DataFrame, accuracy: int = 10000) -> DataFrame:
+    """Yearly salary levels per sector, read from the free-text salaries.
+
+    Sectors are grouped by their label key (case and outer spaces ignored,
+    NULL for offers without a sector).  Quantiles are ``percentile_approx``
+    over the parsed yearly amounts, a fixed-size summary per sector, so a
+    sector holding most offers costs no more memory than a small one.
+    """
+    s = offres.select(label_key("secteur").alias("secteur_cle"), yearly_salary("salaire_libelle").alias("_y"))
+    return s.groupBy("secteur_cle").agg(
+        F.count(F.lit(1)).alias("nombre_offres"),
+        F.count("_y").alias("nombre_avec_salaire"),
+        F.percentile_approx("_y", [0.1, 0.5, 0.9], accuracy).alias("_q"),
+    ).select(
+        "secteur_cle",
+        "nombre_offres",
+        "nombre_avec_salaire",
+        F.col("_q")[0].alias("salaire_p10"),
+        F.col("_q")[1].alias("salaire_median"),
+        F.col("_q")[2].alias("salaire_p90"),
+    )

@@ -20,44 +20,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from jobmediator.functions.dates import cutoff
+from jobmediator.functions.salary import yearly_salary
 from jobmediator.functions.text import fold, label_key, place_key
 from jobmediator.operators.substring import containment_pairs
 from jobmediator.plans.views import ranked, recrutement_networking_view
 
-# Hours of work in a year for a full-time job (35 h a week), used to turn an
-# hourly wage into a yearly one.
-HOURS_PER_YEAR = 1607
-
 WEIGHTS = {"geo": 0.4, "eco": 0.35, "social": 0.25}
 
 
-def yearly_salary(text) -> Column:
-    """A yearly salary in euros read from free text, NULL when there is none.
-
-    Amounts are the numbers in the text (``41000,00``, ``45k``, ``2 300``);
-    with two or more the first two are averaged as a range.  A ``k`` suffix
-    multiplies by 1000, ``mensuel`` or ``/mois`` by 12 and ``horaire`` or
-    ``/h`` by the hours of a working year.
-    """
-    t = F.lower(F.col(text) if isinstance(text, str) else text)
-    t = F.regexp_replace(t, r"(\d)[\s  ](\d{3})(?!\d)", "$1$2")
-    nums = F.regexp_extract_all(t, F.lit(r"(\d+(?:[.,]\d+)?\s*k?)"), 1)
-
-    def amount(s):
-        base = F.regexp_replace(F.regexp_replace(s, r"[\sk]", ""), ",", ".").try_cast("double")
-        return F.when(s.contains("k"), base * 1000).otherwise(base)
-
-    vals = F.transform(nums, amount)
-    mean = F.when(F.size(vals) >= 2, (vals[0] + vals[1]) / 2).when(F.size(vals) == 1, vals[0])
-    factor = (
-        F.when(t.rlike("mensuel|/ ?mois|par mois"), F.lit(12.0))
-        .when(t.rlike("horaire|/ ?h\\b|de l'heure"), F.lit(float(HOURS_PER_YEAR)))
-        .otherwise(F.lit(1.0))
-    )
-    y = mean * factor
-    return F.when((y >= 1000) & (y <= 1_000_000), y)
-
-
 def recommend_offers(
     offres: DataFrame,
     networking: DataFrame,

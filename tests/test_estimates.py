@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from conftest import data_dir
 from jobmediator import jobs
+from jobmediator.functions.salary import yearly_salary
 from jobmediator.plans import approx, recommend, sector_model, views
 
 
@@ -89,7 +90,7 @@ def test_yearly_salary_parser(spark):
         (None, None),
     ]
     df = spark.createDataFrame([(t,) for t, _ in rows], "s string")
-    got = [r[0] for r in df.select(recommend.yearly_salary("s")).collect()]
+    got = [r[0] for r in df.select(yearly_salary("s")).collect()]
     for (text, want), value in zip(rows, got):
         assert (value is None and want is None) or abs(value - want) < 1e-6, text
 
@@ -123,3 +124,28 @@ def test_recommendations_are_ranked(spark, src):
     scores = [r["score"] for r in rec]
     assert scores == sorted(scores, reverse=True)
     assert all(0.0 <= r[c] <= 1.0 for r in rec for c in ("score_geo", "score_eco", "score_social"))
+
+
+def test_salary_quantiles_per_sector(spark, offres):
+    from jobmediator.functions.text import label_key
+    from jobmediator.plans import analytics
+
+    parsed = offres.select(label_key("secteur").alias("k"), yearly_salary("salaire_libelle").alias("y")).collect()
+    groups, totals = {}, {}
+    for k, y in parsed:
+        totals[k] = totals.get(k, 0) + 1
+        if y is not None:
+            groups.setdefault(k, []).append(y)
+    got = {r["secteur_cle"]: r for r in analytics.offer_salary_by_sector(offres).collect()}
+    assert got.keys() == totals.keys()
+    for k, r in got.items():
+        vals = sorted(groups.get(k, []))
+        assert r["nombre_offres"] == totals[k] and r["nombre_avec_salaire"] == len(vals)
+        n = len(vals)
+        for q, e in ((0.1, r["salaire_p10"]), (0.5, r["salaire_median"]), (0.9, r["salaire_p90"])):
+            if n == 0:
+                assert e is None
+                continue
+            target, slack = max(1, math.ceil(q * n)), math.ceil(0.01 * n)
+            ranks = [i + 1 for i, x in enumerate(vals) if x == e]
+            assert ranks and any(abs(r_ - target) <= slack for r_ in ranks)
