@@ -59,8 +59,9 @@ def contains_pattern(needle) -> Column:
 
 
 def matches(text, pattern) -> Column:
-    """``text LIKE pattern`` with a per-row or constant pattern."""
-    return F.like(col_of(text), col_of(pattern) if not isinstance(pattern, str) else F.lit(pattern))
+    """``text LIKE pattern``; ``pattern`` is a column or a constant string."""
+    pattern = F.lit(pattern) if isinstance(pattern, str) else pattern
+    return F.like(col_of(text), pattern)
 
 
 @lru_cache(maxsize=1)

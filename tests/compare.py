@@ -49,17 +49,7 @@ def _norm(v):
 
 
 def spark_rows(df):
-    rows = df.collect()
-    out = []
-    for r in rows:
-        vals = []
-        for v in r:
-            if isinstance(v, dt.datetime) and v.tzinfo is None:
-                # Spark returns local wall time for the session zone; tests pin UTC.
-                pass
-            vals.append(v)
-        out.append(tuple(vals))
-    return list(df.columns), out
+    return list(df.columns), [tuple(r) for r in df.collect()]
 
 
 def as_bag(rows):

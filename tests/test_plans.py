@@ -8,7 +8,7 @@ import pytest
 
 from conftest import data_dir
 from jobmediator import jobs
-from jobmediator.plans import analytics, ingest, views
+from jobmediator.plans import analytics, views
 
 FORBIDDEN = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython", "ArrowEvalPython")
 
