@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from jobmediator import schemas
 from jobmediator.plans import ingest
+from jobmediator.streaming.state import bucket_of, touched_buckets
 
 
 def _noop(step: str, batch: int) -> None:
@@ -32,18 +33,19 @@ def process_event_batch(
 ) -> None:
     b = batch_id
     state.write(ingest.event_banners(batch), "banners", b)
-    mapped = ingest.wrap_events(batch).where(F.col("id").isNotNull()).distinct()
-    earlier = state.read_upto("records", b, inclusive=False)
+    mapped = ingest.wrap_events(batch).where(F.col("id").isNotNull()).distinct().withColumn("bucket", bucket_of("id"))
+    buckets = touched_buckets(mapped)
+    earlier = state.read_upto("records", b, inclusive=False, buckets=buckets)
     if earlier is not None:
         e = earlier.select(*[F.col(c).alias(f"_e_{c}") for c in schemas.NETWORKING_COLUMNS])
         cond = reduce(lambda a, c: a & mapped[c].eqNullSafe(e[f"_e_{c}"]), schemas.NETWORKING_COLUMNS[1:],
                       mapped["id"] == e["_e_id"])
         mapped = mapped.join(e, cond, "left_anti")
-    new = state.write(mapped, "records", b)
+    new = state.write(mapped, "records", b, partition_by=["bucket"])
     after_step("records", b)
 
     touched = new.select("id").distinct()
-    records = state.read_upto("records", b, inclusive=True).join(touched, "id", "left_semi")
+    records = state.read_upto("records", b, inclusive=True, buckets=buckets).join(touched, "id", "left_semi")
     versions = records.groupBy("id").agg(
         F.count(F.lit(1)).alias("_versions"), F.first(F.struct(*schemas.NETWORKING_COLUMNS[1:])).alias("_r")
     )

@@ -50,12 +50,10 @@ def _base_tables(spark: SparkSession, source_dir: str, state: BatchState) -> dic
 
     offres = state.ensure("base/offres", lambda: ingest.offres_table(integrated()))
     entreprise = state.ensure("base/entreprise", lambda: companies.company_dimension(integrated()))
-    networking = state.ensure(
-        "base/networking", lambda: ingest.integrate_events(read_source(spark, source_dir, "event_exports"))[0]
-    )
-    transports = state.ensure(
-        "base/transports", lambda: ingest.integrate_stations(read_source(spark, source_dir, "station_traffic"))[0]
-    )
+    # Events and stations only feed the republished views; they are derived
+    # from the sources when a view is read.
+    networking = ingest.integrate_events(read_source(spark, source_dir, "event_exports"))[0]
+    transports = ingest.integrate_stations(read_source(spark, source_dir, "station_traffic"))[0]
     return {"offres": offres, "entreprise": entreprise, "networking": networking, "transports": transports}
 
 

@@ -13,7 +13,8 @@ twice, even in different batches.  Each batch:
    still takes its place, and the offers are the starting offers with the
    summary applied;
 4. recomputes the company renames of the ids the batch touched from their
-   full history, and regroups the company table onto the new offers;
+   full history (reading only the history buckets of those ids), and
+   regroups the company table onto the new offers;
 5. publishes company offer counts and re-registers the eight views when the
    batch brought changes;
 6. writes its commit marker.
@@ -30,6 +31,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jobmediator.plans import catalog, changes, companies
+from jobmediator.streaming.state import bucket_of, touched_buckets
 
 ALL_OUTPUTS = frozenset({"log", "offres", "entreprise", "counts", "views"})
 
@@ -49,11 +51,14 @@ def process_change_batch(
     after_step: Callable[[str, int], None] = _noop,
 ) -> None:
     b = batch_id
-    valid = changes.valid_changes(batch)
-    earlier = state.read_upto("history", b, inclusive=False)
+    valid = changes.valid_changes(batch).withColumn("bucket", bucket_of("id"))
+    buckets = touched_buckets(valid)
+    # Copies of a change carry the same id, so earlier deliveries of this
+    # batch's seqs sit in the same buckets.
+    earlier = state.read_upto("history", b, inclusive=False, buckets=buckets)
     if earlier is not None:
         valid = valid.join(earlier.select("seq"), "seq", "left_anti")
-    new = state.write(valid, "history", b)
+    new = state.write(valid, "history", b, partition_by=["bucket"])
     state.write(changes.invalid_changes(batch), "quarantine", b)
     after_step("history", b)
     if "log" in outputs:
@@ -76,7 +81,7 @@ def process_change_batch(
     entreprise = None
     if outputs & {"entreprise", "views"}:
         touched = new.select("id").distinct()
-        history = state.read_upto("history", b, inclusive=True)
+        history = state.read_upto("history", b, inclusive=True, buckets=buckets)
         recomputed = changes.applied_renames(base["offres"], history.join(touched, "id", "left_semi"))
         if prev is not None:
             kept = state.read("renames", prev).join(touched, "id", "left_anti")

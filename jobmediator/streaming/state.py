@@ -3,7 +3,10 @@
 Every micro-batch writes its outputs into folders named after its batch id
 (``<root>/<table>/batch=<id>``), overwriting them if the batch runs again
 after a failure, and writes a commit marker last.  Readers use the latest
-committed batch only.  Replaying a batch therefore rewrites the same folders
+committed batch only.  Append-style tables (the change history, event
+records) are further partitioned by a hash bucket of their key, so a batch
+reads back only the buckets of the keys it touches instead of the whole
+history.  Replaying a batch therefore rewrites the same folders
 with the same content, which makes the foreachBatch sinks exactly-once
 together with the stream checkpoint.
 """
@@ -39,20 +42,34 @@ class BatchState:
         row = df.agg(F.max("batch").alias("b")).first()
         return None if row is None else row["b"]
 
-    def write(self, df: DataFrame, table: str, batch: int) -> DataFrame:
+    def write(self, df: DataFrame, table: str, batch: int, partition_by: list | None = None) -> DataFrame:
         """Write ``df`` as this batch's version of ``table`` and read it back."""
-        return materialize(self.spark, df, self.path(table, batch))
+        path = self.path(table, batch)
+        if not partition_by:
+            return materialize(self.spark, df, path)
+        # Cluster rows by partition first: one file per partition value
+        # instead of one per task and value.
+        df.repartition(*partition_by).write.mode("overwrite").partitionBy(*partition_by).parquet(path)
+        return self.spark.read.parquet(path)
 
     def read(self, table: str, batch: int) -> DataFrame:
         return self.spark.read.parquet(self.path(table, batch))
 
-    def read_upto(self, table: str, batch: int, inclusive: bool = True) -> DataFrame | None:
-        """All per-batch slices of an append-style table up to ``batch``."""
+    def read_upto(
+        self, table: str, batch: int, inclusive: bool = True, buckets: list | None = None
+    ) -> DataFrame | None:
+        """All per-batch slices of an append-style table up to ``batch``.
+
+        With ``buckets``, only those ``bucket`` partitions are read: the
+        filter on partition columns prunes folders before any file is opened.
+        """
         base = self.path(table)
         if not fs.exists(self.spark, base):
             return None
         df = self.spark.read.parquet(base)
         cond = F.col("batch") <= batch if inclusive else F.col("batch") < batch
+        if buckets is not None:
+            cond = cond & F.col("bucket").isin(*buckets) if buckets else F.lit(False)
         return df.where(cond).drop("batch")
 
     def commit(self, batch: int, new_records: int) -> None:
@@ -65,3 +82,16 @@ class BatchState:
         if not fs.committed(self.spark, p):
             materialize(self.spark, build(), p)
         return self.spark.read.parquet(p)
+
+
+HISTORY_BUCKETS = 64
+
+
+def bucket_of(key: str, buckets: int = HISTORY_BUCKETS):
+    """Hash bucket of a key column, the partition column of history tables."""
+    return F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("int")
+
+
+def touched_buckets(df: DataFrame) -> list:
+    """The distinct buckets of a batch: at most ``HISTORY_BUCKETS`` numbers."""
+    return sorted(r[0] for r in df.select("bucket").distinct().collect())
