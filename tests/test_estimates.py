@@ -149,3 +149,19 @@ def test_salary_quantiles_per_sector(spark, offres):
             target, slack = max(1, math.ceil(q * n)), math.ceil(0.01 * n)
             ranks = [i + 1 for i, x in enumerate(vals) if x == e]
             assert ranks and any(abs(r_ - target) <= slack for r_ in ranks)
+
+
+def test_top_companies_from_a_sample_meet_bounds(spark, offres):
+    # Force sampling on a small table: about 2000 sampled rows.
+    counts = {
+        r[0]: r[1]
+        for r in offres.where(F.col("entreprise_nom").isNotNull()).groupBy("entreprise_nom").count().collect()
+    }
+    n = sum(counts.values())
+    top = sorted(counts.values(), reverse=True)
+    c10 = top[9] if len(top) >= 10 else 0
+    got = {r[0]: r[1] for r in approx.approx_top_companies(offres, sample_rows=2000).collect()}
+    assert len(got) <= 10
+    assert all(name in got for name, c in counts.items() if c > n / 20)
+    for name, e in got.items():
+        assert e == counts[name] and counts[name] >= c10 - 0.01 * n
