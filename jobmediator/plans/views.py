@@ -107,13 +107,16 @@ def station_pairs(offres: DataFrame, transports: DataFrame, mode: str = "unicode
 def offres_transport_view(offres: DataFrame, transports: DataFrame, mode: str = "unicode") -> DataFrame:
     """Stations of the city each workplace label names, busiest first.
 
-    Ordered by traffic descending (NULL last), then offer id and station.
+    Ordered by traffic descending (NULL last), then offer id and station
+    (then title and label, so that offers without an id sort deterministically).
     ``mode='ascii'`` folds only A-Z, so accented capitals stay distinct.
     """
     return station_pairs(offres, transports, mode).orderBy(
         F.col("trafic").desc_nulls_last(),
         F.col("id").asc_nulls_last(),
         F.col("station").asc_nulls_last(),
+        F.col("intitule").asc_nulls_last(),
+        F.col("lieu_travail_libelle").asc_nulls_last(),
     )
 
 
