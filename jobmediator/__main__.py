@@ -25,8 +25,9 @@ def available() -> dict:
         for name, fn in inspect.getmembers(module, inspect.isfunction):
             if fn.__module__ != module.__name__ or name.startswith("_"):
                 continue
-            params = list(inspect.signature(fn).parameters)
-            if params[:2] == ["spark", "source_dir"]:
+            sig = inspect.signature(fn)
+            returns_frame = sig.return_annotation in ("DataFrame", "pyspark.sql.DataFrame")
+            if list(sig.parameters)[:2] == ["spark", "source_dir"] and returns_frame:
                 found[name] = fn
     return found
 
