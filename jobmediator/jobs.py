@@ -19,8 +19,6 @@ from pyspark.sql import DataFrame, SparkSession
 from jobmediator.plans import analytics, approx, catalog, changes, companies, ingest, recommend, sector_model, views
 from jobmediator.sources import materialize, new_run_dir, read_source, write_table
 
-
-
 # ---------------------------------------------------------------- helpers
 
 
@@ -57,7 +55,12 @@ def _transports(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def integrated_tables(spark: SparkSession, source_dir: str) -> dict:
-    """The four integrated tables (lazy), plus the wrapped offers with URL."""
+    """The four integrated tables plus the wrapped offers with URL.
+
+    The distinct offer rows are stored once (see :func:`stage_offers`); the
+    tables are lazy DataFrames over that store and the raw event and station
+    sources.
+    """
     integrated = _integrated(spark, source_dir)
     return {
         "integrated": integrated,
