@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from jobmediator.functions.text import label_key
 
-NUM_FEATURES = 1 << 18
+NUM_FEATURES = 1 << 16
 
 
 def sector_label(offres: DataFrame):
