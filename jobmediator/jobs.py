@@ -255,7 +255,7 @@ def apply_offer_changes(spark: SparkSession, source_dir: str, out_dir: str | Non
     write_table(changes.invalid_changes(chg), os.path.join(run, "changes_quarantine"))
     new_offres = materialize(spark, changes.apply_changes(offres, chg), os.path.join(run, "offres"))
     write_table(
-        changes.company_table_after_changes(offres, entreprise, chg), os.path.join(run, "entreprise")
+        changes.company_table_after_changes(offres, entreprise, chg, final=new_offres), os.path.join(run, "entreprise")
     )
     write_table(changes.change_log(chg), os.path.join(run, "trigger_log"), mode="append")
     return new_offres

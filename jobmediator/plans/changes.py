@@ -153,16 +153,20 @@ def regroup_companies(renamed: DataFrame, final: DataFrame) -> DataFrame:
     return names.join(urls, "nom", "left")
 
 
-def company_table_after_changes(offres: DataFrame, entreprise: DataFrame, changes: DataFrame) -> DataFrame:
+def company_table_after_changes(
+    offres: DataFrame, entreprise: DataFrame, changes: DataFrame, final: DataFrame | None = None
+) -> DataFrame:
     """The company table after a change batch.
 
     Company rows are renamed along the applied renames (lowest seq per old
     name), then regrouped onto the final offers' company names: one row per
     distinct non-NULL name, with the smallest URL among the rows that now bear
     it.  New names get NULL, names no offer uses any more disappear.
+    ``final`` may pass the offers after the changes when already computed.
     """
     valid = valid_changes(changes)
-    final = apply_summary(offres, change_summary(valid))
+    if final is None:
+        final = apply_summary(offres, change_summary(valid))
     renamed = rename_companies(entreprise, applied_renames(offres, valid))
     return regroup_companies(renamed, final)
 
