@@ -25,11 +25,18 @@ def read_source(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     """Read one raw source stored as Parquet under ``source_dir``.
 
     Only the declared columns are selected, so an extra column in the files
-    is ignored and column pruning still reaches the scan.
+    is ignored and column pruning still reaches the scan; a declared column
+    the files lack (a feed that never sends a key) reads as NULL.
     """
     schema = schemas.RAW_SCHEMAS[name]
     df = spark.read.parquet(table_path(source_dir, name))
-    return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
+    present = set(df.columns)
+    return df.select(
+        *[
+            (F.col(f.name) if f.name in present else F.lit(None)).cast(f.dataType).alias(f.name)
+            for f in schema.fields
+        ]
+    )
 
 
 def read_offers_flat_json(spark: SparkSession, path: str) -> DataFrame:

@@ -77,3 +77,15 @@ def test_semicolon_csv_with_bom(spark, scratch):
     t, _ = ingest.integrate_stations(raw)
     got = sorted((r["station"], r["trafic"], r["correspondance2"], r["ville"]) for r in t.collect())
     assert got == [("GARE", 26904975, "7bis", "Paris"), ("NUL", None, None, "Créteil"), ("PONT", 996587, None, "Créteil")]
+
+
+def test_parquet_source_missing_a_key(spark, scratch):
+    from jobmediator import schemas
+
+    # A made-up feed that never sends companyUrl nor postedAt.
+    rows = [("1", "Dev", "d", "Lyon", "Acme", "CDI", "D", "30k", "IT")]
+    cols = ["id", "title", "description", "location", "companyName", "contractType", "experienceLevel", "salary", "sector"]
+    spark.createDataFrame(rows, cols).write.parquet(os.path.join(scratch, "offer_feed_flat.parquet"))
+    df = sources.read_source(spark, scratch, "offer_feed_flat")
+    assert df.schema == schemas.OFFER_FEED_FLAT
+    assert [tuple(r) for r in df.select("id", "companyUrl", "postedAt").collect()] == [("1", None, None)]
