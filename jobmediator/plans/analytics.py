@@ -3,7 +3,9 @@
 Where a report only needs counts or sums over offer-station or offer-event
 pairs, it aggregates each side per join key first (per folded workplace
 label, per folded category) and joins the aggregates, so the pairs are never
-materialised.
+materialised.  Offers are joined to those per-key aggregates with
+:func:`~jobmediator.operators.skew.lookup_join`, so a label or sector shared
+by a large share of the offers does not land in a single task.
 """
 
 from __future__ import annotations
@@ -14,6 +16,7 @@ from pyspark.sql import functions as F
 from jobmediator.functions.dates import cutoff, month_start
 from jobmediator.functions.salary import yearly_salary
 from jobmediator.functions.text import fold, label_key, place_key
+from jobmediator.operators.skew import lookup_join
 from jobmediator.operators.substring import containment_pairs
 from jobmediator.plans.views import ranked, station_pairs
 
@@ -74,9 +77,10 @@ def city_transport_summary(transports: DataFrame) -> DataFrame:
 
 def offers_without_station(offres: DataFrame, transports: DataFrame) -> DataFrame:
     """Offers whose workplace label names no station city (NULL labels included)."""
-    matched = _label_city_pairs(offres, transports).select("t").distinct()
+    matched = _label_city_pairs(offres, transports).select(F.col("t").alias("_t")).distinct()
     o = offres.select("id", "lieu_travail_libelle", fold("lieu_travail_libelle").alias("t"))
-    return o.join(matched, "t", "left_anti").select("id", "lieu_travail_libelle")
+    flagged = lookup_join(o, matched.withColumn("_matched", F.lit(True)), "t", "_t", "left")
+    return flagged.where(F.col("_matched").isNull()).select("id", "lieu_travail_libelle")
 
 
 def _recent_events_per_category(networking: DataFrame, as_of, days: int = 30) -> DataFrame:
@@ -91,16 +95,16 @@ def offer_context_summary(offres: DataFrame, networking: DataFrame, transports:
     """Per offer: matched stations, their total traffic and recent sector events."""
     pairs = _label_city_pairs(offres, transports)
     s = transports.select("trafic", fold("ville").alias("n"))
-    per_label = pairs.join(s, "n").groupBy("t").agg(
+    per_label = pairs.join(s, "n").groupBy(F.col("t").alias("_t")).agg(
         F.count(F.lit(1)).alias("_stations"), F.sum("trafic").alias("_traffic")
     )
-    events = _recent_events_per_category(networking, as_of)
+    events = _recent_events_per_category(networking, as_of).withColumnRenamed("_k", "_ek")
     o = offres.where(F.col("id").isNotNull()).select(
         "id", fold("lieu_travail_libelle").alias("t"), fold("secteur").alias("_k")
     )
+    with_stations = lookup_join(o, per_label, "t", "_t", "left")
     return (
-        o.join(per_label, "t", "left")
-        .join(events, "_k", "left")
+        lookup_join(with_stations, events, "_k", "_ek", "left")
         .select(
             "id",
             F.coalesce("_stations", F.lit(0)).cast("bigint").alias("nombre_stations"),
@@ -112,9 +116,9 @@ def offer_context_summary(offres: DataFrame, networking: DataFrame, transports:
 
 def upcoming_events_per_offer(offres: DataFrame, networking: DataFrame, as_of=None) -> DataFrame:
     """Per offer, recent or upcoming events whose category is its sector."""
-    events = _recent_events_per_category(networking, as_of)
+    events = _recent_events_per_category(networking, as_of).withColumnRenamed("_k", "_ek")
     o = offres.where(F.col("id").isNotNull()).select("id", "secteur", fold("secteur").alias("_k"))
-    return o.join(events, "_k", "left").select(
+    return lookup_join(o, events, "_k", "_ek", "left").select(
         "id", "secteur", F.coalesce("_events", F.lit(0)).cast("bigint").alias("nombre_evenements")
     )
 

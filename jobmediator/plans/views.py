@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from jobmediator.functions.dates import cutoff
 from jobmediator.functions.text import fold
+from jobmediator.operators.skew import lookup_join
 from jobmediator.operators.substring import containment_pairs
 
 VIEW_NAMES = [
@@ -47,11 +48,13 @@ def offres_view(offres: DataFrame, entreprise: DataFrame) -> DataFrame:
     """Every offer with the URL of the company whose name equals its own.
 
     Left join on the exact name; with a company table keyed by name the row
-    count equals that of ``offres``.  Given the as-loaded company table (which
+    count equals that of ``offres``.  Companies holding many offers and
+    anonymous offers are kept off the shuffle (see
+    :func:`~jobmediator.operators.skew.lookup_join`).  Given the as-loaded company table (which
     repeats names) offers of named companies repeat accordingly.
     """
     e = entreprise.select(F.col("nom").alias("_nom"), F.col("url").alias("entreprise_url"))
-    j = offres.join(e, offres["entreprise_nom"] == e["_nom"], "left")
+    j = lookup_join(offres, e, "entreprise_nom", "_nom", "left")
     return j.select(*OFFRES_VIEW_COLUMNS)
 
 
@@ -96,9 +99,9 @@ def station_pairs(offres: DataFrame, transports: DataFrame, mode: str = "unicode
     """
     o = offres.select("id", "intitule", "lieu_travail_libelle", fold("lieu_travail_libelle", mode).alias("t"))
     s = transports.select("station", "trafic", fold("ville", mode).alias("n"))
-    pairs = containment_pairs(o.select("t"), s.select("n"))
+    pairs = containment_pairs(o.select("t"), s.select("n")).select(F.col("t").alias("_t"), "n")
     return (
-        o.join(pairs, "t")
+        lookup_join(o, pairs, "t", "_t", "inner")
         .join(s, "n")
         .select("id", "intitule", "lieu_travail_libelle", "station", "trafic")
     )
@@ -217,9 +220,9 @@ def formation_events_view(offres: DataFrame, networking: DataFrame, keyword: str
         F.col("nom").alias("event_name"), "date_debut", "url", fold("nom").alias("n")
     )
     o = offres.select("id", "intitule", "entreprise_nom", fold("entreprise_nom").alias("t"))
-    pairs = containment_pairs(o.select("t"), training.select("n"))
+    pairs = containment_pairs(o.select("t"), training.select("n")).select(F.col("t").alias("_t"), "n")
     return (
-        o.join(pairs, "t")
+        lookup_join(o, pairs, "t", "_t", "inner")
         .join(training, "n")
         .select("id", "intitule", "entreprise_nom", "event_name", "date_debut", "url")
     )
