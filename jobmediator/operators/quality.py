@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from jobmediator.operators.skew import lookup_join
+
 
 def key_violations(df: DataFrame, key: str, out_key: str | None = None) -> DataFrame:
     """Non-NULL key values carried by two or more rows, with their row count.
@@ -43,10 +45,10 @@ def drop_conflicts(distinct_rows: DataFrame, key: str) -> tuple[DataFrame, DataF
 
     A non-NULL key with two or more distinct rows is a conflict; counting them
     needs only the key column, so the count reads one column of the rows.
-    ``clean`` keeps NULL keys.  The conflict list is small in practice, so
-    adaptive execution turns the anti/semi joins into broadcast joins at run
-    time once it has measured it; otherwise they stay shuffle joins (with
-    skew splitting for a hot key).
+    ``clean`` keeps NULL keys, which bypass the join (they may be many); the
+    conflict list is usually small, so adaptive execution broadcasts it once
+    measured, and otherwise keys holding many rows are split off by
+    :func:`~jobmediator.operators.skew.lookup_join`.
     """
     conflicts = (
         distinct_rows.where(F.col(key).isNotNull())
@@ -55,7 +57,9 @@ def drop_conflicts(distinct_rows: DataFrame, key: str) -> tuple[DataFrame, DataF
         .where(F.col("_versions") > 1)
         .select(key)
     )
-    clean = distinct_rows.join(conflicts, key, "left_anti")
+    flags = conflicts.select(F.col(key).alias("_conflict_key"))
+    flagged = lookup_join(distinct_rows, flags, key, "_conflict_key", "left")
+    clean = flagged.where(F.col("_conflict_key").isNull()).drop("_conflict_key")
     quarantined = distinct_rows.join(conflicts, key, "left_semi")
     return clean, quarantined
 

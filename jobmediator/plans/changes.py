@@ -18,6 +18,7 @@ from jobmediator import schemas
 from jobmediator.functions.dates import instant, utc_day
 from jobmediator.operators.graph import connected_components
 from jobmediator.operators.sequence import max_before
+from jobmediator.operators.skew import lookup_join
 from jobmediator.plans.companies import rename_companies
 
 ACTIONS = ["INSERT", "UPDATE", "DELETE"]
@@ -91,7 +92,8 @@ def apply_summary(offres: DataFrame, summary: DataFrame) -> DataFrame:
     )
     touched = summary.join(start_ids, "id", "left")
     new_rows = touched.where(present).select("id", *[F.col(f"last.{c}").alias(c) for c in _PAYLOAD])
-    kept = offres.join(summary.select("id"), "id", "left_anti")
+    changed = summary.select(F.col("id").alias("_changed_id"))
+    kept = lookup_join(offres, changed, "id", "_changed_id", "left").where(F.col("_changed_id").isNull())
     return kept.select(*schemas.OFFER_COLUMNS).unionByName(new_rows)
 
 

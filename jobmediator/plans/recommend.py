@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from jobmediator.functions.dates import cutoff
 from jobmediator.functions.salary import yearly_salary
 from jobmediator.functions.text import fold, label_key, place_key
+from jobmediator.operators.skew import lookup_join
 from jobmediator.operators.substring import containment_pairs
 from jobmediator.plans.views import ranked, recrutement_networking_view
 
@@ -52,29 +53,31 @@ def recommend_offers(
 
     # Geographic: traffic of the stations in the city the label names.
     pairs = containment_pairs(o.select(fold("lieu_travail_libelle").alias("t")), transports.select(fold("ville").alias("n")))
-    per_label = pairs.join(transports.select("trafic", fold("ville").alias("n")), "n").groupBy("t").agg(
-        F.sum("trafic").alias("_traffic")
-    )
+    per_label = pairs.join(transports.select("trafic", fold("ville").alias("n")), "n").groupBy(
+        F.col("t").alias("_t")
+    ).agg(F.sum("trafic").alias("_traffic"))
     # Social: recent sector events and company-event matches.
     recent = (
         networking.where((F.col("date_debut") >= cutoff(as_of)) & F.col("categorie").isNotNull())
-        .groupBy(fold("categorie").alias("_k"))
+        .groupBy(fold("categorie").alias("_ek"))
         .agg(F.count(F.lit(1)).alias("_sector_events"))
     )
     company_events = (
         recrutement_networking_view(offres, networking)
-        .groupBy("entreprise_nom")
+        .groupBy(F.col("entreprise_nom").alias("_company"))
         .agg(F.countDistinct("event_name", "date_debut").alias("_company_events"))
     )
+    base = o.select(
+        "id", "intitule", "entreprise_nom", "lieu_travail_libelle", "secteur", "salaire_libelle",
+        fold("lieu_travail_libelle").alias("t"), fold("secteur").alias("_k"),
+    )
+    # Per-key lookups that stay even when one label, sector or company holds
+    # a large share of the offers.
+    base = lookup_join(base, per_label, "t", "_t", "left")
+    base = lookup_join(base, recent, "_k", "_ek", "left")
+    base = lookup_join(base, company_events, "entreprise_nom", "_company", "left")
     base = (
-        o.select(
-            "id", "intitule", "entreprise_nom", "lieu_travail_libelle", "secteur", "salaire_libelle",
-            fold("lieu_travail_libelle").alias("t"), fold("secteur").alias("_k"),
-        )
-        .join(per_label, "t", "left")
-        .join(recent, "_k", "left")
-        .join(company_events, "entreprise_nom", "left")
-        .withColumn("salaire_annuel", yearly_salary("salaire_libelle"))
+        base.withColumn("salaire_annuel", yearly_salary("salaire_libelle"))
         .withColumn("_geo_raw", F.log1p(F.coalesce("_traffic", F.lit(0)).cast("double")))
         .withColumn(
             "_social_raw",

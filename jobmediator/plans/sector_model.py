@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from jobmediator.functions.text import label_key
+from jobmediator.operators.skew import lookup_join
 
 NUM_FEATURES = 1 << 16
 
@@ -84,7 +85,8 @@ def fit_and_predict(labelled: DataFrame, todo: DataFrame) -> DataFrame:
     model = train(labelled)
     majority = company_majority(labelled)
     scored = predict(model, todo.withColumn("_company", _company_key()))
-    return scored.join(majority, "_company", "left").withColumn(
+    majority = majority.withColumnRenamed("_company", "_known_company")
+    return lookup_join(scored, majority, "_company", "_known_company", "left").withColumn(
         "secteur_predit", F.coalesce(F.col("_company_label"), F.col("secteur_predit"))
     )
 
