@@ -5,41 +5,75 @@ tenth of all offers (or every offer without a company, whose NULL key hashes
 to one partition) makes one task do a tenth of the work.  Adaptive execution
 splits such partitions only when both join inputs are plain shuffle stages;
 a dimension built by an aggregate is not one.  For lookups into a dimension
-with few rows per key, :func:`lookup_join` therefore splits the work itself:
+with few rows per key, :func:`lookup_join` salts the hot keys itself:
 
-* keys holding more rows than an average shuffle partition are found with
-  one aggregate over the key column (at most ``max_hot`` keys come back to
-  the driver);
-* rows of those hot keys join a broadcast of just their dimension rows
-  (``max_hot`` keys times the few rows per key: a bounded size);
-* all other rows take the ordinary shuffle join, which is now even;
-* rows with a NULL key never match, so they bypass the join.
+* one aggregate with a frequent-items sketch finds the values (NULL
+  included) that alone hold more rows than an average shuffle partition,
+  with the number of partitions ``s`` each would fill (at most ``max_hot``
+  values per column come back to the driver);
+* a row of such a value gets a salt in ``[0, s)`` from a hash of the row, so
+  the same input always gives the same salt and retries stay exact;
+* the dimension rows of a hot value are repeated once per salt (in total at
+  most about the number of shuffle partitions), every other row has salt 0;
+* the join runs on (key, salt): a hot value's rows spread over ``s``
+  partitions of ordinary size.  NULL keys never match, so their salts only
+  spread them.
 """
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def hot_keys(df: DataFrame, key: str, max_hot: int = 64, partitions: int | None = None) -> list:
-    """Up to ``max_hot`` non-NULL keys with more rows than ``1/partitions`` of all rows.
+def hot_keys_of(
+    df: DataFrame, keys: list, max_hot: int = 64, partitions: int | None = None, tracked: int = 10000
+) -> dict:
+    """Per key column, its hot values mapped to the number of salts they need.
 
-    ``partitions`` defaults to the session's shuffle partition count, so a
-    key is hot when it alone would fill more than an average shuffle
-    partition.
+    A value (``None`` for NULL) is hot when it holds more rows than an
+    average shuffle partition, ``total / partitions`` (``partitions``
+    defaults to the session's shuffle partition count); it needs
+    ``ceil(rows / (total / partitions))`` salts.  All columns are examined in
+    one aggregate: a frequent-items sketch (``approx_top_k``, at most
+    ``tracked`` items per task) per column plus a NULL count, merged like any
+    partial aggregate.  Counts of the sketch are estimates, which only
+    affects how evenly a hot value is spread, never the join's result.
     """
-    spark = df.sparkSession
-    parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
-    counts = df.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
-    total = df.count()
-    limit = total / max(parts, 1)
-    top = counts.where(F.col("_n") > F.lit(limit)).orderBy(F.col("_n").desc()).limit(max_hot).collect()
-    return [r[0] for r in top]
+    parts = max(partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200")), 1)
+    aggs = [F.count(F.lit(1)).alias("_total")]
+    for i, k in enumerate(keys):
+        aggs.append(F.expr(f"approx_top_k(CAST(`{k}` AS STRING), {max_hot}, {tracked})").alias(f"_top{i}"))
+        aggs.append(F.count(F.when(F.col(k).isNull(), F.lit(1))).alias(f"_null{i}"))
+    row = df.agg(*aggs).first()
+    total = row["_total"] or 0
+    per_partition = total / parts
+    found = {}
+    for i, k in enumerate(keys):
+        hot = {}
+        for item in row[f"_top{i}"] or []:
+            if item["item"] is not None and item["count"] > per_partition:
+                hot[item["item"]] = max(1, math.ceil(item["count"] / per_partition))
+        if row[f"_null{i}"] > per_partition:
+            hot[None] = max(1, math.ceil(row[f"_null{i}"] / per_partition))
+        found[k] = hot
+    return found
+
+
+def hot_keys(df: DataFrame, key: str, max_hot: int = 64, partitions: int | None = None) -> dict:
+    """Hot values of one key column (see :func:`hot_keys_of`)."""
+    return hot_keys_of(df, [key], max_hot, partitions)[key]
 
 
-def _null_columns(schema):
-    return [F.lit(None).cast(f.dataType).alias(f.name) for f in schema.fields]
+def _salts_for(col, hot: dict):
+    """Number of salts of each row's key value (1 for values that are not hot)."""
+    named = {k: s for k, s in hot.items() if k is not None}
+    if not named:
+        return F.lit(1)
+    m = F.create_map(*[x for k, s in named.items() for x in (F.lit(k), F.lit(s))])
+    return F.coalesce(F.element_at(m, col.cast("string")), F.lit(1))
 
 
 def lookup_join(
@@ -50,28 +84,30 @@ def lookup_join(
     how: str = "left",
     max_hot: int = 64,
     partitions: int | None = None,
+    hot: dict | None = None,
 ) -> DataFrame:
     """``left`` joined to ``right`` on ``left[lkey] == right[rkey]`` (inner or left).
 
-    Same rows as the plain join; ``right`` must hold few rows per key (a
-    dimension), since the rows of hot keys are broadcast.  Column names of the
-    two sides must not overlap.
+    Same rows as the plain join.  ``right`` should hold few rows per key (a
+    dimension), since the rows of hot values are repeated once per salt.
+    Column names of the two sides must not overlap.  ``hot`` passes the hot
+    values found beforehand (for instance for several keys of the same rows
+    with :func:`hot_keys_of`); otherwise they are found here.
     """
     if how not in ("left", "inner"):
         raise ValueError("lookup_join supports 'left' and 'inner'")
-    hot = hot_keys(left, lkey, max_hot, partitions)
-    keyed = left.where(F.col(lkey).isNotNull())
-    if hot:
-        is_hot_l = F.col(lkey).isin(*hot)
-        is_hot_r = F.col(rkey).isin(*hot)
-        cold_l, cold_r = keyed.where(~is_hot_l), right.where(~is_hot_r | F.col(rkey).isNull())
-        hot_l, hot_r = keyed.where(is_hot_l), right.where(is_hot_r)
-        joined = cold_l.join(cold_r, cold_l[lkey] == cold_r[rkey], how).unionByName(
-            hot_l.join(F.broadcast(hot_r), hot_l[lkey] == hot_r[rkey], how)
-        )
-    else:
-        joined = keyed.join(right, keyed[lkey] == right[rkey], how)
-    if how == "left":
-        nulls = left.where(F.col(lkey).isNull()).select("*", *_null_columns(right.schema))
-        joined = joined.unionByName(nulls)
-    return joined
+    if hot is None:
+        hot = hot_keys(left, lkey, max_hot, partitions)
+    if not hot:
+        return left.join(right, left[lkey] == right[rkey], how)
+    row_hash = F.xxhash64(*[F.col(c) for c in left.columns])
+    null_salts = hot.get(None, 1)
+    lsalt = F.when(F.col(lkey).isNull(), F.pmod(row_hash, F.lit(null_salts))).otherwise(
+        F.pmod(row_hash, _salts_for(F.col(lkey), hot))
+    )
+    salted_left = left.withColumn("_lsalt", lsalt.cast("int"))
+    salted_right = right.withColumn(
+        "_rsalt", F.explode(F.sequence(F.lit(0), (_salts_for(F.col(rkey), hot) - F.lit(1)).cast("int")))
+    )
+    cond = (salted_left[lkey] == salted_right[rkey]) & (salted_left["_lsalt"] == salted_right["_rsalt"])
+    return salted_left.join(salted_right, cond, how).drop("_lsalt", "_rsalt")

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from jobmediator.functions.dates import cutoff, month_start
 from jobmediator.functions.salary import yearly_salary
 from jobmediator.functions.text import fold, label_key, place_key
-from jobmediator.operators.skew import lookup_join
+from jobmediator.operators.skew import hot_keys_of, lookup_join
 from jobmediator.operators.substring import containment_pairs
 from jobmediator.plans.views import ranked, station_pairs
 
@@ -102,9 +102,10 @@ def offer_context_summary(offres: DataFrame, networking: DataFrame, transports:
     o = offres.where(F.col("id").isNotNull()).select(
         "id", fold("lieu_travail_libelle").alias("t"), fold("secteur").alias("_k")
     )
-    with_stations = lookup_join(o, per_label, "t", "_t", "left")
+    hot = hot_keys_of(o, ["t", "_k"])
+    with_stations = lookup_join(o, per_label, "t", "_t", "left", hot=hot["t"])
     return (
-        lookup_join(with_stations, events, "_k", "_ek", "left")
+        lookup_join(with_stations, events, "_k", "_ek", "left", hot=hot["_k"])
         .select(
             "id",
             F.coalesce("_stations", F.lit(0)).cast("bigint").alias("nombre_stations"),

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from jobmediator.functions.dates import cutoff
 from jobmediator.functions.salary import yearly_salary
 from jobmediator.functions.text import fold, label_key, place_key
-from jobmediator.operators.skew import lookup_join
+from jobmediator.operators.skew import hot_keys_of, lookup_join
 from jobmediator.operators.substring import containment_pairs
 from jobmediator.plans.views import ranked, recrutement_networking_view
 
@@ -73,9 +73,10 @@ def recommend_offers(
     )
     # Per-key lookups that stay even when one label, sector or company holds
     # a large share of the offers.
-    base = lookup_join(base, per_label, "t", "_t", "left")
-    base = lookup_join(base, recent, "_k", "_ek", "left")
-    base = lookup_join(base, company_events, "entreprise_nom", "_company", "left")
+    hot = hot_keys_of(base, ["t", "_k", "entreprise_nom"])
+    base = lookup_join(base, per_label, "t", "_t", "left", hot=hot["t"])
+    base = lookup_join(base, recent, "_k", "_ek", "left", hot=hot["_k"])
+    base = lookup_join(base, company_events, "entreprise_nom", "_company", "left", hot=hot["entreprise_nom"])
     base = (
         base.withColumn("salaire_annuel", yearly_salary("salaire_libelle"))
         .withColumn("_geo_raw", F.log1p(F.coalesce("_traffic", F.lit(0)).cast("double")))

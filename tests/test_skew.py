@@ -1,11 +1,10 @@
-"""The hot-key lookup join gives the plain join's rows and keeps hot keys off
-the shuffle.  All rows are made up."""
+"""The salted lookup join gives the plain join's rows and spreads hot keys.
+All rows are made up."""
 
-import contextlib
-import io
+from pyspark.sql import functions as F
 
 from compare import as_bag
-from jobmediator.operators.skew import hot_keys, lookup_join
+from jobmediator.operators.skew import hot_keys, hot_keys_of, lookup_join
 
 
 def _data(spark):
@@ -18,10 +17,13 @@ def _data(spark):
     return left, right
 
 
-def test_hot_keys_found(spark):
+def test_hot_keys_and_salt_counts(spark):
     left, _ = _data(spark)
-    assert hot_keys(left, "k", partitions=8) == ["hot"]
-    assert hot_keys(left, "k", partitions=1) == []
+    # 100 rows over 8 partitions: 12.5 rows per partition.
+    assert hot_keys(left, "k", partitions=8) == {"hot": 5, None: 2}
+    assert hot_keys(left, "k", partitions=1) == {}
+    both = hot_keys_of(left.withColumn("k2", F.lit("same")), ["k", "k2"], partitions=8)
+    assert both["k2"] == {"same": 8}
 
 
 def test_same_rows_as_plain_join(spark):
@@ -34,9 +36,12 @@ def test_same_rows_as_plain_join(spark):
         )
 
 
-def test_hot_rows_use_a_broadcast(spark):
+def test_hot_rows_spread_over_salts(spark):
     left, right = _data(spark)
-    out = io.StringIO()
-    with contextlib.redirect_stdout(out):
-        lookup_join(left, right, "k", "rk", "left", partitions=8).explain()
-    assert "BroadcastHashJoin" in out.getvalue() or "BroadcastExchange" in out.getvalue()
+    hot = hot_keys(left, "k", partitions=8)
+    from jobmediator.operators.skew import _salts_for
+
+    salts = left.where(F.col("k") == "hot").select(
+        F.pmod(F.xxhash64(*[F.col(c) for c in left.columns]), _salts_for(F.col("k"), hot)).alias("s")
+    )
+    assert salts.distinct().count() == hot["hot"]
