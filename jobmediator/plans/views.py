@@ -67,10 +67,21 @@ def _events_by_category(networking: DataFrame) -> DataFrame:
     )
 
 
+def _sector_pairs(offres: DataFrame, events: DataFrame) -> DataFrame:
+    """Offers joined to events of their (folded) sector.
+
+    The output holds every offer-event pair of a sector, so a sector with
+    many offers would make one task produce all of its pairs; the salted
+    lookup join spreads such a sector's offers over several tasks, each
+    joined to a copy of that sector's events.
+    """
+    o = offres.select("id", "intitule", "secteur", fold("secteur").alias("_k"))
+    return lookup_join(o, events.withColumnRenamed("_k", "_ek"), "_k", "_ek", "inner")
+
+
 def offres_networking_view(offres: DataFrame, networking: DataFrame) -> DataFrame:
     """Offer-event pairs whose sector equals the event category, ignoring case."""
-    o = offres.select("id", "intitule", "secteur", fold("secteur").alias("_k"))
-    return o.join(_events_by_category(networking), "_k").select(
+    return _sector_pairs(offres, _events_by_category(networking)).select(
         "id", "intitule", "secteur", "event_name", "event_url", "date_debut"
     )
 
@@ -84,8 +95,7 @@ def recent_networking_offres_view(
     date filter runs on the event side before the join.
     """
     recent = networking.where(F.col("date_debut") >= cutoff(as_of, days))
-    o = offres.select("id", "intitule", "secteur", fold("secteur").alias("_k"))
-    return o.join(_events_by_category(recent), "_k").select(
+    return _sector_pairs(offres, _events_by_category(recent)).select(
         "id", "intitule", "secteur", "event_name", "date_debut"
     )
 
