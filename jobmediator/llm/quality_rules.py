@@ -74,15 +74,16 @@ def _share(part: str, whole: str) -> Column:
     return F.coalesce(F.try_divide(F.col(part), F.col(whole)), F.lit(0.0))
 
 
-#: What rules may test, from the counts of ``text_statistics``.
-FEATURES = {
-    "n_words": F.col("n_words").cast("double"),
-    "word_length": _share("word_chars", "n_words"),
-    "symbol_share": _share("n_symbols", "n_words"),
-    "capital_share": _share("n_capitals", "n_words"),
-    "dup_line_share": _share("n_dup_lines", "n_lines"),
-    "repeat_share": _share("n_repeat_words", "n_words"),
-}
+def features() -> dict[str, Column]:
+    """What rules may test, from the counts of ``text_statistics``."""
+    return {
+        "n_words": F.col("n_words").cast("double"),
+        "word_length": _share("word_chars", "n_words"),
+        "symbol_share": _share("n_symbols", "n_words"),
+        "capital_share": _share("n_capitals", "n_words"),
+        "dup_line_share": _share("n_dup_lines", "n_lines"),
+        "repeat_share": _share("n_repeat_words", "n_words"),
+    }
 
 
 def holds(rule: Rule) -> Column:
@@ -109,12 +110,12 @@ def learn_rules(
     there, and learning ends with the first that fails it.  Rows without a
     label are ignored.  The list is empty if there are no rejected rows.
     """
-    columns = [c.alias(f) for f, c in FEATURES.items()]
+    columns = [c.alias(f) for f, c in features().items()]
     rows = labelled.where("bad IS NOT NULL").select(F.col("bad").cast("int").alias("bad"), *columns)
-    rows = stage(rows.withColumn("prunes", F.pmod(F.xxhash64(*FEATURES), F.lit(3)) == 0), "labelled_statistics")
+    rows = stage(rows.withColumn("prunes", F.pmod(F.xxhash64(*features()), F.lit(3)) == 0), "labelled_statistics")
     at = [i / thresholds for i in range(1, thresholds)]
-    cuts = rows.agg(*[F.percentile_approx(f, at, 10_000).alias(f) for f in FEATURES]).first()
-    cuts = {f: sorted(set(cuts[f] or [])) for f in FEATURES}
+    cuts = rows.agg(*[F.percentile_approx(f, at, 10_000).alias(f) for f in features()]).first()
+    cuts = {f: sorted(set(cuts[f] or [])) for f in features()}
     rules: list[Rule] = []
     while len(rules) < max_rules:
         left = rows.where(decision(rules) == 0)
@@ -179,7 +180,7 @@ def judge_quality(documents: DataFrame, labels: DataFrame, **learning) -> DataFr
     rules = learn_rules(found.drop("bad").where(~failed).join(known, "doc_id"), **learning)
     return (
         found.withColumn("base_failed", failed)
-        .withColumns({f: c for f, c in FEATURES.items() if f != "n_words"})
+        .withColumns({f: c for f, c in features().items() if f != "n_words"})
         .withColumn("rule", decision(rules))
         .withColumn("kept", ~F.col("base_failed") & (F.col("rule") == 0))
     )
