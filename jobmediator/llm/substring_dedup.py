@@ -24,12 +24,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from jobmediator.llm.corpus import small_or_shuffled, stage, table
+from jobmediator.llm.corpus import stage, table
 from jobmediator.llm.word_hashes import Powers, RunHashes, WordHashes
 
 WIDTH, SEED = 35, 12
-#: Numbers (of 8 bytes) about documents that are sent to every executor at most; more are joined by a shuffle.
-BROADCAST_NUMBERS = 2_000_000
 
 
 class Blocks:
@@ -77,10 +75,8 @@ def _counted(key: int, *values: np.ndarray) -> tuple[np.ndarray, ...]:
 
 
 def _by_text(rows: DataFrame, value: str) -> DataFrame:
-    """Lists of ``value`` by ``key``, marked for broadcast if they are few."""
-    lists = stage(rows.groupBy("key").agg(F.collect_set(value).alias(value)), f"{value}_by_text")
-    numbers = lists.agg(F.sum(F.size(value) + 1)).first()[0] or 0
-    return F.broadcast(lists) if numbers <= BROADCAST_NUMBERS else lists
+    """Lists of ``value`` by ``key``."""
+    return stage(rows.groupBy("key").agg(F.collect_set(value).alias(value)), f"{value}_by_text")
 
 
 def remove_repeats(documents: DataFrame, width: int = WIDTH) -> DataFrame:
@@ -109,7 +105,7 @@ def remove_repeats(documents: DataFrame, width: int = WIDTH) -> DataFrame:
     blocks = stage(texts.mapInArrow(index, "key bigint, seed bigint, block bigint, n bigint"), "reference_blocks")
     seeds = blocks.groupBy("seed").agg(F.sum("n").alias("n"), (F.min("block") != F.max("block")).alias("differ"))
     seeds = stage(seeds.where("n > 1").select("seed", "differ"), "repeated_seeds")
-    found = blocks.select("key", "seed").join(small_or_shuffled(seeds), "seed")
+    found = blocks.select("key", "seed").join(seeds, "seed")
     ends = _by_text(found.where("differ"), "seed")
 
     def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -124,7 +120,7 @@ def remove_repeats(documents: DataFrame, width: int = WIDTH) -> DataFrame:
 
     windows = stage(texts.join(ends, "key").mapInArrow(look_up, "key bigint, window bigint, rest bigint, n bigint"), "end_windows")
     repeated = windows.groupBy("window", "rest").agg(F.sum("n").alias("n")).where("n > 1").select("window", "rest")
-    repeated = small_or_shuffled(stage(repeated, "repeated_windows"))
+    repeated = stage(repeated, "repeated_windows")
     windows = _by_text(windows.join(repeated, ["window", "rest"]), "window")
 
     @F.pandas_udf("n_words bigint, n_removed bigint, kept_text string")
