@@ -36,8 +36,6 @@ from jobmediator.operators.graph import connected_components
 
 #: Grams and sets that one verifying task compares at most, about.
 BLOCK_GRAMS, BLOCK_SETS = 1_000_000, 1000
-#: Rows of 8 bytes that are sent to every executor at most.
-BROADCAST_GRAMS = 2_000_000
 
 
 def shingles(words: np.ndarray, n: int, powers: Powers) -> np.ndarray:
@@ -172,7 +170,7 @@ def near_duplicates(documents: DataFrame, n: int = 5, percent: int = 80) -> Data
     number = F.xxhash64("set").alias("number")
     single = rows.select(number, "forced", F.explode("prefix").alias("gram"))
     shared = single.groupBy("gram").agg((F.min("number") != F.max("number")).alias("shared")).where("shared").select("gram")
-    shared = small_or_shuffled(stage(shared, "shared_grams"), BROADCAST_GRAMS)
+    shared = stage(shared, "shared_grams")
     enough = single.join(shared, "gram").groupBy("number", "forced").agg(F.count_distinct("gram").alias("n")).where("n >= forced")
     likely = rows.select("key", "set", number).join(enough.select("number"), "number").groupBy("set").agg(F.min("key").alias("key"))
     likely = small_or_shuffled(stage(likely, "likely_sets"))
@@ -188,7 +186,7 @@ def near_duplicates(documents: DataFrame, n: int = 5, percent: int = 80) -> Data
     found = stage(found.mapInArrow(combine, "set binary, grams array<bigint>, combinations array<bigint>"), "gram_combinations")
     combined = found.select("set", F.explode("combinations").alias("combination"))
     hubs = combined.groupBy("combination").agg(F.min("set").alias("hub"), F.max("set").alias("other")).where("hub != other")
-    hubs = small_or_shuffled(stage(hubs.select("combination", "hub"), "combination_hubs"))
+    hubs = stage(hubs.select("combination", "hub"), "combination_hubs")
     families = connected_components(combined.join(hubs, "combination").select("set", "hub").distinct(), "set", "hub")
 
     links = connected_components(_verified(found.select("set", "grams").dropDuplicates(["set"]), families, percent))
