@@ -117,6 +117,8 @@ def learn_rules(
     cuts = rows.agg(*[F.percentile_approx(f, at, 10_000).alias(f) for f in features()]).first()
     cuts = {f: sorted(set(cuts[f] or [])) for f in features()}
     rules: list[Rule] = []
+    if not any(cuts.values()):  # no labelled rows
+        return rules
     while len(rules) < max_rules:
         left = rows.where(decision(rules) == 0)
         rule: Rule = []
