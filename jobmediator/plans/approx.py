@@ -22,33 +22,19 @@ def approx_company_sector_city(offres: DataFrame, rsd: float = 0.01) -> DataFram
     )
 
 
-def approx_top_companies(
-    offres: DataFrame, k: int = 10, sample_rows: int = 100_000, candidates: int = 100, seed: int = 17
-) -> DataFrame:
-    """The companies posting the most offers, found from a sample.
-
-    1. Sample about ``sample_rows`` named offers and keep the ``candidates``
-       names most frequent in the sample.  A name's sampled share is off by at
-       most a few tenths of a percent (standard error below 0.16% for 100k
-       rows), so every name above 1% of the offers, and hence every name of
-       the true top ten when the tenth holds more than 1%, is a candidate.
-    2. Count the candidates exactly in one pass; the candidate list is at most
-       ``candidates`` names, so it is broadcast, and each task sends one
-       partial count per candidate.  Names outside it are never shuffled.
-
-    Inputs smaller than the sample are read whole and the result is exact.
+def approx_top_companies(offres: DataFrame, k: int = 10, tracked: int = 10_000, candidates: int = 100) -> DataFrame:
+    """The companies posting the most offers.
+
+    1. One pass of a frequent-items sketch over all named offers gives the
+       ``candidates`` names with the highest estimates.  A sketch tracks
+       ``tracked`` names, so an estimate is off by a few ten-thousandths of the
+       rows at most.
+    2. The candidates are counted exactly; the list is broadcast, and each task
+       sends one partial count per candidate.
     """
     named = offres.where(F.col("entreprise_nom").isNotNull()).select("entreprise_nom")
-    total = named.count()
-    fraction = min(1.0, sample_rows / total) if total else 1.0
-    sample = named.sample(withReplacement=False, fraction=fraction, seed=seed) if fraction < 1.0 else named
-    picked = (
-        sample.groupBy("entreprise_nom")
-        .agg(F.count(F.lit(1)).alias("_n"))
-        .orderBy(F.col("_n").desc(), F.col("entreprise_nom").asc())
-        .limit(candidates)
-        .select("entreprise_nom")
-    )
+    top = named.agg(F.expr(f"approx_top_k(entreprise_nom, {candidates}, {tracked})").alias("_top"))
+    picked = top.select(F.explode("_top").alias("_x")).select(F.col("_x.item").alias("entreprise_nom"))
     counts = (
         named.join(F.broadcast(picked), "entreprise_nom")
         .groupBy("entreprise_nom")

@@ -16,7 +16,7 @@ joined to the offers, and the final ranking is a distributed top-k.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from jobmediator.functions.dates import cutoff
@@ -29,6 +29,17 @@ from jobmediator.plans.views import ranked, recrutement_networking_view
 WEIGHTS = {"geo": 0.4, "eco": 0.35, "social": 0.25}
 
 
+def _ranked_all(scored: DataFrame, order: list) -> DataFrame:
+    """All rows with ``rank`` from 1, numbered within ranges of the score and
+    offset by the rows of the better ranges, so no task sorts them all."""
+    slot = F.floor(F.col("score") * 10_000)
+    rows = scored.withColumn("_slot", slot)
+    before = Window.orderBy(F.col("_slot").desc()).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = rows.groupBy("_slot").count().select("_slot", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("_before"))
+    number = F.row_number().over(Window.partitionBy("_slot").orderBy(*order))
+    return rows.withColumn("rank", number).join(offsets, "_slot").withColumn("rank", (F.col("rank") + F.col("_before")).cast("int"))
+
+
 def recommend_offers(
     offres: DataFrame,
     networking: DataFrame,
@@ -36,9 +47,10 @@ def recommend_offers(
     as_of=None,
     sector: str | None = None,
     city: str | None = None,
-    k: int = 100,
+    k: int | None = None,
 ) -> DataFrame:
-    """The ``k`` best offers for a seeker, optionally in a sector or city.
+    """All offers ranked for a seeker, optionally the ``k`` best, or those in a
+    sector or city.
 
     ``sector`` keeps offers whose sector equals it up to case and outer
     spaces; ``city`` keeps offers whose workplace label names it up to case,
@@ -108,7 +120,8 @@ def recommend_offers(
         + F.lit(WEIGHTS["social"]) * F.col("score_social"),
     )
     order = [F.col("score").desc(), F.col("id").asc()]
-    return ranked(scored, order, k).select(
+    numbered = _ranked_all(scored, order) if k is None else ranked(scored, order, k)
+    return numbered.select(
         F.col("rank").cast("int"), "id", "intitule", "entreprise_nom", "lieu_travail_libelle", "secteur",
         "salaire_annuel", "score_geo", "score_eco", "score_social", "score",
     )

@@ -86,6 +86,9 @@ def test_yearly_salary_parser(spark):
         ("67k€ - 80k€", 73500.0),
         ("Mensuel de 2 300 Euros", 27600.0),
         ("Horaire de 12,50 Euros", 12.5 * 1607),
+        ("18\u00a0000 € brut annuel", 18000.0),
+        ("Mensuel de 2300,00 Euros sur 12 mois", 27600.0),
+        ("35-40k€", 37500.0),
         ("A négocier", None),
         (None, None),
     ]
@@ -151,8 +154,7 @@ def test_salary_quantiles_per_sector(spark, offres):
             assert ranks and any(abs(r_ - target) <= slack for r_ in ranks)
 
 
-def test_top_companies_from_a_sample_meet_bounds(spark, offres):
-    # Force sampling on a small table: about 2000 sampled rows.
+def test_top_companies_with_few_tracked_names_meet_bounds(spark, offres):
     counts = {
         r[0]: r[1]
         for r in offres.where(F.col("entreprise_nom").isNotNull()).groupBy("entreprise_nom").count().collect()
@@ -160,7 +162,7 @@ def test_top_companies_from_a_sample_meet_bounds(spark, offres):
     n = sum(counts.values())
     top = sorted(counts.values(), reverse=True)
     c10 = top[9] if len(top) >= 10 else 0
-    got = {r[0]: r[1] for r in approx.approx_top_companies(offres, sample_rows=2000).collect()}
+    got = {r[0]: r[1] for r in approx.approx_top_companies(offres, tracked=500).collect()}
     assert len(got) <= 10
     assert all(name in got for name, c in counts.items() if c > n / 20)
     for name, e in got.items():
