@@ -13,6 +13,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StructType
 
 from jobmediator import schemas
 
@@ -26,10 +27,15 @@ def read_source(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
 
     Only the declared columns are selected, so an extra column in the files
     is ignored and column pruning still reaches the scan; a declared column
-    the files lack (a feed that never sends a key) reads as NULL.
+    the files lack (a feed that never sends a key) reads as NULL.  Fields of
+    nested columns are matched by name too, whatever their order in the files.
     """
     schema = schemas.RAW_SCHEMAS[name]
     df = spark.read.parquet(table_path(source_dir, name))
+    nested = {f.name: f for f in schema.fields if isinstance(f.dataType, (ArrayType, StructType))}
+    if nested:  # a cast would match fields by position; reading with the declared type does so by name
+        stored = StructType([nested.get(f.name, f) for f in df.schema.fields])
+        df = spark.read.schema(stored).parquet(table_path(source_dir, name))
     present = set(df.columns)
     return df.select(
         *[
@@ -45,11 +51,12 @@ def read_offers_flat_json(spark: SparkSession, path: str) -> DataFrame:
     ``multiLine`` is needed because the array spans many lines; such files
     cannot be split, so the source scales by file count (pass a folder or glob).
     A numeric ``id`` is read as its text because the schema declares a string.
+    A malformed file raises an error when it is read.
     """
     return (
         spark.read.schema(schemas.OFFER_FEED_FLAT)
         .option("multiLine", True)
-        .option("mode", "PERMISSIVE")
+        .option("mode", "FAILFAST")
         .json(path)
     )
 
@@ -57,11 +64,13 @@ def read_offers_flat_json(spark: SparkSession, path: str) -> DataFrame:
 def read_offer_pages_json(spark: SparkSession, path: str) -> DataFrame:
     """Feed B: one JSON envelope per file (or a JSON array of envelopes).
 
-    A missing nested object and an explicit ``null`` both read as NULL.
+    A missing nested object and an explicit ``null`` both read as NULL; a
+    malformed file raises an error when it is read.
     """
     return (
         spark.read.schema(schemas.OFFER_FEED_PAGES)
         .option("multiLine", True)
+        .option("mode", "FAILFAST")
         .json(path)
     )
 

@@ -20,6 +20,8 @@ from jobmediator import schemas
 from jobmediator.jobs import stage_offers
 from jobmediator.plans import companies, ingest
 from jobmediator.sources import new_run_dir, read_source
+from jobmediator.sources.fs import exists, is_folder
+from jobmediator.sources.raw import table_path
 from jobmediator.streaming.events import process_event_batch
 from jobmediator.streaming.maintenance import ALL_OUTPUTS, process_change_batch
 from jobmediator.streaming.state import BatchState
@@ -28,7 +30,12 @@ from jobmediator.streaming.state import BatchState
 def _stream(spark: SparkSession, source_dir: str, name: str, stream_dir: str | None, max_files: int):
     reader = spark.readStream.schema(schemas.RAW_SCHEMAS[name]).option("maxFilesPerTrigger", max_files)
     if stream_dir is None:
-        return reader.option("pathGlobFilter", f"{name}.parquet").parquet(source_dir)
+        stored = table_path(source_dir, name)
+        if not exists(spark, stored):
+            raise FileNotFoundError(stored)
+        if not is_folder(spark, stored):
+            return reader.option("pathGlobFilter", f"{name}.parquet").parquet(source_dir)
+        stream_dir = stored
     return reader.parquet(stream_dir)
 
 

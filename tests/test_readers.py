@@ -67,8 +67,8 @@ def test_semicolon_csv_with_bom(spark, scratch):
     text = (
         "﻿Rang;Réseau;Station;Trafic;Correspondance_1;Correspondance_2;Correspondance_3;"
         "Correspondance_4;Correspondance_5;Ville;Arrondissement pour Paris\n"
-        "1;Métro;GARE;26904975;A;7bis;;;;Paris;10\n"
-        "2;RER;PONT;996587;9;;;;;Créteil;\n"
+        "1;Métro;GARE;1234567;A;7bis;;;;Paris;10\n"
+        "2;RER;PONT;765432;9;;;;;Créteil;\n"
         "3;RER;NUL;n.d.;;;;;;Créteil;\n"
     )
     with open(path, "w", encoding="utf-8") as f:
@@ -76,7 +76,7 @@ def test_semicolon_csv_with_bom(spark, scratch):
     raw = sources.read_station_traffic_csv(spark, path, sources.STATION_TRAFFIC_HEADERS)
     t, _ = ingest.integrate_stations(raw)
     got = sorted((r["station"], r["trafic"], r["correspondance2"], r["ville"]) for r in t.collect())
-    assert got == [("GARE", 26904975, "7bis", "Paris"), ("NUL", None, None, "Créteil"), ("PONT", 996587, None, "Créteil")]
+    assert got == [("GARE", 1234567, "7bis", "Paris"), ("NUL", None, None, "Créteil"), ("PONT", 765432, None, "Créteil")]
 
 
 def test_parquet_source_missing_a_key(spark, scratch):
