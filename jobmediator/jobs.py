@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from jobmediator.plans import analytics, approx, catalog, changes, companies, ingest, recommend, sector_model, views
 from jobmediator.sources import materialize, new_run_dir, read_source, write_table
+from jobmediator.sources.fs import committed
 
 # ---------------------------------------------------------------- helpers
 
@@ -257,7 +258,7 @@ def apply_offer_changes(spark: SparkSession, source_dir: str, out_dir: str | Non
     write_table(
         changes.company_table_after_changes(offres, entreprise, chg, final=new_offres), os.path.join(run, "entreprise")
     )
-    write_table(changes.change_log(chg), os.path.join(run, "trigger_log"), mode="append")
+    _append_log(spark, changes.change_log(chg), os.path.join(run, "trigger_log"))
     return new_offres
 
 
@@ -270,11 +271,18 @@ def company_table_after_changes(spark: SparkSession, source_dir: str, out_dir: s
     return materialize(spark, result, os.path.join(run, "entreprise"))
 
 
+def _append_log(spark: SparkSession, entries: DataFrame, path: str) -> None:
+    """Append the entries whose ``id`` the log lacks, so that a repeated run adds nothing."""
+    if committed(spark, path):
+        entries = entries.join(spark.read.parquet(path).select("id"), "id", "left_anti").select(*entries.columns)
+    write_table(entries, path, mode="append")
+
+
 def offer_change_log(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Append one ``trigger_log`` entry per valid change."""
+    """Append one ``trigger_log`` entry per valid change not yet logged."""
     run = out_dir or new_run_dir(spark, "offer_change_log")
     path = os.path.join(run, "trigger_log")
-    write_table(changes.change_log(_changes(spark, source_dir)), path, mode="append")
+    _append_log(spark, changes.change_log(_changes(spark, source_dir)), path)
     return spark.read.parquet(path)
 
 
@@ -456,7 +464,7 @@ def infer_missing_sector(spark: SparkSession, source_dir: str) -> DataFrame:
     return sector_model.infer_missing_sector(_o(spark, source_dir))
 
 
-def recommend_offers(spark: SparkSession, source_dir: str, as_of=None, sector=None, city=None, k: int = 100) -> DataFrame:
+def recommend_offers(spark: SparkSession, source_dir: str, as_of=None, sector=None, city=None, k: int | None = None) -> DataFrame:
     return recommend.recommend_offers(
         _o(spark, source_dir), _networking(spark, source_dir), _transports(spark, source_dir), as_of, sector, city, k
     )
