@@ -21,7 +21,7 @@ copies are never paired with each other.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -92,9 +92,9 @@ class Overlap:
         return np.concatenate(keys)
 
 
-def _sets(batch: pa.RecordBatch, n: int, hashes: WordHashes, powers: Powers) -> list[np.ndarray]:
+def _sets(texts: Iterable[bytes | None], n: int, hashes: WordHashes, powers: Powers) -> list[np.ndarray]:
     # lower() changes A-Z only in bytes; split() parts at ASCII space, tab and line breaks.
-    return [shingles(hashes.of((t.as_py() or b"").lower().split()), n, powers) for t in batch.column("text")]
+    return [shingles(hashes.of((t or b"").lower().split()), n, powers) for t in texts]
 
 
 def _lists(arrays: list[np.ndarray]) -> pa.Array:
@@ -149,7 +149,7 @@ def near_duplicates(documents: DataFrame, n: int = 5, percent: int = 80) -> Data
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes, powers = WordHashes(), Powers()
         for batch in batches:
-            sets = _sets(batch, n, hashes, powers)
+            sets = _sets(batch.column("text").to_pylist(), n, hashes, powers)
             yield pa.RecordBatch.from_arrays(
                 [
                     batch.column("doc_id"),
@@ -167,52 +167,59 @@ def near_duplicates(documents: DataFrame, n: int = 5, percent: int = 80) -> Data
     rows = stage(texts.mapInArrow(index, schema), "gram_prefixes")
 
     # Single grams: those of one set only are dropped, and with them the sets that share too few.
-    number = F.xxhash64("set").alias("number")
-    single = rows.select(number, "forced", F.explode("prefix").alias("gram"))
+    # Copies of a set count alike, so their number stands in for telling them apart.
+    rows = rows.withColumn("number", F.xxhash64("set"))
+    single = rows.select("number", F.explode("prefix").alias("gram"))
     shared = single.groupBy("gram").agg((F.min("number") != F.max("number")).alias("shared")).where("shared").select("gram")
     shared = stage(shared, "shared_grams")
-    enough = single.join(shared, "gram").groupBy("number", "forced").agg(F.count_distinct("gram").alias("n")).where("n >= forced")
-    likely = rows.select("key", "set", number).join(enough.select("number"), "number").groupBy("set").agg(F.min("key").alias("key"))
-    likely = small_or_shuffled(stage(likely, "likely_sets"))
+    found = single.join(shared.hint("merge"), "gram").groupBy("number").agg(F.count("*").alias("found"))
+    sets = rows.where("set IS NOT NULL").groupBy("number", "set", "forced")
+    sets = sets.agg(F.min(F.struct("key", "doc_id")).alias("one"), F.count("*").alias("copies"))
+    likely = sets.join(found, "number").where("found >= forced * copies").select("number", "set", "one.*")
+    likely = small_or_shuffled(stage(likely.withColumnRenamed("doc_id", "one_id"), "likely_sets"))
 
     def combine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes, powers = WordHashes(), Powers()
         for batch in batches:
-            sets = _sets(batch, n, hashes, powers)
-            arrays = [batch.column("set"), _lists(sets), _lists([rule.combinations(s) for s in sets])]
-            yield pa.RecordBatch.from_arrays(arrays, names=["set", "grams", "combinations"])
-
-    found = texts.select("key", "text").join(likely, "key").select("set", "text")
-    found = stage(found.mapInArrow(combine, "set binary, grams array<bigint>, combinations array<bigint>"), "gram_combinations")
-    combined = found.select("set", F.explode("combinations").alias("combination"))
-    hubs = combined.groupBy("combination").agg(F.min("set").alias("hub"), F.max("set").alias("other")).where("hub != other")
+            sets = _sets(batch.column("text").to_pylist(), n, hashes, powers)
+            size, combinations = pa.array([len(s) for s in sets], pa.int64()), _lists([rule.combinations(s) for s in sets])
+            names = ["number", "set", "text", "size", "combinations"]
+            yield pa.RecordBatch.from_arrays([*map(batch.column, names[:3]), size, combinations], names=names)
+
+    found = texts.join(likely, "key").where("doc_id <=> one_id").select("number", "set", "text")
+    found = found.mapInArrow(combine, "number bigint, set binary, text binary, size bigint, combinations array<bigint>")
+    found = stage(found, "gram_combinations")
+    combined = found.select("number", F.explode("combinations").alias("combination"))
+    hubs = combined.groupBy("combination").agg(F.min("number").alias("hub"), F.max("number").alias("other")).where("hub != other")
     hubs = stage(hubs.select("combination", "hub"), "combination_hubs")
-    families = connected_components(combined.join(hubs, "combination").select("set", "hub").distinct(), "set", "hub")
+    families = connected_components(combined.join(hubs.hint("merge"), "combination").select("number", "hub").distinct(), "number", "hub")
 
-    links = connected_components(_verified(found.select("set", "grams").dropDuplicates(["set"]), families, percent))
+    links = connected_components(_verified(found, families, n, percent))
     return _named(rows.select("doc_id", "set", "n_shingles", F.col("key").alias("text_hash")), links)
 
 
-def _verified(sets: DataFrame, families: DataFrame, percent: int) -> DataFrame:
+def _verified(sets: DataFrame, families: DataFrame, n: int, percent: int) -> DataFrame:
     """Links ``a``, ``b`` that connect what is linked within each family.
 
-    A large family is dealt into blocks, and each two blocks are one group."""
-    members = families.withColumnRenamed("component", "family").join(sets, families["node"] == sets["set"]).drop("node")
-    members = stage(members, "family_sets")
-    total = members.groupBy("family").agg(F.count("*").alias("n"), F.sum(F.size("grams")).alias("grams"))
+    A large family is dealt into blocks, and each two blocks are one group.
+    Texts are dealt, which take less room than their grams."""
+    families = stage(families.select(F.col("node").alias("number"), F.col("component").alias("family")), "families")
+    total = sets.select("number", "size").join(families, "number").groupBy("family").agg(F.count("*").alias("n"), F.sum("size").alias("grams"))
     blocks = F.ceil(F.greatest(F.col("n") / BLOCK_SETS, F.col("grams") / BLOCK_GRAMS)).cast("int").alias("blocks")
     total = small_or_shuffled(stage(total.where("n > 1").select("family", blocks), "family_blocks"))
+    members = families.join(total, "family")
     own = F.pmod(F.xxhash64("set"), F.col("blocks")).cast("int")
     other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other")
-    dealt = members.join(total, "family").select("family", "set", "grams", own.alias("own"), other)
+    dealt = sets.select("number", "set", "text").join(members, "number").dropDuplicates(["number", "set"])
+    dealt = dealt.select("family", "set", "text", own.alias("own"), other)
     dealt = dealt.withColumns({"i": F.least("own", "other"), "j": F.greatest("own", "other")})
 
     def link(group: pd.DataFrame) -> pd.DataFrame:
-        first = link_within([np.asarray(g).view(np.uint64) for g in group["grams"]], percent)
+        first = link_within(_sets(group["text"], n, WordHashes(), Powers()), percent)
         ends = pd.DataFrame({"a": group["set"].to_numpy()[first], "b": group["set"]})
         return ends[first != np.arange(len(group))]
 
-    return dealt.select("family", "i", "j", "set", "grams").groupBy("family", "i", "j").applyInPandas(link, "a binary, b binary")
+    return dealt.select("family", "i", "j", "set", "text").groupBy("family", "i", "j").applyInPandas(link, "a binary, b binary")
 
 
 def _named(rows: DataFrame, links: DataFrame) -> DataFrame:
