@@ -133,7 +133,6 @@ def learn_rules(
     return rules
 
 
-
 def _best_condition(rows: DataFrame, rule: Rule, cuts: dict[str, list[float]]) -> Condition | None:
     """The condition with the highest information gain among the rows that
     ``rule`` covers, from one count per feature and threshold interval."""
