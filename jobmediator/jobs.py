@@ -369,16 +369,19 @@ def refresh_views_on_change(
     """Republish the views over the changed tables if ``offres`` has pending
     log entries, and purge them from the log."""
     run = out_dir or new_run_dir(spark, "refresh_views_on_change")
-    integrated = _integrated(spark, source_dir)
-    offres = ingest.offres_table(integrated)
     chg = _changes(spark, source_dir)
     log = materialize(spark, changes.change_log(chg), os.path.join(run, "trigger_log"))
-    tables = {
-        "offres": changes.apply_changes(offres, chg),
-        "entreprise": changes.company_table_after_changes(offres, companies.company_dimension(integrated), chg),
-        "networking": _networking(spark, source_dir),
-        "transports": _transports(spark, source_dir),
-    }
+
+    def tables() -> dict:
+        integrated = _integrated(spark, source_dir)
+        offres = ingest.offres_table(integrated)
+        return {
+            "offres": changes.apply_changes(offres, chg),
+            "entreprise": changes.company_table_after_changes(offres, companies.company_dimension(integrated), chg),
+            "networking": _networking(spark, source_dir),
+            "transports": _transports(spark, source_dir),
+        }
+
     status, _ = catalog.refresh_if_changed(
         spark, tables, log, acknowledged_seq, os.path.join(run, "trigger_log_after_purge"), as_of
     )

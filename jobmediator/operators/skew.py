@@ -9,8 +9,9 @@ with few rows per key, :func:`lookup_join` salts the hot keys itself:
 
 * one aggregate with a frequent-items sketch finds the values (NULL
   included) that alone hold more rows than an average shuffle partition,
-  with the number of partitions ``s`` each would fill (at most ``max_hot``
-  values per column come back to the driver);
+  with the number of partitions ``s`` each would fill (fewer values than
+  there are shuffle partitions can do so, and only they come back to the
+  driver);
 * a row of such a value gets a salt in ``[0, s)`` from a hash of the row, so
   the same input always gives the same salt and retries stay exact;
 * the dimension rows of a hot value are repeated once per salt (in total at
@@ -29,7 +30,7 @@ from pyspark.sql import functions as F
 
 
 def hot_keys_of(
-    df: DataFrame, keys: list, max_hot: int = 64, partitions: int | None = None, tracked: int = 10000
+    df: DataFrame, keys: list, max_hot: int | None = None, partitions: int | None = None, tracked: int = 10000
 ) -> dict:
     """Per key column, its hot values mapped to the number of salts they need.
 
@@ -39,10 +40,13 @@ def hot_keys_of(
     ``ceil(rows / (total / partitions))`` salts.  All columns are examined in
     one aggregate: a frequent-items sketch (``approx_top_k``, at most
     ``tracked`` items per task) per column plus a NULL count, merged like any
-    partial aggregate.  Counts of the sketch are estimates, which only
+    partial aggregate.  ``max_hot`` is the most values to look for; by default
+    as many as there are partitions, which no number of hot values exceeds, or
+    as the sketch tracks.  Counts of the sketch are estimates, which only
     affects how evenly a hot value is spread, never the join's result.
     """
     parts = max(partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200")), 1)
+    max_hot = max_hot or min(parts, tracked)
     aggs = [F.count(F.lit(1)).alias("_total")]
     for i, k in enumerate(keys):
         aggs.append(F.expr(f"approx_top_k(CAST(`{k}` AS STRING), {max_hot}, {tracked})").alias(f"_top{i}"))
@@ -62,7 +66,7 @@ def hot_keys_of(
     return found
 
 
-def hot_keys(df: DataFrame, key: str, max_hot: int = 64, partitions: int | None = None) -> dict:
+def hot_keys(df: DataFrame, key: str, max_hot: int | None = None, partitions: int | None = None) -> dict:
     """Hot values of one key column (see :func:`hot_keys_of`)."""
     return hot_keys_of(df, [key], max_hot, partitions)[key]
 
@@ -82,7 +86,7 @@ def lookup_join(
     lkey: str,
     rkey: str,
     how: str = "left",
-    max_hot: int = 64,
+    max_hot: int | None = None,
     partitions: int | None = None,
     hot: dict | None = None,
 ) -> DataFrame:

@@ -14,7 +14,9 @@
 from __future__ import annotations
 
 import os
+import time
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -60,7 +62,7 @@ def pending_entries(log: DataFrame, acknowledged_seq=None, table: str = "offres"
 
 def refresh_if_changed(
     spark: SparkSession,
-    tables: dict,
+    tables: dict | Callable[[], dict],
     log: DataFrame,
     acknowledged_seq=None,
     log_out: str | None = None,
@@ -69,13 +71,15 @@ def refresh_if_changed(
     """Rebuild the views when ``offres`` has pending log entries, then purge them.
 
     Returns the one-row status and the remaining log (written to ``log_out``
-    when given).  Entries of other tables are always kept.
+    when given).  Entries of other tables are always kept.  ``tables`` may be a
+    function that prepares the tables; it is called only if there is something
+    to refresh.
     """
     pending = pending_entries(log, acknowledged_seq)
     n_pending = pending.count()
     refreshed = n_pending > 0
     if refreshed:
-        publish(spark, tables, as_of)
+        publish(spark, tables() if callable(tables) else tables, as_of)
         cond = F.col("table_name") == "offres"
         if acknowledged_seq is not None:
             cond = cond & (F.col("id") > F.lit(acknowledged_seq))
@@ -91,6 +95,9 @@ def refresh_if_changed(
     return status, remaining
 
 
+PUBLISHED_SCHEMA = "version string, published_ns bigint"
+
+
 class KeyViolation(RuntimeError):
     pass
 
@@ -106,8 +113,10 @@ def full_reload(spark: SparkSession, tables: dict, root: str) -> DataFrame:
     """Write the four tables as a new version under ``root`` and publish it.
 
     Keys are checked before anything is written.  The tables are then written
-    into a new version folder and only afterwards is the ``_current`` pointer
-    switched to it, so readers see either all old or all new tables.  Returns
+    into a new version folder, and only afterwards is the version added to the
+    list of published ones, of which readers take the latest.  Nothing earlier
+    is changed, so a run that fails at any point leaves the old tables current.
+    Returns
     ``table_name, row_count`` counted on the tables read back.
     """
     check_keys(tables)
@@ -115,8 +124,8 @@ def full_reload(spark: SparkSession, tables: dict, root: str) -> DataFrame:
     vdir = os.path.join(root, "versions", version)
     for name in TABLE_NAMES:
         materialize(spark, tables[name], os.path.join(vdir, name))
-    pointer = spark.createDataFrame([(version,)], "version string")
-    pointer.coalesce(1).write.mode("overwrite").json(os.path.join(root, "_current"))
+    entry = spark.createDataFrame([(version, time.time_ns())], PUBLISHED_SCHEMA)
+    entry.coalesce(1).write.mode("append").json(os.path.join(root, "published"))
     counts = None
     for name in TABLE_NAMES:
         c = read_table(spark, os.path.join(vdir, name)).agg(F.count(F.lit(1)).alias("row_count")).select(
@@ -127,7 +136,8 @@ def full_reload(spark: SparkSession, tables: dict, root: str) -> DataFrame:
 
 
 def load_tables(spark: SparkSession, root: str) -> dict:
-    """The four tables of the version ``root`` currently points at."""
-    version = spark.read.json(os.path.join(root, "_current")).first()["version"]
+    """The four tables of the version published last under ``root``."""
+    published = spark.read.schema(PUBLISHED_SCHEMA).json(os.path.join(root, "published"))
+    version = published.agg(F.max_by("version", "published_ns").alias("version")).first()["version"]
     vdir = os.path.join(root, "versions", version)
     return {name: read_table(spark, os.path.join(vdir, name)) for name in TABLE_NAMES}

@@ -74,3 +74,14 @@ def test_full_reload_aborts_before_writing_on_repeated_key(spark, scratch):
     with pytest.raises(catalog.KeyViolation):
         catalog.full_reload(spark, t, root)
     assert not fs.exists(spark, root)
+
+
+def test_refresh_without_pending_entries_prepares_no_tables(spark):
+    log = spark.createDataFrame([(1, "networking")], "id bigint, table_name string")
+
+    def tables():
+        raise AssertionError("nothing is pending")
+
+    status, remaining = catalog.refresh_if_changed(spark, tables, log)
+    assert tuple(status.first()) == (False, 0, 0, 1)
+    assert remaining.count() == 1
