@@ -1,6 +1,6 @@
 """Run one query from the command line and store its result.
 
-    spark-submit -m jobmediator QUERY SOURCE_DIR OUTPUT [--as-of DATE] [--at TIME]
+    spark-submit -m jobmediator QUERY SOURCE_DIR OUTPUT [--as-of DATE] [--state-root DIR] ...
 
 or ``python -m jobmediator ...`` with a local Spark.  ``QUERY`` is any job of
 :mod:`jobmediator.jobs` or :mod:`jobmediator.streaming.jobs`; the result is
@@ -18,6 +18,17 @@ from pyspark.sql import SparkSession
 from jobmediator import jobs
 from jobmediator.streaming import jobs as stream_jobs
 
+#: Parameters of queries that can be given on the command line.
+OPTIONS = {
+    "as_of": "reference date (YYYY-MM-DD) for date-relative queries",
+    "at": "instant (ISO 8601) for offers_as_of_time",
+    "sector": "recommend offers of this sector only",
+    "city": "recommend offers of this city only",
+    "root": "folder of the published versions, for full_reload",
+    "out_dir": "folder in which a query publishes its tables",
+    "state_root": "folder of a stream's state; a later run with the same folder continues",
+}
+
 
 def available() -> dict:
     found = {}
@@ -38,17 +49,15 @@ def main(argv=None) -> int:
     parser.add_argument("query", choices=sorted(queries))
     parser.add_argument("source_dir")
     parser.add_argument("output")
-    parser.add_argument("--as-of", help="reference date (YYYY-MM-DD) for date-relative queries")
-    parser.add_argument("--at", help="instant (ISO 8601) for offers_as_of_time")
+    for name, text in OPTIONS.items():
+        parser.add_argument(f"--{name.replace('_', '-')}", help=text)
     args = parser.parse_args(argv)
 
     fn = queries[args.query]
-    params = inspect.signature(fn).parameters
-    kwargs = {}
-    if args.as_of and "as_of" in params:
-        kwargs["as_of"] = args.as_of
-    if args.at and "at" in params:
-        kwargs["at"] = args.at
+    kwargs = {name: getattr(args, name) for name in OPTIONS if getattr(args, name) is not None}
+    unknown = kwargs.keys() - inspect.signature(fn).parameters
+    if unknown:
+        parser.error(f"{args.query} takes no {', '.join(sorted(unknown))}")
     spark = SparkSession.builder.appName(f"jobmediator-{args.query}").getOrCreate()
     fn(spark, args.source_dir, **kwargs).write.mode("overwrite").parquet(args.output)
     return 0

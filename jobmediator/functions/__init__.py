@@ -7,7 +7,6 @@ from jobmediator.functions.text import (
     escape_backslash,
     fold,
     label_key,
-    matches,
     place_key,
     strip_accents,
     trim_space,
@@ -21,7 +20,6 @@ __all__ = [
     "instant",
     "is_whole_number",
     "label_key",
-    "matches",
     "month_start",
     "parse_iso_date",
     "parse_whole_number",

@@ -58,12 +58,6 @@ def contains_pattern(needle) -> Column:
     return F.concat(F.lit("%"), escape_backslash(needle), F.lit("%"))
 
 
-def matches(text, pattern) -> Column:
-    """``text LIKE pattern``; ``pattern`` is a column or a constant string."""
-    pattern = F.lit(pattern) if isinstance(pattern, str) else pattern
-    return F.like(col_of(text), pattern)
-
-
 @lru_cache(maxsize=1)
 def _accent_table() -> tuple[str, str, str]:
     """Characters that decompose to one base letter plus combining marks.

@@ -27,24 +27,18 @@ def _src(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     return read_source(spark, source_dir, name)
 
 
-def stage_offers(spark: SparkSession, source_dir: str, run: str | None = None) -> DataFrame:
-    """Distinct wrapped offer rows, stored once for the rest of the job.
-
-    Offer ingestion needs one shuffle of whole rows (to find repeats); every
-    later step of a job (conflict check, company table, views) reads the
-    stored rows instead of repeating that shuffle, and Parquet column pruning
-    then skips the long descriptions wherever a step does not need them.
-    """
-    run = run or new_run_dir(spark, "staging")
-    rows = ingest.distinct_wrapped_offers(
+def _integrated(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Integrated offers, for jobs that read them in one place of their plan."""
+    return ingest.integrate_offers(
         _src(spark, source_dir, "offer_feed_flat"), _src(spark, source_dir, "offer_feed_pages")
-    )
-    return materialize(spark, rows, os.path.join(run, "offres_distinct"))
+    )[0]
 
 
-def _integrated(spark: SparkSession, source_dir: str) -> DataFrame:
-    integrated, _ = ingest.integrate_distinct_offers(stage_offers(spark, source_dir))
-    return integrated
+def _stored(spark: SparkSession, source_dir: str, *columns: str) -> DataFrame:
+    """Integrated offers with the given columns (default: all), stored once for
+    jobs that read them in several places."""
+    offers = _integrated(spark, source_dir)
+    return materialize(spark, offers.select(*columns or offers.columns), new_run_dir(spark, "stored_offers"))
 
 
 def _networking(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -58,11 +52,10 @@ def _transports(spark: SparkSession, source_dir: str) -> DataFrame:
 def integrated_tables(spark: SparkSession, source_dir: str) -> dict:
     """The four integrated tables plus the wrapped offers with URL.
 
-    The distinct offer rows are stored once (see :func:`stage_offers`); the
-    tables are lazy DataFrames over that store and the raw event and station
-    sources.
+    The offers are stored once; the tables are lazy DataFrames over that store
+    and the raw event and station sources.
     """
-    integrated = _integrated(spark, source_dir)
+    integrated = _stored(spark, source_dir)
     return {
         "integrated": integrated,
         "offres": ingest.offres_table(integrated),
@@ -83,7 +76,9 @@ def ingest_offer_feeds(spark: SparkSession, source_dir: str, out_dir: str | None
     """Read both offer feeds, wrap them, quarantine conflicting ids and
     publish ``offres``.  Returns the integrated offers with ``company_url``."""
     run = out_dir or new_run_dir(spark, "ingest_offer_feeds")
-    integrated, quarantined = ingest.integrate_distinct_offers(stage_offers(spark, source_dir, run))
+    integrated, quarantined = ingest.integrate_offers(
+        _src(spark, source_dir, "offer_feed_flat"), _src(spark, source_dir, "offer_feed_pages")
+    )
     write_table(quarantined, os.path.join(run, "offres_quarantine"))
     staged = materialize(spark, integrated, os.path.join(run, "offres_wrapped"))
     write_table(ingest.offres_table(staged), os.path.join(run, "offres"))
@@ -174,43 +169,43 @@ def offres_view(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def offres_view_as_loaded(spark: SparkSession, source_dir: str) -> DataFrame:
-    integrated = _integrated(spark, source_dir)
+    integrated = _stored(spark, source_dir)
     return views.offres_view(ingest.offres_table(integrated), companies.company_rows_as_loaded(integrated))
 
 
 def offres_networking_view(spark: SparkSession, source_dir: str) -> DataFrame:
     return views.offres_networking_view(
-        ingest.offres_table(_integrated(spark, source_dir)), _networking(spark, source_dir)
+        _stored(spark, source_dir, "id", "intitule", "secteur"), _networking(spark, source_dir)
     )
 
 
 def offres_transport_view(spark: SparkSession, source_dir: str) -> DataFrame:
     return views.offres_transport_view(
-        ingest.offres_table(_integrated(spark, source_dir)), _transports(spark, source_dir)
+        _stored(spark, source_dir, "id", "intitule", "lieu_travail_libelle"), _transports(spark, source_dir)
     )
 
 
 def offres_transport_view_ascii_fold(spark: SparkSession, source_dir: str) -> DataFrame:
     return views.offres_transport_view(
-        ingest.offres_table(_integrated(spark, source_dir)), _transports(spark, source_dir), mode="ascii"
+        _stored(spark, source_dir, "id", "intitule", "lieu_travail_libelle"), _transports(spark, source_dir), mode="ascii"
     )
 
 
 def recrutement_networking_view(spark: SparkSession, source_dir: str) -> DataFrame:
     return views.recrutement_networking_view(
-        ingest.offres_table(_integrated(spark, source_dir)), _networking(spark, source_dir)
+        _stored(spark, source_dir, "id", "entreprise_nom"), _networking(spark, source_dir)
     )
 
 
 def recrutement_networking_literal(spark: SparkSession, source_dir: str) -> DataFrame:
     return views.recrutement_networking_view(
-        ingest.offres_table(_integrated(spark, source_dir)), _networking(spark, source_dir), literal=True
+        _stored(spark, source_dir, "id", "entreprise_nom"), _networking(spark, source_dir), literal=True
     )
 
 
 def company_event_match_total(spark: SparkSession, source_dir: str) -> DataFrame:
     return views.company_event_match_total(
-        ingest.offres_table(_integrated(spark, source_dir)), _networking(spark, source_dir)
+        _stored(spark, source_dir, "id", "entreprise_nom"), _networking(spark, source_dir)
     )
 
 
@@ -222,7 +217,7 @@ def sector_networking_view(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def recent_networking_offres_view(spark: SparkSession, source_dir: str, as_of=None) -> DataFrame:
     return views.recent_networking_offres_view(
-        ingest.offres_table(_integrated(spark, source_dir)), _networking(spark, source_dir), as_of
+        _stored(spark, source_dir, "id", "intitule", "secteur"), _networking(spark, source_dir), as_of
     )
 
 
@@ -232,7 +227,7 @@ def company_sector_city_view(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def formation_events_view(spark: SparkSession, source_dir: str, keyword: str = "formation") -> DataFrame:
     return views.formation_events_view(
-        ingest.offres_table(_integrated(spark, source_dir)), _networking(spark, source_dir), keyword
+        _stored(spark, source_dir, "id", "intitule", "entreprise_nom"), _networking(spark, source_dir), keyword
     )
 
 
@@ -249,7 +244,7 @@ def apply_offer_changes(spark: SparkSession, source_dir: str, out_dir: str | Non
     """Merge the change feed into ``offres``; publish the new ``offres``, the
     company table, the change log and the set-aside invalid changes."""
     run = out_dir or new_run_dir(spark, "apply_offer_changes")
-    integrated = _integrated(spark, source_dir)
+    integrated = _stored(spark, source_dir)
     offres = ingest.offres_table(integrated)
     entreprise = companies.company_dimension(integrated)
     chg = _changes(spark, source_dir)
@@ -264,7 +259,7 @@ def apply_offer_changes(spark: SparkSession, source_dir: str, out_dir: str | Non
 
 def company_table_after_changes(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
     run = out_dir or new_run_dir(spark, "company_table_after_changes")
-    integrated = _integrated(spark, source_dir)
+    integrated = _stored(spark, source_dir)
     result = changes.company_table_after_changes(
         ingest.offres_table(integrated), companies.company_dimension(integrated), _changes(spark, source_dir)
     )
@@ -294,7 +289,7 @@ def register_new_companies(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def _remaining_offers(spark: SparkSession, source_dir: str):
-    integrated = _integrated(spark, source_dir)
+    integrated = _stored(spark, source_dir, "id", "entreprise_nom", "company_url")
     remaining = integrated.join(changes.deleted_ids(_changes(spark, source_dir)), "id", "left_anti")
     return companies.company_dimension(integrated), remaining
 
@@ -310,16 +305,16 @@ def prune_orphan_companies_strict(spark: SparkSession, source_dir: str) -> DataF
 
 
 def propagate_company_renames(spark: SparkSession, source_dir: str) -> DataFrame:
-    integrated = _integrated(spark, source_dir)
+    integrated = _stored(spark, source_dir, "id", "entreprise_nom", "company_url")
     return changes.propagate_renames(
-        ingest.offres_table(integrated), companies.company_dimension(integrated), _changes(spark, source_dir)
+        integrated, companies.company_dimension(integrated), _changes(spark, source_dir)
     )
 
 
 def offers_as_of_time(spark: SparkSession, source_dir: str, at=None) -> DataFrame:
     """``offres`` at instant ``at`` (default: now)."""
     at = at if at is not None else dt.datetime.now(dt.timezone.utc)
-    return changes.offers_as_of(ingest.offres_table(_integrated(spark, source_dir)), _changes(spark, source_dir), at)
+    return changes.offers_as_of(ingest.offres_table(_stored(spark, source_dir)), _changes(spark, source_dir), at)
 
 
 def change_volume_daily(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -343,7 +338,7 @@ def offer_lifetimes(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def company_rename_groups(spark: SparkSession, source_dir: str) -> DataFrame:
-    return changes.rename_groups(ingest.offres_table(_integrated(spark, source_dir)), _changes(spark, source_dir))
+    return changes.rename_groups(_stored(spark, source_dir, "id", "entreprise_nom"), _changes(spark, source_dir))
 
 
 # ---------------------------------------------------------------- catalog
@@ -373,7 +368,7 @@ def refresh_views_on_change(
     log = materialize(spark, changes.change_log(chg), os.path.join(run, "trigger_log"))
 
     def tables() -> dict:
-        integrated = _integrated(spark, source_dir)
+        integrated = _stored(spark, source_dir)
         offres = ingest.offres_table(integrated)
         return {
             "offres": changes.apply_changes(offres, chg),
@@ -396,11 +391,13 @@ def _o(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def top_stations_per_offer(spark: SparkSession, source_dir: str) -> DataFrame:
-    return analytics.top_stations_per_offer(_o(spark, source_dir), _transports(spark, source_dir))
+    offres = _stored(spark, source_dir, "id", "lieu_travail_libelle")
+    return analytics.top_stations_per_offer(offres, _transports(spark, source_dir))
 
 
 def offers_per_station(spark: SparkSession, source_dir: str) -> DataFrame:
-    return analytics.offers_per_station(_o(spark, source_dir), _transports(spark, source_dir))
+    offres = _stored(spark, source_dir, "id", "lieu_travail_libelle")
+    return analytics.offers_per_station(offres, _transports(spark, source_dir))
 
 
 def city_transport_summary(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -408,12 +405,14 @@ def city_transport_summary(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def offers_without_station(spark: SparkSession, source_dir: str) -> DataFrame:
-    return analytics.offers_without_station(_o(spark, source_dir), _transports(spark, source_dir))
+    offres = _stored(spark, source_dir, "id", "lieu_travail_libelle")
+    return analytics.offers_without_station(offres, _transports(spark, source_dir))
 
 
 def offer_context_summary(spark: SparkSession, source_dir: str, as_of=None) -> DataFrame:
+    offres = _stored(spark, source_dir, "id", "lieu_travail_libelle", "secteur")
     return analytics.offer_context_summary(
-        _o(spark, source_dir), _networking(spark, source_dir), _transports(spark, source_dir), as_of
+        offres, _networking(spark, source_dir), _transports(spark, source_dir), as_of
     )
 
 
@@ -422,7 +421,8 @@ def top_companies_by_offers(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def upcoming_events_per_offer(spark: SparkSession, source_dir: str, as_of=None) -> DataFrame:
-    return analytics.upcoming_events_per_offer(_o(spark, source_dir), _networking(spark, source_dir), as_of)
+    offres = _stored(spark, source_dir, "id", "secteur")
+    return analytics.upcoming_events_per_offer(offres, _networking(spark, source_dir), as_of)
 
 
 def events_per_category_month(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -453,7 +453,7 @@ def approx_company_sector_city(spark: SparkSession, source_dir: str) -> DataFram
 
 
 def approx_top_companies(spark: SparkSession, source_dir: str) -> DataFrame:
-    return approx.approx_top_companies(_o(spark, source_dir))
+    return approx.approx_top_companies(_stored(spark, source_dir, "entreprise_nom"))
 
 
 def approx_traffic_quantiles_by_city(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -464,12 +464,19 @@ def approx_traffic_quantiles_by_city(spark: SparkSession, source_dir: str) -> Da
 
 
 def infer_missing_sector(spark: SparkSession, source_dir: str) -> DataFrame:
-    return sector_model.infer_missing_sector(_o(spark, source_dir))
+    return sector_model.infer_missing_sector(_stored(spark, source_dir, "id", "intitule", "entreprise_nom", "secteur"))
 
 
 def recommend_offers(spark: SparkSession, source_dir: str, as_of=None, sector=None, city=None, k: int | None = None) -> DataFrame:
+    columns = ["id", "intitule", "entreprise_nom", "lieu_travail_libelle", "secteur", "salaire_libelle"]
     return recommend.recommend_offers(
-        _o(spark, source_dir), _networking(spark, source_dir), _transports(spark, source_dir), as_of, sector, city, k
+        _stored(spark, source_dir, *columns),
+        _networking(spark, source_dir),
+        _transports(spark, source_dir),
+        as_of,
+        sector,
+        city,
+        k,
     )
 
 

@@ -1,36 +1,10 @@
-"""Join helpers over free-text keys."""
+"""Small helpers for joins."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from jobmediator.functions.text import fold
-
-
-def casefold_join(
-    left: DataFrame,
-    right: DataFrame,
-    lkey: str,
-    rkey: str,
-    how: str = "inner",
-    mode: str = "unicode",
-) -> DataFrame:
-    """Equi-join on case-folded keys.
-
-    The folded key is an expression on both sides, so Catalyst still plans a
-    hash or sort-merge join; a NULL key never matches.
-    """
-    return left.join(right, fold(left[lkey], mode) == fold(right[rkey], mode), how)
-
-
-def missing_from(left: DataFrame, right: DataFrame, lkey: str, rkey: str) -> DataFrame:
-    """Rows of ``left`` whose key has no equal in ``right`` (``NOT EXISTS``).
-
-    A NULL key always counts as missing.
-    """
-    return left.join(right, left[lkey] == right[rkey], "left_anti")
-
 
 def null_flag(df: DataFrame, col: str, name: str = "has_null") -> DataFrame:
     """A one-row frame telling whether ``col`` holds a NULL anywhere."""

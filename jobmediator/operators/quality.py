@@ -2,11 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from jobmediator.operators.skew import lookup_join
-
 
 def key_violations(df: DataFrame, key: str, out_key: str | None = None) -> DataFrame:
     """Non-NULL key values carried by two or more rows, with their row count.
@@ -23,54 +21,44 @@ def key_violations(df: DataFrame, key: str, out_key: str | None = None) -> DataF
     )
 
 
+def row_hash(rows: DataFrame) -> Column:
+    """32 bytes that stand for all columns of a row; NULL differs from empty."""
+    texts = [F.col(c).cast("string") for c in rows.columns]
+    marked = [F.coalesce(F.concat(F.length(t).cast("string"), F.lit(":"), t), F.lit("-")) for t in texts]
+    return F.unhex(F.sha2(F.concat(*marked), 256))
+
+
 def conflicting_keys(rows: DataFrame, key: str) -> DataFrame:
     """Keys with two or more distinct rows: ``key, versions, lignes``.
 
     ``rows`` may hold repeats; rows equal in every column (NULLs equal) are one
-    version.  Distinct rows are found with a full-row aggregate, then counted
-    per key; both aggregates combine map-side.
+    version.  Only the key and a hash of the row are shuffled.
     """
-    per_row = rows.where(F.col(key).isNotNull()).groupBy(*rows.columns).agg(
-        F.count(F.lit(1)).alias("_copies")
-    )
+    hashed = rows.where(F.col(key).isNotNull()).select(key, row_hash(rows).alias("_row"))
+    versions = hashed.groupBy(key, "_row").agg(F.count(F.lit(1)).alias("_copies"))
     return (
-        per_row.groupBy(key)
+        versions.groupBy(key)
         .agg(F.count(F.lit(1)).alias("versions"), F.sum("_copies").alias("lignes"))
         .where(F.col("versions") > 1)
     )
 
 
-def drop_conflicts(distinct_rows: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
-    """Split already-distinct rows into (clean, quarantined) on key conflicts.
-
-    A non-NULL key with two or more distinct rows is a conflict; counting them
-    needs only the key column, so the count reads one column of the rows.
-    ``clean`` keeps NULL keys, which bypass the join (they may be many); the
-    conflict list is usually small, so adaptive execution broadcasts it once
-    measured, and otherwise keys holding many rows are split off by
-    :func:`~jobmediator.operators.skew.lookup_join`.
-    """
-    conflicts = (
-        distinct_rows.where(F.col(key).isNotNull())
-        .groupBy(key)
-        .agg(F.count(F.lit(1)).alias("_versions"))
-        .where(F.col("_versions") > 1)
-        .select(key)
-    )
-    flags = conflicts.select(F.col(key).alias("_conflict_key"))
-    flagged = lookup_join(distinct_rows, flags, key, "_conflict_key", "left")
-    clean = flagged.where(F.col("_conflict_key").isNull()).drop("_conflict_key")
-    quarantined = distinct_rows.join(conflicts, key, "left_semi")
-    return clean, quarantined
-
-
 def quarantine_by_key(rows: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
     """Split rows into (clean, quarantined) on key conflicts.
 
     ``clean`` holds each distinct row once, minus every row whose non-NULL key
     has two or more distinct rows; NULL keys are kept.  ``quarantined`` holds
-    the distinct rows of the conflicting keys.  Callers that reuse the result
-    several times should store the distinct rows first (see
-    :func:`drop_conflicts`), so the full-row shuffle runs once.
+    the distinct rows of the conflicting keys.
+
+    One aggregate per key finds both copies and conflicts: a key is clean if
+    the smallest and the largest row hash are equal, and then any value of a
+    column is that of all its rows.  Columns that the caller does not use are
+    hashed where they are read and never shuffled.
     """
-    return drop_conflicts(rows.distinct(), key)
+    hashed = rows.withColumn("_row", row_hash(rows))
+    ends = [F.min("_row").alias("_least"), F.max("_row").alias("_most")]
+    without_key = F.when(F.col(key).isNull(), F.col("_row")).alias("_alone")
+    values = [F.max(c).alias(c) for c in rows.columns if c != key]
+    clean = hashed.groupBy(key, without_key).agg(*ends, *values).where("_least = _most").select(*rows.columns)
+    conflicts = hashed.where(F.col(key).isNotNull()).groupBy(key).agg(*ends).where("_least != _most").select(key)
+    return clean, rows.join(conflicts, key, "left_semi").distinct().select(*rows.columns)

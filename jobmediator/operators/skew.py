@@ -5,79 +5,19 @@ tenth of all offers (or every offer without a company, whose NULL key hashes
 to one partition) makes one task do a tenth of the work.  Adaptive execution
 splits such partitions only when both join inputs are plain shuffle stages;
 a dimension built by an aggregate is not one.  For lookups into a dimension
-with few rows per key, :func:`lookup_join` salts the hot keys itself:
-
-* one aggregate with a frequent-items sketch finds the values (NULL
-  included) that alone hold more rows than an average shuffle partition,
-  with the number of partitions ``s`` each would fill (fewer values than
-  there are shuffle partitions can do so, and only they come back to the
-  driver);
-* a row of such a value gets a salt in ``[0, s)`` from a hash of the row, so
-  the same input always gives the same salt and retries stay exact;
-* the dimension rows of a hot value are repeated once per salt (in total at
-  most about the number of shuffle partitions), every other row has salt 0;
-* the join runs on (key, salt): a hot value's rows spread over ``s``
-  partitions of ordinary size.  NULL keys never match, so their salts only
-  spread them.
+with few rows per key, :func:`lookup_join` salts the hot keys itself.
 """
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+#: Rows of one key that a single task joins, about.
+ROWS_PER_TASK = 1_000_000
 
-def hot_keys_of(
-    df: DataFrame, keys: list, max_hot: int | None = None, partitions: int | None = None, tracked: int = 10000
-) -> dict:
-    """Per key column, its hot values mapped to the number of salts they need.
-
-    A value (``None`` for NULL) is hot when it holds more rows than an
-    average shuffle partition, ``total / partitions`` (``partitions``
-    defaults to the session's shuffle partition count); it needs
-    ``ceil(rows / (total / partitions))`` salts.  All columns are examined in
-    one aggregate: a frequent-items sketch (``approx_top_k``, at most
-    ``tracked`` items per task) per column plus a NULL count, merged like any
-    partial aggregate.  ``max_hot`` is the most values to look for; by default
-    as many as there are partitions, which no number of hot values exceeds, or
-    as the sketch tracks.  Counts of the sketch are estimates, which only
-    affects how evenly a hot value is spread, never the join's result.
-    """
-    parts = max(partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200")), 1)
-    max_hot = max_hot or min(parts, tracked)
-    aggs = [F.count(F.lit(1)).alias("_total")]
-    for i, k in enumerate(keys):
-        aggs.append(F.expr(f"approx_top_k(CAST(`{k}` AS STRING), {max_hot}, {tracked})").alias(f"_top{i}"))
-        aggs.append(F.count(F.when(F.col(k).isNull(), F.lit(1))).alias(f"_null{i}"))
-    row = df.agg(*aggs).first()
-    total = row["_total"] or 0
-    per_partition = total / parts
-    found = {}
-    for i, k in enumerate(keys):
-        hot = {}
-        for item in row[f"_top{i}"] or []:
-            if item["item"] is not None and item["count"] > per_partition:
-                hot[item["item"]] = max(1, math.ceil(item["count"] / per_partition))
-        if row[f"_null{i}"] > per_partition:
-            hot[None] = max(1, math.ceil(row[f"_null{i}"] / per_partition))
-        found[k] = hot
-    return found
-
-
-def hot_keys(df: DataFrame, key: str, max_hot: int | None = None, partitions: int | None = None) -> dict:
-    """Hot values of one key column (see :func:`hot_keys_of`)."""
-    return hot_keys_of(df, [key], max_hot, partitions)[key]
-
-
-def _salts_for(col, hot: dict):
-    """Number of salts of each row's key value (1 for values that are not hot)."""
-    named = {k: s for k, s in hot.items() if k is not None}
-    if not named:
-        return F.lit(1)
-    m = F.create_map(*[x for k, s in named.items() for x in (F.lit(k), F.lit(s))])
-    return F.coalesce(F.element_at(m, col.cast("string")), F.lit(1))
+#: Tasks over which rows without a key are spread, at most.
+NULL_SALTS = 1 << 16
 
 
 def lookup_join(
@@ -86,32 +26,38 @@ def lookup_join(
     lkey: str,
     rkey: str,
     how: str = "left",
-    max_hot: int | None = None,
-    partitions: int | None = None,
-    hot: dict | None = None,
+    repeated: bool = True,
+    rows_per_task: int = ROWS_PER_TASK,
 ) -> DataFrame:
     """``left`` joined to ``right`` on ``left[lkey] == right[rkey]`` (inner or left).
 
-    Same rows as the plain join.  ``right`` should hold few rows per key (a
-    dimension), since the rows of hot values are repeated once per salt.
-    Column names of the two sides must not overlap.  ``hot`` passes the hot
-    values found beforehand (for instance for several keys of the same rows
-    with :func:`hot_keys_of`); otherwise they are found here.
+    Same rows as the plain join, and nothing runs until the result is used.
+    The join is on the key and a salt.  Rows without a key never match, so any
+    salt does for them.  A key with more than ``rows_per_task`` rows has its
+    rows dealt over as many salts as it fills tasks, by a hash of the row, so a
+    repeated task deals alike; the rows of ``right`` with that key are repeated
+    once per salt.  At most one key per ``rows_per_task`` rows of ``left`` is
+    that frequent, which bounds the list of them that every task receives.
+
+    ``right`` should hold few rows per key (a dimension), and the column names
+    of the two sides must not overlap.  ``repeated=False`` skips the count per
+    key where ``left`` holds few rows per key, such as ids.
     """
     if how not in ("left", "inner"):
         raise ValueError("lookup_join supports 'left' and 'inner'")
-    if hot is None:
-        hot = hot_keys(left, lkey, max_hot, partitions)
-    if not hot:
-        return left.join(right, left[lkey] == right[rkey], how)
     row_hash = F.xxhash64(*[F.col(c) for c in left.columns])
-    null_salts = hot.get(None, 1)
-    lsalt = F.when(F.col(lkey).isNull(), F.pmod(row_hash, F.lit(null_salts))).otherwise(
-        F.pmod(row_hash, _salts_for(F.col(lkey), hot))
-    )
-    salted_left = left.withColumn("_lsalt", lsalt.cast("int"))
-    salted_right = right.withColumn(
-        "_rsalt", F.explode(F.sequence(F.lit(0), (_salts_for(F.col(rkey), hot) - F.lit(1)).cast("int")))
-    )
-    cond = (salted_left[lkey] == salted_right[rkey]) & (salted_left["_lsalt"] == salted_right["_rsalt"])
-    return salted_left.join(salted_right, cond, how).drop("_lsalt", "_rsalt")
+    spread = F.pmod(row_hash, F.lit(NULL_SALTS)).cast("int")
+    if not repeated:
+        salted = left.withColumn("_lsalt", F.when(F.col(lkey).isNull(), spread).otherwise(0))
+        dealt = right.withColumn("_rsalt", F.lit(0))
+    else:
+        salts = F.ceil(F.count(F.lit(1)) / rows_per_task).cast("int")
+        counted = left.where(F.col(lkey).isNotNull()).groupBy(F.col(lkey).alias("_hot")).agg(salts.alias("_salts"))
+        hot = F.broadcast(counted.where("_salts > 1"))
+        n = F.coalesce("_salts", F.lit(1))
+        own = F.when(F.col(lkey).isNull(), spread).otherwise(F.pmod(row_hash, n).cast("int"))
+        salted = left.join(hot, F.col(lkey) == F.col("_hot"), "left").select(*left.columns, own.alias("_lsalt"))
+        each = F.explode(F.sequence(F.lit(0), n - 1))
+        dealt = right.join(hot, F.col(rkey) == F.col("_hot"), "left").select(*right.columns, each.alias("_rsalt"))
+    cond = (F.col(lkey) == F.col(rkey)) & (F.col("_lsalt") == F.col("_rsalt"))
+    return salted.join(dealt, cond, how).drop("_lsalt", "_rsalt")

@@ -115,23 +115,3 @@ def containment_pairs(
     else:
         ok = F.like(F.col("t"), contains_pattern(F.col("n")))
     return cand.where(ok).select("t", "n")
-
-
-def naive_containment_pairs(
-    texts: DataFrame,
-    needles: DataFrame,
-    text_col: str = "t",
-    needle_col: str = "n",
-    literal: bool = False,
-) -> DataFrame:
-    """Reference form of :func:`containment_pairs`: test every pair.
-
-    Only for tests and small inputs; it plans as a nested-loop join.
-    """
-    t = texts.select(F.col(text_col).alias("t")).where(F.col("t").isNotNull()).distinct()
-    n = needles.select(F.col(needle_col).alias("n")).where(F.col("n").isNotNull()).distinct()
-    if literal:
-        cond = F.col("t").contains(F.col("n"))
-    else:
-        cond = F.like(F.col("t"), contains_pattern(F.col("n")))
-    return t.crossJoin(n).where(cond)

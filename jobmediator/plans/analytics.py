@@ -16,9 +16,9 @@ from pyspark.sql import functions as F
 from jobmediator.functions.dates import cutoff, month_start
 from jobmediator.functions.salary import yearly_salary
 from jobmediator.functions.text import fold, label_key, place_key
-from jobmediator.operators.skew import hot_keys_of, lookup_join
+from jobmediator.operators.skew import lookup_join
 from jobmediator.operators.substring import containment_pairs
-from jobmediator.plans.views import ranked, station_pairs
+from jobmediator.plans.views import ranked
 
 
 def _label_city_pairs(offres: DataFrame, transports: DataFrame) -> DataFrame:
@@ -31,16 +31,20 @@ def _label_city_pairs(offres: DataFrame, transports: DataFrame) -> DataFrame:
 def top_stations_per_offer(offres: DataFrame, transports: DataFrame, k: int = 3) -> DataFrame:
     """The ``k`` busiest stations of the city each offer's label names.
 
-    The window is per offer id, and an offer's group holds at most the
-    stations of the cities its label names, which the station table bounds.
+    Stations are ranked per city, then per distinct label, so only ``k`` of
+    them are joined to the offers.
     """
-    pairs = station_pairs(offres.where(F.col("id").isNotNull()), transports)
-    w = Window.partitionBy("id").orderBy(F.col("trafic").desc_nulls_last(), F.col("station").asc_nulls_last())
-    return (
-        pairs.withColumn("rank", F.row_number().over(w))
-        .where(F.col("rank") <= k)
-        .select("id", F.col("rank").cast("int"), "station", "trafic")
-    )
+    o = offres.where(F.col("id").isNotNull()).select("id", fold("lieu_travail_libelle").alias("t"))
+    busiest = [F.col("trafic").desc_nulls_last(), F.col("station").asc_nulls_last()]
+
+    def first(rows: DataFrame, key: str) -> DataFrame:
+        rank = F.row_number().over(Window.partitionBy(key).orderBy(*busiest))
+        return rows.withColumn("rank", rank).where(F.col("rank") <= k)
+
+    s = transports.where(F.col("ville").isNotNull()).select("station", "trafic", fold("ville").alias("n"))
+    near = _label_city_pairs(offres, transports).join(first(s, "n").drop("rank"), "n")
+    near = first(near.select(F.col("t").alias("_t"), "station", "trafic"), "_t")
+    return lookup_join(o, near, "t", "_t", "inner").select("id", "rank", "station", "trafic")
 
 
 def offers_per_station(offres: DataFrame, transports: DataFrame) -> DataFrame:
@@ -52,7 +56,7 @@ def offers_per_station(offres: DataFrame, transports: DataFrame) -> DataFrame:
     per_label = (
         offres.where(F.col("id").isNotNull())
         .groupBy(fold("lieu_travail_libelle").alias("t"))
-        .agg(F.count_distinct("id").alias("_ids"))
+        .agg(F.count("id").alias("_ids"))
     )
     pairs = _label_city_pairs(offres, transports)
     per_city = pairs.join(per_label, "t").groupBy("n").agg(F.sum("_ids").alias("_ids"))
@@ -102,10 +106,9 @@ def offer_context_summary(offres: DataFrame, networking: DataFrame, transports:
     o = offres.where(F.col("id").isNotNull()).select(
         "id", fold("lieu_travail_libelle").alias("t"), fold("secteur").alias("_k")
     )
-    hot = hot_keys_of(o, ["t", "_k"])
-    with_stations = lookup_join(o, per_label, "t", "_t", "left", hot=hot["t"])
+    with_stations = lookup_join(o, per_label, "t", "_t", "left")
     return (
-        lookup_join(with_stations, events, "_k", "_ek", "left", hot=hot["_k"])
+        lookup_join(with_stations, events, "_k", "_ek", "left")
         .select(
             "id",
             F.coalesce("_stations", F.lit(0)).cast("bigint").alias("nombre_stations"),

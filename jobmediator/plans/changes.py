@@ -93,7 +93,7 @@ def apply_summary(offres: DataFrame, summary: DataFrame) -> DataFrame:
     touched = summary.join(start_ids, "id", "left")
     new_rows = touched.where(present).select("id", *[F.col(f"last.{c}").alias(c) for c in _PAYLOAD])
     changed = summary.select(F.col("id").alias("_changed_id"))
-    kept = lookup_join(offres, changed, "id", "_changed_id", "left").where(F.col("_changed_id").isNull())
+    kept = lookup_join(offres, changed, "id", "_changed_id", "left", repeated=False).where(F.col("_changed_id").isNull())
     return kept.select(*schemas.OFFER_COLUMNS).unionByName(new_rows)
 
 

@@ -22,9 +22,10 @@ from pyspark.sql import functions as F
 from jobmediator.functions.dates import cutoff
 from jobmediator.functions.salary import yearly_salary
 from jobmediator.functions.text import fold, label_key, place_key
-from jobmediator.operators.skew import hot_keys_of, lookup_join
+from jobmediator.operators.skew import lookup_join
 from jobmediator.operators.substring import containment_pairs
 from jobmediator.plans.views import ranked, recrutement_networking_view
+from jobmediator.sources.store import materialize, new_run_dir
 
 WEIGHTS = {"geo": 0.4, "eco": 0.35, "social": 0.25}
 
@@ -61,7 +62,7 @@ def recommend_offers(
     if sector is not None:
         o = o.where(label_key("secteur") == F.lit(sector.strip().lower()))
     if city is not None:
-        o = o.where(_word_key("lieu_travail_libelle").contains(_word_key(F.lit(city))))
+        o = o.where(_named_town("lieu_travail_libelle") == _word_key(F.lit(city)))
 
     # Geographic: traffic of the stations in the city the label names.
     pairs = containment_pairs(o.select(fold("lieu_travail_libelle").alias("t")), transports.select(fold("ville").alias("n")))
@@ -85,10 +86,9 @@ def recommend_offers(
     )
     # Per-key lookups that stay even when one label, sector or company holds
     # a large share of the offers.
-    hot = hot_keys_of(base, ["t", "_k", "entreprise_nom"])
-    base = lookup_join(base, per_label, "t", "_t", "left", hot=hot["t"])
-    base = lookup_join(base, recent, "_k", "_ek", "left", hot=hot["_k"])
-    base = lookup_join(base, company_events, "entreprise_nom", "_company", "left", hot=hot["entreprise_nom"])
+    base = lookup_join(base, per_label, "t", "_t", "left")
+    base = lookup_join(base, recent, "_k", "_ek", "left")
+    base = lookup_join(base, company_events, "entreprise_nom", "_company", "left")
     base = (
         base.withColumn("salaire_annuel", yearly_salary("salaire_libelle"))
         .withColumn("_geo_raw", F.log1p(F.coalesce("_traffic", F.lit(0)).cast("double")))
@@ -97,6 +97,9 @@ def recommend_offers(
             F.log1p((F.coalesce("_sector_events", F.lit(0)) + F.coalesce("_company_events", F.lit(0))).cast("double")),
         )
     )
+    # Stored, since both the scale factors and the scores read them.
+    spark = base.sparkSession
+    base = materialize(spark, base, new_run_dir(spark, "recommend_offers"))
     # One-row scale factors, joined as a broadcast of that single row.
     scale = base.agg(
         F.max("_geo_raw").alias("_geo_max"),
@@ -133,41 +136,35 @@ def _word_key(c) -> Column:
     return F.concat(F.lit(" "), F.trim(k), F.lit(" "))
 
 
+def _named_town(label) -> Column:
+    """Word key of the town that a workplace label consists of, once the
+    department number before or after it, the number of an arrondissement and
+    the country are taken off."""
+    around = r"(?i)^\s*(\d{2,3}|2[AB])\s*-|\(.*\)|,\s*france\s*$|\s\d+\s*(er|e|[eè]me)?(\s+arrondissement)?\s*$"
+    return _word_key(F.regexp_replace(label, around, " "))
+
+
 def resolve_workplace_city(offres: DataFrame, transports: DataFrame) -> DataFrame:
     """Each distinct workplace label with the station city it names.
 
     Labels and cities are compared on spelling-insensitive keys (case,
-    accents, hyphens, apostrophes, digits and punctuation ignored) and a city
-    must appear as whole words.  When several cities appear, the longest key
-    wins (``Bray-la-Lune`` over ``Bray``), then the one with more stations.
-    ``ville`` is the city's most common spelling among stations; labels that
-    name no city get NULL.  ``nombre_offres`` counts the offers per label.
+    accents, hyphens, apostrophes, digits and punctuation ignored), and what a
+    label says besides its department, arrondissement and country must be the
+    city: a region named after a city is not that city.  ``ville`` is the
+    city's most common spelling among stations; labels that name no city get
+    NULL.  ``nombre_offres`` counts the offers per label.
     """
     labels = (
         offres.groupBy("lieu_travail_libelle")
         .agg(F.count(F.lit(1)).alias("nombre_offres"))
-        .withColumn("t", _word_key("lieu_travail_libelle"))
+        .withColumn("n", _named_town("lieu_travail_libelle"))
     )
-    spellings = (
-        transports.where(F.col("ville").isNotNull())
-        .groupBy("ville")
-        .agg(F.count(F.lit(1)).alias("_stations"))
-        .withColumn("n", _word_key("ville"))
+    spellings = transports.where(F.col("ville").isNotNull()).groupBy("ville").agg(F.count(F.lit(1)).alias("_stations"))
+    cities = (
+        spellings.withColumn("n", _word_key("ville"))
         .where(F.length(F.trim("n")) > 0)
+        .groupBy("n")
+        .agg(F.max_by("ville", F.struct("_stations", F.col("ville"))).alias("ville"))
+        .withColumn("ville_cle", F.trim("n"))
     )
-    cities = spellings.groupBy("n").agg(
-        F.max_by("ville", F.struct("_stations", F.col("ville"))).alias("ville"),
-        F.sum("_stations").alias("_stations"),
-    )
-    pairs = containment_pairs(labels.select("t"), cities.select("n"), literal=True)
-    best = (
-        pairs.join(cities, "n")
-        .groupBy("t")
-        .agg(F.max_by(F.struct("n", "ville"), F.struct(F.length("n"), "_stations", F.col("n"))).alias("_best"))
-    )
-    return labels.join(best, "t", "left").select(
-        "lieu_travail_libelle",
-        F.col("_best.ville").alias("ville"),
-        F.trim(F.col("_best.n")).alias("ville_cle"),
-        "nombre_offres",
-    )
+    return labels.join(cities, "n", "left").select("lieu_travail_libelle", "ville", "ville_cle", "nombre_offres")

@@ -251,16 +251,24 @@ def ranked(df: DataFrame, order: list, n: int) -> DataFrame:
 
 
 def preview_recent_matches(offres: DataFrame, networking: DataFrame, as_of=None, n: int = 10) -> DataFrame:
-    """The first ``n`` recent sector matches in a fixed order, numbered."""
-    v = recent_networking_offres_view(offres, networking, as_of)
-    order = [
-        F.col("date_debut").desc_nulls_last(),
-        F.col("id").asc_nulls_last(),
-        F.col("event_name").asc_nulls_last(),
-        F.col("intitule").asc_nulls_last(),
-        F.col("secteur").asc_nulls_last(),
-    ]
-    return ranked(v, order, n).select(
+    """The first ``n`` recent sector matches in a fixed order, numbered.
+
+    A match among the first ``n`` joins one of the first ``n`` offers of its
+    sector to one of the first ``n`` events, so only those are joined.
+    """
+    latest = [F.col("date_debut").desc_nulls_last()]
+    offer = [F.col("id").asc_nulls_last()]
+    event = [F.col("event_name").asc_nulls_last()]
+    ties = [F.col("intitule").asc_nulls_last(), F.col("secteur").asc_nulls_last()]
+
+    def first(rows: DataFrame, order: list) -> DataFrame:
+        rank = F.row_number().over(Window.partitionBy("_k").orderBy(*order))
+        return rows.where(F.col("_k").isNotNull()).withColumn("_rank", rank).where(F.col("_rank") <= n).drop("_rank")
+
+    recent = _events_by_category(networking.where(F.col("date_debut") >= cutoff(as_of, 30)))
+    offers = offres.select("id", "intitule", "secteur", fold("secteur").alias("_k"))
+    matches = first(offers, offer + ties).join(first(recent, latest + event), "_k")
+    return ranked(matches, latest + offer + event + ties, n).select(
         F.col("rank").cast("int"), "id", "intitule", "secteur", "event_name", "date_debut"
     )
 

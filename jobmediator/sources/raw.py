@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
 from jobmediator import schemas
+from jobmediator.sources.fs import exists
 
 
 def table_path(source_dir: str, name: str) -> str:
@@ -23,13 +24,20 @@ def table_path(source_dir: str, name: str) -> str:
 
 
 def read_source(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
-    """Read one raw source stored as Parquet under ``source_dir``.
+    """Read one raw source stored under ``source_dir``: as Parquet, or else as
+    the original file or folder of files (``offer_feed_flat.json``,
+    ``offer_feed_pages.json``, ``event_exports.csv``, ``station_traffic.csv``).
 
     Only the declared columns are selected, so an extra column in the files
     is ignored and column pruning still reaches the scan; a declared column
     the files lack (a feed that never sends a key) reads as NULL.  Fields of
     nested columns are matched by name too, whatever their order in the files.
     """
+    if name in ORIGINALS and not exists(spark, table_path(source_dir, name)):
+        suffix, read = ORIGINALS[name]
+        original = os.path.join(source_dir, f"{name}.{suffix}")
+        if exists(spark, original):
+            return read(spark, original)
     schema = schemas.RAW_SCHEMAS[name]
     df = spark.read.parquet(table_path(source_dir, name))
     nested = {f.name: f for f in schema.fields if isinstance(f.dataType, (ArrayType, StructType))}
@@ -158,3 +166,11 @@ STATION_TRAFFIC_HEADERS = {
     "Ville": "ville",
     "Arrondissement pour Paris": "arrondissement",
 }
+
+# The original form of each source: file suffix and reader.
+ORIGINALS = {
+    "offer_feed_flat": ("json", read_offers_flat_json),
+    "offer_feed_pages": ("json", read_offer_pages_json),
+    "event_exports": ("csv", lambda spark, path: read_event_export_csv(spark, path, EVENT_EXPORT_HEADERS)),
+    "station_traffic": ("csv", lambda spark, path: read_station_traffic_csv(spark, path, STATION_TRAFFIC_HEADERS)),
+}

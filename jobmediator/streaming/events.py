@@ -35,7 +35,7 @@ def process_event_batch(
     state.write(ingest.event_banners(batch), "banners", b)
     mapped = ingest.wrap_events(batch).where(F.col("id").isNotNull()).distinct().withColumn("bucket", bucket_of("id"))
     buckets = touched_buckets(mapped)
-    earlier = state.read_upto("records", b, inclusive=False, buckets=buckets)
+    earlier = state.read_upto("records", b, inclusive=False, buckets=buckets, schema=mapped.schema)
     if earlier is not None:
         e = earlier.select(*[F.col(c).alias(f"_e_{c}") for c in schemas.NETWORKING_COLUMNS])
         cond = reduce(lambda a, c: a & mapped[c].eqNullSafe(e[f"_e_{c}"]), schemas.NETWORKING_COLUMNS[1:],
@@ -45,7 +45,7 @@ def process_event_batch(
     after_step("records", b)
 
     touched = new.select("id").distinct()
-    records = state.read_upto("records", b, inclusive=True, buckets=buckets).join(touched, "id", "left_semi")
+    records = state.read_upto("records", b, inclusive=True, buckets=buckets, schema=mapped.schema).join(touched, "id", "left_semi")
     versions = records.groupBy("id").agg(
         F.count(F.lit(1)).alias("_versions"), F.first(F.struct(*schemas.NETWORKING_COLUMNS[1:])).alias("_r")
     )

@@ -17,7 +17,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jobmediator import schemas
-from jobmediator.jobs import stage_offers
 from jobmediator.plans import companies, ingest
 from jobmediator.sources import new_run_dir, read_source
 from jobmediator.sources.fs import exists, is_folder
@@ -47,16 +46,10 @@ def _run(stream: DataFrame, handler, checkpoint: str, trigger: str) -> None:
 
 
 def _base_tables(spark: SparkSession, source_dir: str, state: BatchState) -> dict:
-    staged = {}
-
-    def integrated():
-        if "offers" not in staged:
-            rows = stage_offers(spark, source_dir, os.path.join(state.root, "base"))
-            staged["offers"] = ingest.integrate_distinct_offers(rows)[0]
-        return staged["offers"]
-
-    offres = state.ensure("base/offres", lambda: ingest.offres_table(integrated()))
-    entreprise = state.ensure("base/entreprise", lambda: companies.company_dimension(integrated()))
+    feeds = [read_source(spark, source_dir, name) for name in ("offer_feed_flat", "offer_feed_pages")]
+    integrated = ingest.integrate_offers(*feeds)[0]
+    offres = state.ensure("base/offres", lambda: ingest.offres_table(integrated))
+    entreprise = state.ensure("base/entreprise", lambda: companies.company_dimension(integrated))
     # Events and stations only feed the republished views; they are derived
     # from the sources when a view is read.
     networking = ingest.integrate_events(read_source(spark, source_dir, "event_exports"))[0]
@@ -77,7 +70,7 @@ def run_change_stream(
 ) -> BatchState:
     root = state_root or new_run_dir(spark, "offer_change_stream")
     state = BatchState(spark, root)
-    base = _base_tables(spark, source_dir, state)
+    base = _base_tables(spark, source_dir, state) if outputs - {"log"} else {}  # the log needs the changes only
     kwargs = {} if after_step is None else {"after_step": after_step}
 
     def handler(df, batch_id):

@@ -55,7 +55,7 @@ def process_change_batch(
     buckets = touched_buckets(valid)
     # Copies of a change carry the same id, so earlier deliveries of this
     # batch's seqs sit in the same buckets.
-    earlier = state.read_upto("history", b, inclusive=False, buckets=buckets)
+    earlier = state.read_upto("history", b, inclusive=False, buckets=buckets, schema=valid.schema)
     if earlier is not None:
         valid = valid.join(earlier.select("seq"), "seq", "left_anti")
     new = state.write(valid, "history", b, partition_by=["bucket"])
@@ -81,7 +81,7 @@ def process_change_batch(
     entreprise = None
     if outputs & {"entreprise", "views"}:
         touched = new.select("id").distinct()
-        history = state.read_upto("history", b, inclusive=True, buckets=buckets)
+        history = state.read_upto("history", b, inclusive=True, buckets=buckets, schema=new.schema)
         recomputed = changes.applied_renames(base["offres"], history.join(touched, "id", "left_semi"))
         if prev is not None:
             kept = state.read("renames", prev).join(touched, "id", "left_anti")

@@ -17,6 +17,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, StructField, StructType
 
 from jobmediator.sources import fs
 from jobmediator.sources.store import materialize, write_table
@@ -50,23 +51,33 @@ class BatchState:
         # Cluster rows by partition first: one file per partition value
         # instead of one per task and value.
         df.repartition(*partition_by).write.mode("overwrite").partitionBy(*partition_by).parquet(path)
-        return self.spark.read.parquet(path)
+        return self.spark.read.schema(df.schema).parquet(path)
 
     def read(self, table: str, batch: int) -> DataFrame:
         return self.spark.read.parquet(self.path(table, batch))
 
     def read_upto(
-        self, table: str, batch: int, inclusive: bool = True, buckets: list | None = None
+        self,
+        table: str,
+        batch: int,
+        inclusive: bool = True,
+        buckets: list | None = None,
+        schema: StructType | None = None,
     ) -> DataFrame | None:
         """All per-batch slices of an append-style table up to ``batch``.
 
         With ``buckets``, only those ``bucket`` partitions are read: the
         filter on partition columns prunes folders before any file is opened.
+        ``schema`` is that of one batch; a table in buckets needs it, since it
+        has no files until a batch brings rows.
         """
         base = self.path(table)
         if not fs.exists(self.spark, base):
             return None
-        df = self.spark.read.parquet(base)
+        reader = self.spark.read
+        if schema is not None:
+            reader = reader.schema(StructType([*schema.fields, StructField("batch", IntegerType())]))
+        df = reader.parquet(base)
         cond = F.col("batch") <= batch if inclusive else F.col("batch") < batch
         if buckets is not None:
             cond = cond & F.col("bucket").isin(*buckets) if buckets else F.lit(False)

@@ -10,7 +10,7 @@ from compare import as_bag
 from conftest import data_dir
 from jobmediator import jobs, schemas
 from jobmediator.plans import catalog, companies, views
-from jobmediator.sources import fs
+from jobmediator.sources import EVENT_EXPORT_HEADERS, STATION_TRAFFIC_HEADERS, fs, read_source
 
 
 def _bag(df):
@@ -85,3 +85,16 @@ def test_refresh_without_pending_entries_prepares_no_tables(spark):
     status, remaining = catalog.refresh_if_changed(spark, tables, log)
     assert tuple(status.first()) == (False, 0, 0, 1)
     assert remaining.count() == 1
+
+
+def test_reload_from_original_files(spark, scratch):
+    stored = data_dir("sf0.001")
+    for name in ("offer_feed_flat", "offer_feed_pages"):
+        rows = read_source(spark, stored, name).toJSON().collect()
+        with open(os.path.join(scratch, f"{name}.json"), "w", encoding="utf-8") as f:
+            f.write("[" + ",\n".join(rows) + "]")
+    for name, headers, sep in (("event_exports", EVENT_EXPORT_HEADERS, ","), ("station_traffic", STATION_TRAFFIC_HEADERS, ";")):
+        table = read_source(spark, stored, name).toPandas().rename(columns={v: k for k, v in headers.items()})
+        table.to_csv(os.path.join(scratch, f"{name}.csv"), sep=sep, index=False)
+    sizes = lambda folder: {r["table_name"]: r["row_count"] for r in jobs.full_reload(spark, folder).collect()}
+    assert sizes(scratch) == sizes(stored)

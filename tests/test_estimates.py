@@ -104,7 +104,7 @@ def test_workplace_city_resolution(spark):
     # Made-up labels and stations.
     offres = spark.createDataFrame(
         [(str(i), "t", "d", lab, "c", "CDI", "D", "s", "x") for i, lab in enumerate(
-            ["25 - CRÉVAL", "Créval (25)", "Télétravail", "Bray-la-Lune", "BRAY", "75 - MARVELLE 11", None]
+            ["25 - CRÉVAL", "Créval (25)", "Télétravail", "Bray-la-Lune", "BRAY", "75 - MARVELLE 11", "Région Bray-et-Marne", "Bray, France", None]
         )],
         schemas.OFFRES,
     )
@@ -118,6 +118,7 @@ def test_workplace_city_resolution(spark):
     assert got["25 - CRÉVAL"] == "Créval" and got["Créval (25)"] == "Créval"
     assert got["Télétravail"] is None and got[None] is None
     assert got["Bray-la-Lune"] == "Bray-la-Lune" and got["BRAY"] == "Bray"
+    assert got["Région Bray-et-Marne"] is None and got["Bray, France"] == "Bray"
     assert got["75 - MARVELLE 11"] in {"Marvelle", "MARVELLE"}
 
 
@@ -129,6 +130,39 @@ def test_recommendations_are_ranked(spark, src):
     assert all(0.0 <= r[c] <= 1.0 for r in rec for c in ("score_geo", "score_eco", "score_social"))
 
 
+def test_recommendation_scores(spark):
+    """Made-up offers, with scores worked out by hand from all three criteria."""
+    import datetime as dt
+
+    from jobmediator import schemas
+
+    offer = lambda i, town, company, salary, sector: (i, "t", "d", town, company, "CDI", "D", salary, sector)
+    offres = spark.createDataFrame(
+        [
+            offer("1", "Orvin", "Alpha", "Annuel de 20000 Euros", "Data"),
+            offer("2", "Bray", "Beta", "Annuel de 40000 Euros", "Sales"),
+            offer("3", "Elsewhere", "Gamma", None, None),
+            offer("4", "Elsewhere", "Forum Zed SA", None, None),
+        ],
+        schemas.OFFRES,
+    )
+    day = dt.date(2025, 6, 20)
+    names = [("e1", "Data day", "Data"), ("e2", "S1", "Sales"), ("e3", "S2", "Sales"), ("e4", "S3", "Sales"), ("e5", "Forum Zed", "Other")]
+    events = spark.createDataFrame([(i, n, "UTC", "u", day, c) for i, n, c in names], schemas.NETWORKING)
+    stations = spark.createDataFrame(
+        [("A", 999, None, None, None, None, None, "Orvin"), ("B", 9, None, None, None, None, None, "Bray")],
+        schemas.TRANSPORTS,
+    )
+    got = recommend.recommend_offers(offres, events, stations, as_of="2025-06-15").collect()
+    parts = {r["id"]: (r["score_geo"], r["score_eco"], r["score_social"]) for r in got}
+    # log(1000) and log(10); 20,000 of 40,000 euros; log(2) and log(4) for one and three events.
+    want = {"1": (1, 0.5, 0.5), "2": (1 / 3, 1, 1), "3": (0, 0, 0), "4": (0, 0, 0.5)}
+    assert {i: pytest.approx(p) for i, p in want.items()} == parts
+    assert [r["id"] for r in got] == ["2", "1", "4", "3"]
+    assert [r["score"] for r in got] == pytest.approx([0.4 / 3 + 0.6, 0.7, 0.125, 0])
+    assert [r["id"] for r in recommend.recommend_offers(offres, events, stations, "2025-06-15", city="bray").collect()] == ["2"]
+
+
 def test_salary_quantiles_per_sector(spark, offres):
     from jobmediator.functions.text import label_key
     from jobmediator.plans import analytics

@@ -53,7 +53,7 @@ def test_stored_offers_are_read_with_pruned_columns(spark, tables):
     lines = plan.splitlines()
     schemas = []
     for i, line in enumerate(lines):
-        if "Location:" in line and "offres_distinct" in line:
+        if "Location:" in line and "stored_offers" in line:
             schemas.append(next(x for x in lines[i:] if x.startswith("ReadSchema:")))
     # The long description is never read for the station view.
     assert schemas and all("description" not in s for s in schemas)
@@ -64,3 +64,19 @@ def test_sector_filter_reaches_the_raw_scan(spark):
     plan = plan_of(raw.where("station IS NOT NULL").select("station", "ville"))
     assert "PushedFilters: [IsNotNull(station)]" in plan
     assert "ReadSchema: struct<station:string,ville:string>" in plan
+
+
+def test_defining_the_views_runs_nothing(spark, tables):
+    context = spark.sparkContext
+    context.setJobGroup("define views", "views are defined, not read")
+    try:
+        list(_view_plans(tables))
+        assert list(context.statusTracker().getJobIdsForGroup("define views")) == []
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+
+
+def test_unused_offer_columns_are_not_shuffled(spark):
+    plan = plan_of(jobs.company_sector_city_view(spark, data_dir("sf0.001")))
+    exchanges = [part for part in plan.split("\n\n") if ") Exchange" in part]
+    assert exchanges and all("description" not in part for part in exchanges)

@@ -4,7 +4,7 @@ All rows are made up."""
 from pyspark.sql import functions as F
 
 from compare import as_bag
-from jobmediator.operators.skew import hot_keys, hot_keys_of, lookup_join
+from jobmediator.operators.skew import lookup_join
 
 
 def _data(spark):
@@ -17,31 +17,24 @@ def _data(spark):
     return left, right
 
 
-def test_hot_keys_and_salt_counts(spark):
-    left, _ = _data(spark)
-    # 100 rows over 8 partitions: 12.5 rows per partition.
-    assert hot_keys(left, "k", partitions=8) == {"hot": 5, None: 2}
-    assert hot_keys(left, "k", partitions=1) == {}
-    both = hot_keys_of(left.withColumn("k2", F.lit("same")), ["k", "k2"], partitions=8)
-    assert both["k2"] == {"same": 8}
-
-
 def test_same_rows_as_plain_join(spark):
     left, right = _data(spark)
     for how in ("left", "inner"):
-        got = lookup_join(left, right, "k", "rk", how, partitions=8)
-        want = left.join(right, left["k"] == right["rk"], how)
-        assert as_bag([tuple(r) for r in got.select("i", "k", "rk", "v").collect()]) == as_bag(
-            [tuple(r) for r in want.select("i", "k", "rk", "v").collect()]
-        )
+        want = left.join(right, left["k"] == right["rk"], how).collect()
+        for options in ({}, {"rows_per_task": 10}, {"repeated": False}):
+            got = lookup_join(left, right, "k", "rk", how, **options)
+            assert got.columns == ["i", "k", "rk", "v"]
+            assert as_bag(map(tuple, got.collect())) == as_bag(map(tuple, want))
 
 
-def test_hot_rows_spread_over_salts(spark):
+def test_hot_rows_spread_over_tasks(spark):
     left, right = _data(spark)
-    hot = hot_keys(left, "k", partitions=8)
-    from jobmediator.operators.skew import _salts_for
-
-    salts = left.where(F.col("k") == "hot").select(
-        F.pmod(F.xxhash64(*[F.col(c) for c in left.columns]), _salts_for(F.col("k"), hot)).alias("s")
-    )
-    assert salts.distinct().count() == hot["hot"]
+    merging = "spark.sql.adaptive.coalescePartitions.enabled"
+    spark.conf.set(merging, "false")
+    try:
+        joined = lookup_join(left, right.hint("merge"), "k", "rk", "left", rows_per_task=10)
+        tasks = joined.withColumn("task", F.spark_partition_id()).groupBy("k").agg(F.count_distinct("task").alias("n"))
+        n = {r["k"]: r["n"] for r in tasks.collect()}
+    finally:
+        spark.conf.unset(merging)
+    assert n["hot"] > 1 and n[None] > 1 and n["k1"] == 1

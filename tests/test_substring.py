@@ -3,7 +3,10 @@
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
-from jobmediator.operators.substring import containment_pairs, naive_containment_pairs
+from pyspark.sql import functions as F
+
+from jobmediator.functions.text import contains_pattern
+from jobmediator.operators.substring import containment_pairs
 
 # Small alphabet so that matches are frequent; includes wildcards, a
 # backslash, accents and a space.
@@ -12,6 +15,12 @@ texts = st.lists(st.one_of(st.none(), st.text(ALPHABET, max_size=8)), min_size=1
 needles = st.lists(st.one_of(st.none(), st.text(ALPHABET, max_size=4)), min_size=1, max_size=8)
 
 
+def naive_containment_pairs(texts, needles, literal):
+    """Tests every pair."""
+    t, n = (df.dropna().distinct() for df in (texts, needles))
+    return t.crossJoin(n).where(F.col("t").contains(F.col("n")) if literal else F.like("t", contains_pattern("n")))
+
+
 def _pairs(df):
     return sorted((r["t"], r["n"]) for r in df.collect())
 
