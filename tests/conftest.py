@@ -18,6 +18,7 @@ def spark():
     session = (
         SparkSession.builder.master("local[8]")
         .appName("jobmediator-tests")
+        .config("spark.driver.memory", "4g")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.shuffle.partitions", "8")
