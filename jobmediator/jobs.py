@@ -16,7 +16,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from jobmediator.plans import analytics, approx, catalog, changes, companies, ingest, recommend, sector_model, views
+from jobmediator.plans import analytics, approx, catalog, changes, companies, ingest, recommend, sector_model, upkeep, views
 from jobmediator.sources import materialize, new_run_dir, read_source, write_table
 from jobmediator.sources.fs import committed
 
@@ -257,6 +257,17 @@ def apply_offer_changes(spark: SparkSession, source_dir: str, out_dir: str | Non
     return new_offres
 
 
+def maintain_offers(spark: SparkSession, source_dir: str, root: str) -> DataFrame:
+    """One run of the lasting tables under ``root``: starts them from the feeds
+    if there are none, merges the change feed, and reports what it did.  Changes
+    that an earlier run received count once."""
+    kept = upkeep.OfferUpkeep(spark, root)
+    if not kept.run:
+        integrated = _stored(spark, source_dir)
+        kept.start(ingest.offres_table(integrated), companies.company_dimension(integrated))
+    return kept.sizes_after(kept.apply(_changes(spark, source_dir)))
+
+
 def company_table_after_changes(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
     run = out_dir or new_run_dir(spark, "company_table_after_changes")
     integrated = _stored(spark, source_dir)

@@ -14,15 +14,14 @@ import os
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from jobmediator import schemas
-from jobmediator.plans import companies, ingest
-from jobmediator.sources import new_run_dir, read_source
+from jobmediator.plans import catalog, companies, ingest
+from jobmediator.plans.upkeep import OfferUpkeep
+from jobmediator.sources import materialize, new_run_dir, read_source
 from jobmediator.sources.fs import exists, is_folder
 from jobmediator.sources.raw import table_path
 from jobmediator.streaming.events import process_event_batch
-from jobmediator.streaming.maintenance import ALL_OUTPUTS, process_change_batch
 from jobmediator.streaming.state import BatchState
 
 
@@ -45,74 +44,59 @@ def _run(stream: DataFrame, handler, checkpoint: str, trigger: str) -> None:
     q.awaitTermination()
 
 
-def _base_tables(spark: SparkSession, source_dir: str, state: BatchState) -> dict:
-    feeds = [read_source(spark, source_dir, name) for name in ("offer_feed_flat", "offer_feed_pages")]
-    integrated = ingest.integrate_offers(*feeds)[0]
-    offres = state.ensure("base/offres", lambda: ingest.offres_table(integrated))
-    entreprise = state.ensure("base/entreprise", lambda: companies.company_dimension(integrated))
-    # Events and stations only feed the republished views; they are derived
-    # from the sources when a view is read.
-    networking = ingest.integrate_events(read_source(spark, source_dir, "event_exports"))[0]
-    transports = ingest.integrate_stations(read_source(spark, source_dir, "station_traffic"))[0]
-    return {"offres": offres, "entreprise": entreprise, "networking": networking, "transports": transports}
-
-
 def run_change_stream(
     spark: SparkSession,
     source_dir: str,
     state_root: str | None = None,
-    outputs=ALL_OUTPUTS,
+    offers: bool = True,
+    views: bool = True,
     stream_dir: str | None = None,
     max_files: int = 1,
     trigger: str = "availableNow",
     as_of=None,
     after_step: Callable[[str, int], None] | None = None,
-) -> BatchState:
-    root = state_root or new_run_dir(spark, "offer_change_stream")
-    state = BatchState(spark, root)
-    base = _base_tables(spark, source_dir, state) if outputs - {"log"} else {}  # the log needs the changes only
-    kwargs = {} if after_step is None else {"after_step": after_step}
+) -> OfferUpkeep:
+    """Merge arriving change records into the lasting tables under
+    ``state_root``, batch by batch, and republish the views after each batch
+    that brought changes.  ``offers=False`` keeps the change log only.
 
-    def handler(df, batch_id):
-        process_change_batch(spark, df, batch_id, state, base, outputs, as_of, **kwargs)
+    A batch that runs again after a failure finds its changes there already and
+    applies nothing twice."""
+    root = state_root or new_run_dir(spark, "offer_change_stream")
+    kept = OfferUpkeep(spark, os.path.join(root, "tables"), *filter(None, [after_step]))
+    if offers and not kept.run:
+        feeds = [read_source(spark, source_dir, name) for name in ("offer_feed_flat", "offer_feed_pages")]
+        integrated = materialize(spark, ingest.integrate_offers(*feeds)[0], new_run_dir(spark, "stored_offers"))
+        kept.start(ingest.offres_table(integrated), companies.company_dimension(integrated))
+    kept.start()
+
+    def handler(batch: DataFrame, batch_id: int) -> None:
+        if kept.apply(batch) and offers and views:
+            tables = {"offres": kept.offres(), "entreprise": kept.entreprise()}
+            # Events and stations are read from their sources when a view is.
+            tables["networking"] = ingest.integrate_events(read_source(spark, source_dir, "event_exports"))[0]
+            tables["transports"] = ingest.integrate_stations(read_source(spark, source_dir, "station_traffic"))[0]
+            catalog.publish(spark, tables, as_of)
 
     stream = _stream(spark, source_dir, "offer_changes", stream_dir, max_files)
     _run(stream, handler, os.path.join(root, "_checkpoint"), trigger)
-    return state
-
-
-def _final(state: BatchState, table: str, fallback: DataFrame) -> DataFrame:
-    last = state.last_committed()
-    return fallback if last is None else state.read(table, last)
+    return kept
 
 
 def stream_offer_maintenance(spark: SparkSession, source_dir: str, state_root: str | None = None, **kw) -> DataFrame:
     """Maintain offres, companies, log and views from the change stream;
     returns the final ``offres``."""
-    state = run_change_stream(spark, source_dir, state_root, ALL_OUTPUTS, **kw)
-    return _final(state, "offres", spark.read.parquet(state.path("base/offres")))
+    return run_change_stream(spark, source_dir, state_root, **kw).offres()
 
 
 def stream_company_offer_counts(spark: SparkSession, source_dir: str, state_root: str | None = None, **kw) -> DataFrame:
     """Live offer counts per company; returns the final counts."""
-    state = run_change_stream(spark, source_dir, state_root, frozenset({"counts"}), **kw)
-    last = state.last_committed()
-    if last is None:
-        base = spark.read.parquet(state.path("base/offres"))
-        return base.where(F.col("entreprise_nom").isNotNull()).groupBy("entreprise_nom").agg(
-            F.count(F.lit(1)).alias("nombre_offres")
-        )
-    return state.read("counts", last)
+    return run_change_stream(spark, source_dir, state_root, views=False, **kw).company_counts()
 
 
 def stream_offer_change_log(spark: SparkSession, source_dir: str, state_root: str | None = None, **kw) -> DataFrame:
     """Append log entries exactly once as changes stream in; returns the log."""
-    state = run_change_stream(spark, source_dir, state_root, frozenset({"log"}), **kw)
-    last = state.last_committed()
-    log = state.read_upto("log", last if last is not None else -1)
-    if log is None:
-        return spark.createDataFrame([], schemas.TRIGGER_LOG)
-    return log
+    return run_change_stream(spark, source_dir, state_root, offers=False, **kw).trigger_log()
 
 
 def run_event_stream(
@@ -139,4 +123,5 @@ def run_event_stream(
 def stream_event_ingest(spark: SparkSession, source_dir: str, state_root: str | None = None, **kw) -> DataFrame:
     """Keep ``networking`` current from the events stream; returns it."""
     state = run_event_stream(spark, source_dir, state_root, **kw)
-    return _final(state, "networking", spark.createDataFrame([], schemas.NETWORKING))
+    last = state.last_committed()
+    return spark.createDataFrame([], schemas.NETWORKING) if last is None else state.read("networking", last)

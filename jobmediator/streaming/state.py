@@ -87,13 +87,6 @@ class BatchState:
         marker = self.spark.createDataFrame([(new_records,)], "new_records long")
         write_table(marker.coalesce(1), self.path("commits", batch))
 
-    def ensure(self, table: str, build) -> DataFrame:
-        """A starting table, built once and reused after restarts."""
-        p = self.path(table)
-        if not fs.committed(self.spark, p):
-            materialize(self.spark, build(), p)
-        return self.spark.read.parquet(p)
-
 
 HISTORY_BUCKETS = 64
 

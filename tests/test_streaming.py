@@ -53,23 +53,22 @@ def test_change_stream_survives_restart_and_crash(spark, source, scratch):
 
     _feed(files[2:], stream_dir)
 
-    def crash(step, batch):
-        if batch == 3 and step == "offres":
+    def crash(step, run):
+        if run == 4 and step == "offers":
             raise Crash("simulated failure in the middle of a batch")
 
     with pytest.raises(Exception):
         sj.run_change_stream(spark, source, root, stream_dir=stream_dir, max_files=1, after_step=crash)
-    state = sj.run_change_stream(spark, source, root, stream_dir=stream_dir, max_files=1)
+    kept = sj.run_change_stream(spark, source, root, stream_dir=stream_dir, max_files=1)
 
-    last = state.last_committed()
-    assert last == 4
+    assert kept.run == 6  # the start and five batches
     integrated = jobs._integrated(spark, source)
     offres = ingest.offres_table(integrated)
     chg = jobs._changes(spark, source)
-    assert _bag(state.read("offres", last)) == _bag(changes.apply_changes(offres, chg))
+    assert _bag(kept.offres()) == _bag(changes.apply_changes(offres, chg))
     expected_companies = changes.company_table_after_changes(offres, companies.company_dimension(integrated), chg)
-    assert _bag(state.read("entreprise", last)) == _bag(expected_companies)
-    log = state.read_upto("log", last)
+    assert _bag(kept.entreprise()) == _bag(expected_companies)
+    log = kept.trigger_log()
     assert _bag(log.drop("trigger_time")) == _bag(changes.change_log(chg).drop("trigger_time"))
     assert log.count() == log.select("id").distinct().count()
     names = {t.name for t in spark.catalog.listTables() if t.isTemporary}
