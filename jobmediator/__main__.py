@@ -22,8 +22,9 @@ from jobmediator.streaming import jobs as stream_jobs
 OPTIONS = {
     "as_of": "reference date (YYYY-MM-DD) for date-relative queries",
     "at": "instant (ISO 8601) for offers_as_of_time",
-    "sector": "recommend offers of this sector only",
-    "city": "recommend offers of this city only",
+    "sector": "the job seeker's sector, for recommendations",
+    "city": "the job seeker's city, for recommendations",
+    "line": "transport line to list offers for",
     "root": "folder of the published versions, for full_reload",
     "out_dir": "folder in which a query publishes its tables",
     "state_root": "folder of a stream's state; a later run with the same folder continues",

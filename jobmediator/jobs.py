@@ -13,10 +13,13 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from jobmediator.plans import analytics, approx, catalog, changes, companies, ingest, recommend, sector_model, upkeep, views
+from jobmediator.operators import quality
+from jobmediator.plans import analytics, approx, catalog, changes, companies, ingest, monthly, recommend, sector_model, terms, upkeep, views
 from jobmediator.sources import materialize, new_run_dir, read_source, write_table
 from jobmediator.sources.fs import committed
 
@@ -344,6 +347,11 @@ def invalid_changes(spark: SparkSession, source_dir: str) -> DataFrame:
     return changes.invalid_changes(_changes(spark, source_dir))
 
 
+def monthly_offers_by_sector(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Open offers per sector at the end of every month of the change feed."""
+    return monthly.monthly_offers_by_sector(_stored(spark, source_dir, "id", "secteur"), _changes(spark, source_dir))
+
+
 def offer_lifetimes(spark: SparkSession, source_dir: str) -> DataFrame:
     return changes.offer_lifetimes(_changes(spark, source_dir))
 
@@ -369,6 +377,17 @@ def full_reload(spark: SparkSession, source_dir: str, root: str | None = None) -
     return catalog.full_reload(spark, integrated_tables(spark, source_dir), root)
 
 
+def load_source_files(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
+    """Load the sources, from their original files where there are no Parquet
+    tables, into a new published version of the four tables, and profile every
+    column of it."""
+    root = root or new_run_dir(spark, "load_source_files")
+    catalog.full_reload(spark, integrated_tables(spark, source_dir), root)
+    loaded = catalog.load_tables(spark, root)
+    profiles = [quality.column_profile(loaded[n]).select(F.lit(n).alias("table_name"), "*") for n in catalog.TABLE_NAMES]
+    return reduce(DataFrame.unionByName, profiles)
+
+
 def refresh_views_on_change(
     spark: SparkSession, source_dir: str, acknowledged_seq=None, out_dir: str | None = None, as_of=None
 ) -> DataFrame:
@@ -427,6 +446,26 @@ def offer_context_summary(spark: SparkSession, source_dir: str, as_of=None) -> D
     )
 
 
+def offers_near_station_lines(spark: SparkSession, source_dir: str, line: str | None = None) -> DataFrame:
+    offres = _stored(spark, source_dir, "id", "intitule", "lieu_travail_libelle")
+    return analytics.offers_near_station_lines(offres, _transports(spark, source_dir), line)
+
+
+def company_event_calendar(spark: SparkSession, source_dir: str, as_of=None) -> DataFrame:
+    return analytics.company_event_calendar(_stored(spark, source_dir, "entreprise_nom"), _networking(spark, source_dir), as_of)
+
+
+def city_opportunities(spark: SparkSession, source_dir: str, as_of=None) -> DataFrame:
+    offres = _stored(spark, source_dir, "id", "lieu_travail_libelle", "entreprise_nom")
+    exports = _src(spark, source_dir, "event_exports")
+    return analytics.city_opportunities(offres, _transports(spark, source_dir), _networking(spark, source_dir), exports, as_of)
+
+
+def offer_terms_by_sector(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Words of the descriptions per sector, and how common they are in all."""
+    return terms.offer_terms_by_sector(_o(spark, source_dir))
+
+
 def top_companies_by_offers(spark: SparkSession, source_dir: str) -> DataFrame:
     return analytics.top_companies_by_offers(_o(spark, source_dir))
 
@@ -491,5 +530,14 @@ def recommend_offers(spark: SparkSession, source_dir: str, as_of=None, sector=No
     )
 
 
+def recommend_for_seeker(
+    spark: SparkSession, source_dir: str, sector: str | None = None, city: str | None = None, as_of=None
+) -> DataFrame:
+    """All offers ranked for a seeker of ``sector`` who lives in ``city``."""
+    offres = _stored(spark, source_dir, "id", "secteur", "lieu_travail_libelle", "salaire_libelle")
+    context = analytics.offer_context_summary(offres, _networking(spark, source_dir), _transports(spark, source_dir), as_of)
+    return recommend.recommend_for_seeker(offres, context, sector, city)
+
+
 def resolve_workplace_city(spark: SparkSession, source_dir: str) -> DataFrame:
     return recommend.resolve_workplace_city(_o(spark, source_dir), _transports(spark, source_dir))

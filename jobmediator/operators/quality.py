@@ -62,3 +62,20 @@ def quarantine_by_key(rows: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
     clean = hashed.groupBy(key, without_key).agg(*ends, *values).where("_least = _most").select(*rows.columns)
     conflicts = hashed.where(F.col(key).isNotNull()).groupBy(key).agg(*ends).where("_least != _most").select(key)
     return clean, rows.join(conflicts, key, "left_semi").distinct().select(*rows.columns)
+
+
+def column_profile(df: DataFrame) -> DataFrame:
+    """Per column: ``column_name, lignes, non_nuls, valeurs_distinctes``.
+
+    Values are compared by 32-byte hashes, so long texts are not shuffled; all
+    columns are counted in one pass."""
+    hashed = [F.struct(F.lit(c).alias("column_name"), F.unhex(F.sha2(F.col(c).cast("string"), 256)).alias("value")) for c in df.columns]
+    values = df.select(F.inline(F.array(*hashed))).groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("rows"))
+    found = values.groupBy("column_name").agg(
+        F.sum("rows").alias("lignes"),
+        F.sum(F.when(F.col("value").isNotNull(), F.col("rows")).otherwise(0)).alias("non_nuls"),
+        F.count("value").alias("valeurs_distinctes"),
+    )
+    columns = df.sparkSession.createDataFrame([(c,) for c in df.columns], "column_name string")
+    counts = [F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in ("lignes", "non_nuls", "valeurs_distinctes")]
+    return columns.join(found, "column_name", "left").select("column_name", *counts)

@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from jobmediator.sources.store import materialize, new_run_dir
+
 
 def range_buckets(df: DataFrame, order_col: str, buckets: int = 64) -> DataFrame:
     """Add ``_bucket``: the index of the quantile range ``order_col`` falls in.
@@ -45,3 +47,22 @@ def max_before(df: DataFrame, order_col: str, value_col: str, out_col: str, buck
         .withColumn(out_col, F.greatest("_within", "_before"))
         .drop("_bucket", "_within", "_before")
     )
+
+
+def row_numbers(df: DataFrame, order: list, out_col: str) -> DataFrame:
+    """``df`` with its rows numbered 1, 2, ... in ``order``, by no single task.
+
+    Rows are dealt into ranges of the whole order, so equal leading columns
+    are split too, and sorted within each.  The rows of a range are counted on
+    from those of the ranges before, one small row each.  The ranges are stored,
+    since both steps must see the same ones.
+    """
+    spark = df.sparkSession
+    place = [F.spark_partition_id().alias("_range"), F.monotonically_increasing_id().alias("_at")]
+    ranges = df.repartitionByRange(*order).sortWithinPartitions(*order).select("*", *place)
+    ranges = materialize(spark, ranges, new_run_dir(spark, "numbered_rows"))
+    sizes = ranges.groupBy("_range").agg(F.min("_at").alias("_first"), F.count("*").alias("_rows"))
+    before = F.sum("_rows").over(Window.orderBy("_range")) - F.col("_rows")
+    shifts = sizes.select("_range", (before - F.col("_first") + 1).alias("_shift"))
+    numbered = ranges.join(F.broadcast(shifts), "_range")  # one row per range
+    return numbered.select(*df.columns, (F.col("_at") + F.col("_shift")).alias(out_col))

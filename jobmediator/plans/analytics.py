@@ -198,3 +198,58 @@ def offer_salary_by_sector(offres: DataFrame, accuracy: int = 10000) -> DataFram
         F.col("_q")[1].alias("salaire_median"),
         F.col("_q")[2].alias("salaire_p90"),
     )
+
+
+def offers_near_station_lines(offres: DataFrame, transports: DataFrame, ligne: str | None = None) -> DataFrame:
+    """Per transport line, the offers whose label names a city with a station on
+    it: how many such stations, and the busiest of them.
+
+    Stations are counted per line and city, then per line and distinct label,
+    before offers are joined.  ``ligne`` keeps one line.
+    """
+    lines = F.array_distinct(F.array_compact(F.array(*[f"correspondance{i}" for i in range(1, 6)])))
+    stops = transports.select("station", "trafic", fold("ville").alias("n"), F.explode(lines).alias("ligne"))
+    if ligne is not None:
+        stops = stops.where(F.col("ligne") == ligne)
+    busiest = F.min(F.struct(F.col("trafic").isNull(), -F.col("trafic"), "station")).alias("best")
+    per_city = stops.groupBy("n", "ligne").agg(F.count("*").alias("stations"), busiest)
+    per_label = _label_city_pairs(offres, transports).join(per_city, "n").groupBy(F.col("t").alias("_t"), "ligne")
+    per_label = per_label.agg(F.sum("stations").alias("nombre_stations"), F.min("best")["station"].alias("station"))
+    offers = offres.where("id IS NOT NULL").select("id", "intitule", "lieu_travail_libelle", fold("lieu_travail_libelle").alias("t"))
+    found = lookup_join(offers, per_label, "t", "_t", "inner")
+    return found.select("ligne", "id", "intitule", "lieu_travail_libelle", "nombre_stations", "station")
+
+
+def company_event_calendar(offres: DataFrame, networking: DataFrame, as_of=None) -> DataFrame:
+    """Per company, the events from ``as_of`` on whose name its own contains."""
+    names = offres.where("entreprise_nom IS NOT NULL").select("entreprise_nom", fold("entreprise_nom").alias("t")).distinct()
+    events = networking.where(F.col("date_debut") >= cutoff(as_of, 0)).select(
+        F.col("id").alias("event_id"), F.col("nom").alias("event_name"), F.col("url").alias("event_url"), "date_debut", fold("nom").alias("n")
+    )
+    pairs = containment_pairs(names.select("t"), events.select("n"))
+    return names.join(pairs, "t").join(events, "n").select("entreprise_nom", "event_id", "event_name", "event_url", "date_debut")
+
+
+def city_opportunities(
+    offres: DataFrame, transports: DataFrame, networking: DataFrame, event_exports: DataFrame, as_of=None
+) -> DataFrame:
+    """Per station city (in lower case): offers, employers, stations, traffic,
+    and recent or upcoming events at venues there.
+
+    Offers are counted per label and company before they meet cities.
+    """
+    cities = transports.where("ville IS NOT NULL").groupBy(fold("ville").alias("ville")).agg(
+        F.count("*").alias("nombre_stations"), F.sum("trafic").alias("trafic_total")
+    )
+    offers = offres.where("id IS NOT NULL").groupBy(fold("lieu_travail_libelle").alias("t"), "entreprise_nom").count()
+    pairs = containment_pairs(offers.select("t"), cities.select(F.col("ville").alias("n")))
+    jobs = pairs.join(offers, "t").groupBy(F.col("n").alias("ville")).agg(
+        F.sum("count").alias("nombre_offres"), F.count_distinct("entreprise_nom").alias("nombre_entreprises")
+    )
+    recent = networking.where(F.col("date_debut") >= cutoff(as_of)).select(F.col("id").alias("event_id"))
+    venues = event_exports.select("event_id", fold("venue_city").alias("ville")).distinct()
+    events = recent.join(venues, "event_id").groupBy("ville").agg(F.count("*").alias("nombre_evenements"))
+    number = lambda c: F.coalesce(c, F.lit(0)).cast("bigint").alias(c)
+    return cities.join(jobs, "ville", "left").join(events, "ville", "left").select(
+        "ville", number("nombre_offres"), number("nombre_entreprises"), "nombre_stations", "trafic_total", number("nombre_evenements")
+    )

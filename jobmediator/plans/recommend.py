@@ -16,12 +16,13 @@ joined to the offers, and the final ranking is a distributed top-k.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from jobmediator.functions.dates import cutoff
 from jobmediator.functions.salary import yearly_salary
-from jobmediator.functions.text import fold, label_key, place_key
+from jobmediator.functions.text import contains_pattern, fold, label_key, place_key
+from jobmediator.operators.sequence import row_numbers
 from jobmediator.operators.skew import lookup_join
 from jobmediator.operators.substring import containment_pairs
 from jobmediator.plans.views import ranked, recrutement_networking_view
@@ -30,17 +31,6 @@ from jobmediator.sources.store import materialize, new_run_dir
 WEIGHTS = {"geo": 0.4, "eco": 0.35, "social": 0.25}
 
 
-def _ranked_all(scored: DataFrame, order: list) -> DataFrame:
-    """All rows with ``rank`` from 1, numbered within ranges of the score and
-    offset by the rows of the better ranges, so no task sorts them all."""
-    slot = F.floor(F.col("score") * 10_000)
-    rows = scored.withColumn("_slot", slot)
-    before = Window.orderBy(F.col("_slot").desc()).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = rows.groupBy("_slot").count().select("_slot", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("_before"))
-    number = F.row_number().over(Window.partitionBy("_slot").orderBy(*order))
-    return rows.withColumn("rank", number).join(offsets, "_slot").withColumn("rank", (F.col("rank") + F.col("_before")).cast("int"))
-
-
 def recommend_offers(
     offres: DataFrame,
     networking: DataFrame,
@@ -123,13 +113,48 @@ def recommend_offers(
         + F.lit(WEIGHTS["social"]) * F.col("score_social"),
     )
     order = [F.col("score").desc(), F.col("id").asc()]
-    numbered = _ranked_all(scored, order) if k is None else ranked(scored, order, k)
+    numbered = row_numbers(scored, order, "rank") if k is None else ranked(scored, order, k)
     return numbered.select(
         F.col("rank").cast("int"), "id", "intitule", "entreprise_nom", "lieu_travail_libelle", "secteur",
         "salaire_annuel", "score_geo", "score_eco", "score_social", "score",
     )
 
 
+#: What the criteria of one seeker's ranking add to a score, of 1 in all.
+SEEKER_WEIGHTS = {"meme_secteur": 0.3, "dans_ville": 0.25, "salaire_annuel": 0.2, "trafic_total": 0.15, "evenements_recents": 0.1}
+
+
+def recommend_for_seeker(offres: DataFrame, context: DataFrame, secteur: str | None, ville: str | None) -> DataFrame:
+    """All offers with an id, ranked for one job seeker.
+
+    ``context`` holds ``id``, ``trafic_total`` and ``evenements_recents`` of the
+    offers.  Each criterion adds a share of its weight that grows with every
+    difference, large or small: amounts count by their logarithm, and an unknown
+    one counts less than any other.  So an offer that is at least as good in all
+    criteria and better in one always ranks higher.  Ties go to the smaller id.
+    """
+    ends = 45.0  # more than the logarithm of any 64-bit number
+
+    def share(amount: Column) -> Column:
+        amount = amount.cast("double")
+        return F.coalesce((F.signum(amount) * F.log1p(F.abs(amount)) + ends) / (2 * ends), F.lit(0.0))
+
+    no = F.lit(False)
+    offers = offres.where("id IS NOT NULL").select(
+        "id",
+        F.coalesce(fold("secteur") == fold(F.lit(secteur)), no).alias("meme_secteur"),
+        F.coalesce(F.like(fold("lieu_travail_libelle"), contains_pattern(fold(F.lit(ville)))), no).alias("dans_ville"),
+        yearly_salary("salaire_libelle").alias("salaire_annuel"),
+    )
+    scored = offers.join(context.select("id", "trafic_total", "evenements_recents"), "id")
+    parts = {c: share(F.col(c)) for c in ("trafic_total", "evenements_recents", "salaire_annuel")}
+    parts |= {c: F.col(c).cast("double") for c in ("meme_secteur", "dans_ville")}
+    score = sum((F.lit(weight) * parts[c] for c, weight in SEEKER_WEIGHTS.items()), F.lit(0.0))
+    columns = ["id", "meme_secteur", "dans_ville", "trafic_total", "evenements_recents", "salaire_annuel"]
+    scored = scored.select(*columns, score.alias("score"))
+    return row_numbers(scored, [F.col("score").desc(), F.col("id").asc()], "rang")
+
+
 def _word_key(c) -> Column:
     """Place key with every non-letter turned into a space, padded with spaces."""
     k = F.regexp_replace(place_key(c), r"[^\p{L}]+", " ")

@@ -35,3 +35,26 @@ def names(spark: SparkSession, path: str) -> list[str]:
     """Names of the files and folders in a folder; none if it doesn't exist."""
     fs, p = _fs_and_path(spark, path)
     return [s.getPath().getName() for s in fs.listStatus(p)] if fs.exists(p) else []
+
+
+def data_files(spark: SparkSession, path: str) -> list[str]:
+    """The file at ``path``, or the files of that folder or pattern; names that
+    start with ``_`` or ``.`` are not data."""
+    fs, p = _fs_and_path(spark, path)
+    found = []
+    for status in fs.globStatus(p) or []:
+        inside = fs.listStatus(status.getPath()) if status.isDirectory() else [status]
+        found += [f.getPath() for f in inside if f.isFile()]
+    return sorted(f.toString() for f in found if f.getName()[0] not in "_.")
+
+
+def first_line(spark: SparkSession, path: str) -> str | None:
+    """The first line of a text file in UTF-8, compressed or not."""
+    fs, p = _fs_and_path(spark, path)
+    jvm, stream = spark.sparkContext._jvm, fs.open(p)
+    try:
+        codec = jvm.org.apache.hadoop.io.compress.CompressionCodecFactory(fs.getConf()).getCodec(p)
+        text = stream if codec is None else codec.createInputStream(stream)
+        return jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(text, "UTF-8")).readLine()
+    finally:
+        stream.close()

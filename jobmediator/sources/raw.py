@@ -9,14 +9,16 @@ missing key or an odd first record cannot change the types.
 
 from __future__ import annotations
 
+import csv
 import os
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
 from jobmediator import schemas
-from jobmediator.sources.fs import exists
+from jobmediator.sources.fs import data_files, exists, first_line
 
 
 def table_path(source_dir: str, name: str) -> str:
@@ -83,55 +85,62 @@ def read_offer_pages_json(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
+def _read_csv_by_name(spark: SparkSession, path: str, sep: str, names: list[str], header_map: dict | None) -> DataFrame:
+    """A CSV file, or a folder of them, with the columns ``names`` as text.
+
+    Each file is read by its own header, so files may order their columns
+    differently; files with equal headers are read together.  An unquoted empty
+    cell is NULL, a quoted one empty text.  A name that a header lacks is NULL,
+    except the first one, the key.  A record with too many or too few cells
+    fails the read, unless it has only a first cell: ingestion sets such lines
+    aside.
+    """
+    headers: dict[str, list[str]] = {}
+    for file in data_files(spark, path):
+        line = first_line(spark, file)
+        if line:
+            headers.setdefault(line, []).append(file)
+    source = {dst: src for src, dst in header_map.items()} if header_map else {c: c for c in names}
+    parts = []
+    for line, files in headers.items():
+        found = next(csv.reader([line.removeprefix("\ufeff")], delimiter=sep))
+        wanted = [source.get(name) for name in names]
+        if wanted[0] not in found or any(found.count(w) > 1 for w in wanted):
+            raise ValueError(f"{files[0]}: the header lacks {wanted[0]!r} or repeats a column")
+        cells = [f"c{i}" for i in range(len(found))]
+        rows = (
+            spark.read.schema(", ".join(f"{c} string" for c in [*cells, "malformed"]))
+            .options(header=True, sep=sep, quote='"', escape='"', multiLine=True, mode="PERMISSIVE")
+            .options(columnNameOfCorruptRecord="malformed", columnPruning=False, nullValue="\0")
+            .csv(files)
+        )
+        broken = F.col("malformed").isNotNull() & F.coalesce(*cells[1:], F.lit(None).cast("string")).isNotNull()
+        message = F.concat(F.lit("a record has another number of cells than its header: "), F.substring("malformed", 1, 200))
+        rows = rows.where(F.when(broken, F.raise_error(message).cast("boolean")).otherwise(F.lit(True)))
+        cell = lambda w: F.col(cells[found.index(w)]) if w in found else F.lit(None).cast("string")
+        parts.append(rows.select(*[cell(w).alias(name) for w, name in zip(wanted, names)]))
+    if not parts:
+        return spark.createDataFrame([], ", ".join(f"{c} string" for c in names))
+    return reduce(DataFrame.unionByName, parts)
+
+
 def read_event_export_csv(spark: SparkSession, path: str, header_map: dict | None = None) -> DataFrame:
     """The events export: comma CSV with a header, doubled quotes and
     newlines inside quoted fields.
 
-    The file is read by header name (every column a string) and then the
-    export's columns are selected by name, so columns in between or in another
-    order do not matter.  ``header_map`` renames export headers to the raw
-    column names (``events.results.id`` -> ``event_id`` and so on); headers
-    containing dots are quoted with backticks.  Trailer lines with a single
-    field read as records whose other columns are NULL, which ingestion treats
-    as banners.
+    ``header_map`` renames export headers to the raw column names
+    (``events.results.id`` -> ``event_id`` and so on).  Trailer lines with a
+    single field read as records whose other columns are NULL, which ingestion
+    treats as banners.
     """
-    df = (
-        spark.read.option("header", True)
-        .option("multiLine", True)
-        .option("quote", '"')
-        .option("escape", '"')
-        .option("mode", "PERMISSIVE")
-        .csv(path)
-    )
-    mapping = header_map or {c: c for c in schemas.EVENT_EXPORT_COLUMNS}
-    cols = []
-    for raw_name in schemas.EVENT_EXPORT_COLUMNS:
-        src = next((h for h, dst in mapping.items() if dst == raw_name), None)
-        if src is not None and src in df.columns:
-            cols.append(F.col(f"`{src}`").cast("string").alias(raw_name))
-        else:
-            cols.append(F.lit(None).cast("string").alias(raw_name))
-    return df.select(*cols)
+    return _read_csv_by_name(spark, path, ",", schemas.EVENT_EXPORT_COLUMNS, header_map)
 
 
 def read_station_traffic_csv(spark: SparkSession, path: str, header_map: dict | None = None) -> DataFrame:
-    """The station-traffic file: semicolon CSV with a header, maybe a BOM.
-
-    Read by header name with every column a string; the UTF-8 byte-order mark
-    is stripped by the CSV reader.
-    """
-    df = spark.read.option("header", True).option("sep", ";").option("encoding", "UTF-8").csv(path)
-    # Some writers leave the BOM in the first header name.
-    df = df.toDF(*[c.lstrip("﻿") for c in df.columns])
-    mapping = header_map or {c: c for c in schemas.STATION_TRAFFIC_COLUMNS}
-    cols = []
-    for raw_name in schemas.STATION_TRAFFIC_COLUMNS:
-        src = next((h for h, dst in mapping.items() if dst == raw_name), None)
-        if src is not None and src in df.columns:
-            cols.append(F.col(f"`{src}`").cast("string").alias(raw_name))
-        else:
-            cols.append(F.lit(None).cast("string").alias(raw_name))
-    return df.select(*cols)
+    """The station-traffic file: semicolon CSV with a header, maybe after a
+    byte-order mark."""
+    names = sorted(schemas.STATION_TRAFFIC_COLUMNS, key=lambda c: c != "station")
+    return _read_csv_by_name(spark, path, ";", names, header_map).select(*schemas.STATION_TRAFFIC_COLUMNS)
 
 
 # Header names of the original exports, mapped to the raw column names.

@@ -16,7 +16,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from jobmediator import schemas
-from jobmediator.plans import catalog, companies, ingest
+from jobmediator.plans import alerts, catalog, companies, ingest
 from jobmediator.plans.upkeep import OfferUpkeep
 from jobmediator.sources import materialize, new_run_dir, read_source
 from jobmediator.sources.fs import exists, is_folder
@@ -99,6 +99,42 @@ def stream_offer_change_log(spark: SparkSession, source_dir: str, state_root: st
     return run_change_stream(spark, source_dir, state_root, offers=False, **kw).trigger_log()
 
 
+def stream_offer_alerts(
+    spark: SparkSession,
+    source_dir: str,
+    searches: list[tuple],
+    state_root: str | None = None,
+    stream_dir: str | None = None,
+    max_files: int = 1,
+    trigger: str = "availableNow",
+    after_step: Callable[[str, int], None] = lambda step, batch: None,
+) -> DataFrame:
+    """One alert per saved search, ``(number, sector, city)``, and inserted
+    offer that fits it; returns all alerts so far.
+
+    The stream's state remembers every inserted ``seq``, so repeated deliveries
+    raise no second alert, in later batches and after restarts too.  A batch
+    writes its alerts to its own folder, so one that runs again replaces them.
+    With many offers, keep the state in RocksDB
+    (``spark.sql.streaming.stateStore.providerClass``).
+    """
+    root = state_root or new_run_dir(spark, "offer_alerts")
+    state, wanted = BatchState(spark, root), spark.createDataFrame(searches, alerts.SEARCHES)
+    columns = ["seq", "id", "intitule", "entreprise_nom", "lieu_travail_libelle", "secteur"]
+
+    def handler(batch: DataFrame, batch_id: int) -> None:
+        found = state.write(alerts.matching_offers(batch.select(columns), wanted), "alerts", batch_id)
+        after_step("alerts", batch_id)
+        state.commit(batch_id, found.count())
+
+    offers = _stream(spark, source_dir, "offer_changes", stream_dir, max_files).where("action = 'INSERT'")
+    _run(offers.dropDuplicates(["seq"]), handler, os.path.join(root, "_checkpoint"), trigger)
+    last = state.last_committed()
+    if last is None:
+        return alerts.matching_offers(spark.createDataFrame([], schemas.OFFER_CHANGES).select(columns), wanted)
+    return state.read_upto("alerts", last)
+
+
 def run_event_stream(
     spark: SparkSession,
     source_dir: str,

@@ -6,8 +6,8 @@ import pytest
 
 from conftest import data_dir
 from jobmediator import jobs
+from jobmediator.plans.upkeep import OfferUpkeep
 from jobmediator.__main__ import available, main
-from jobmediator.streaming.state import BatchState
 
 
 def test_lists_queries_only():
@@ -31,7 +31,7 @@ def test_stream_continues_from_its_state(spark, scratch):
         changes.where(part).coalesce(1).write.mode("append").parquet(os.path.join(source, "offer_changes.parquet"))
         out = os.path.join(scratch, f"log{run}")
         assert main(["stream_offer_change_log", source, out, "--state-root", state]) == 0
-        assert BatchState(spark, state).last_committed() == run
+        assert OfferUpkeep(spark, os.path.join(state, "tables")).run == [2, 2, 3][run]  # the start commits too
     want = jobs.offer_change_log(spark, data_dir("sf0.001"))
     assert sorted(r[0] for r in spark.read.parquet(out).select("id").collect()) == sorted(
         r[0] for r in want.select("id").collect()

@@ -1,5 +1,6 @@
 """Queries without a fixed result: bounds, held-out accuracy and sanity."""
 
+import random
 import math
 import os
 
@@ -201,3 +202,26 @@ def test_top_companies_with_few_tracked_names_meet_bounds(spark, offres):
     assert all(name in got for name, c in counts.items() if c > n / 20)
     for name, e in got.items():
         assert e == counts[name] and counts[name] >= c10 - 0.01 * n
+
+
+def test_seeker_ranking_never_puts_a_better_offer_lower(spark):
+    # Made-up offers: every pair that one of them dominates must be in order.
+    r = random.Random(6)
+    texts = lambda *v: r.choice(v)
+    rows = [
+        (f"{i:03}", texts("it", "IT", "art", None), texts("25 - CRÉVAL", "Orvin", None), texts(None, "30000", "30001", "41000,50", "2000 /mois"))
+        for i in range(150)
+    ]
+    offres = spark.createDataFrame(rows, "id string, secteur string, lieu_travail_libelle string, salaire_libelle string")
+    counts = [(i, texts(None, 0, 7, 10**9, 10**9 + 1), texts(0, 1, 2, 500)) for i, *_ in rows]
+    context = spark.createDataFrame(counts, "id string, trafic_total bigint, evenements_recents bigint")
+    found = recommend.recommend_for_seeker(offres, context, "IT", "Créval").orderBy("rang").collect()
+    assert [x["rang"] for x in found] == list(range(1, 151))
+    assert found == sorted(found, key=lambda x: (-x["score"], x["id"]))
+    traffic = lambda x: -1 if x["trafic_total"] is None else x["trafic_total"]
+    values = lambda x: (x["meme_secteur"], x["dans_ville"], traffic(x), x["evenements_recents"], x["salaire_annuel"] or 0.0)
+    for a in found:
+        for b in found:
+            comparable = (a["salaire_annuel"] is None) == (b["salaire_annuel"] is None)
+            if comparable and values(a) != values(b) and all(p >= q for p, q in zip(values(a), values(b))):
+                assert a["score"] > b["score"]

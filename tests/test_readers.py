@@ -4,6 +4,8 @@ read back with the declared shapes.  Every row here is made up for the test."""
 import json
 import os
 
+import pytest
+
 from jobmediator import sources
 from jobmediator.plans import ingest
 
@@ -79,6 +81,36 @@ def test_semicolon_csv_with_bom(spark, scratch):
     assert got == [("GARE", 1234567, "7bis", "Paris"), ("NUL", None, None, "Créteil"), ("PONT", 765432, None, "Créteil")]
 
 
+def _write(folder, name, text):
+    os.makedirs(folder, exist_ok=True)
+    with open(os.path.join(folder, name), "w", encoding="utf-8", newline="") as f:
+        f.write(text)
+
+
+def test_each_csv_file_is_read_by_its_own_header(spark, scratch):
+    folder = os.path.join(scratch, "event_exports.csv")
+    _write(folder, "a.csv", 'event_id,event_name,venue_city\n1,"Salon, ""A""",\n2,"",Lyon\n')
+    _write(folder, "b.csv", 'venue_city,other,event_name,event_id\nParis,x,"Two\nlines",3\n')
+    _write(folder, "empty.csv", "")
+    _write(folder, "_notes.csv", "not data")
+    got = sources.read_event_export_csv(spark, folder).select("event_id", "event_name", "venue_city", "summary").collect()
+    expected = [("1", 'Salon, "A"', None, None), ("2", "", "Lyon", None), ("3", "Two\nlines", "Paris", None)]
+    assert sorted(map(tuple, got)) == expected
+
+
+def test_doubled_quotes_in_semicolon_csv(spark, scratch):
+    _write(scratch, "s.csv", '\ufeffstation;ville\n"GARE ""X""";"Deux\nlignes"\n')
+    got = sources.read_station_traffic_csv(spark, os.path.join(scratch, "s.csv")).select("station", "ville").collect()
+    assert [tuple(r) for r in got] == [('GARE "X"', "Deux\nlignes")]
+
+
+@pytest.mark.parametrize("text", ["event_id,event_name\n1,a,b\n", "event_id,event_name,summary\n1,a\n", "name,summary\na,b\n"])
+def test_malformed_csv_fails(spark, scratch, text):
+    _write(scratch, "e.csv", text)
+    with pytest.raises(Exception, match="header"):
+        sources.read_event_export_csv(spark, os.path.join(scratch, "e.csv")).count()
+
+
 def test_parquet_source_missing_a_key(spark, scratch):
     from jobmediator import schemas
 

@@ -105,3 +105,28 @@ def test_event_stream_withdraws_conflicting_ids(spark, source, scratch):
     _feed(files[1:], stream_dir)
     got = sj.stream_event_ingest(spark, source, root, stream_dir=stream_dir, max_files=1)
     assert _bag(got) == _bag(ingest.integrate_events(raw)[0])
+
+
+def test_alerts_come_once_across_restarts_and_a_crash(spark, source, scratch):
+    chg = jobs._changes(spark, source)
+    # Deliver every record twice, in different files.
+    files = _split(spark, chg.unionByName(chg), os.path.join(scratch, "all"), 4)
+    stream_dir, root = os.path.join(scratch, "incoming"), os.path.join(scratch, "state")
+    searches = [(1, None, None), (2, "INFORMATIQUE", None), (3, None, "créval"), (4, "Informatique", "Créval"), (5, "nowhere", None)]
+    run = lambda **kw: sj.stream_offer_alerts(spark, source, searches, root, stream_dir=stream_dir, **kw)
+    _feed(files[:2], stream_dir)
+    run()
+    _feed(files[2:], stream_dir)
+
+    def crash(step, batch):
+        if batch == 3:
+            raise Crash("simulated failure after the alerts were written")
+
+    with pytest.raises(Exception):
+        run(after_step=crash)
+    inserted = {r["seq"]: r for r in chg.where("action = 'INSERT'").collect()}
+    sector = {s for s, r in inserted.items() if (r["secteur"] or "").lower() == "informatique"}
+    city = {s for s, r in inserted.items() if "créval" in (r["lieu_travail_libelle"] or "").lower()}
+    expected = {1: set(inserted), 2: sector, 3: city, 4: sector & city}
+    got = [(r["recherche"], r["seq"]) for r in run().collect()]
+    assert sorted(got) == sorted((n, s) for n, seqs in expected.items() for s in seqs)
