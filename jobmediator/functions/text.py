@@ -103,3 +103,17 @@ def place_key(c) -> Column:
 def label_key(c) -> Column:
     """Key of a sector or category label: lower-cased, outer space removed."""
     return trim_space(F.lower(col_of(c)))
+
+
+def word_key(c) -> Column:
+    """Place key with every non-letter turned into a space, padded with spaces."""
+    k = F.regexp_replace(place_key(c), r"[^\p{L}]+", " ")
+    return F.concat(F.lit(" "), F.trim(k), F.lit(" "))
+
+
+def named_town(label) -> Column:
+    """Word key of the town that a workplace label consists of, once the
+    department number before or after it, the number of an arrondissement and
+    the country are taken off."""
+    around = r"(?i)^\s*(\d{2,3}|2[AB])\s*-|\(.*\)|,\s*france\s*$|\s\d+\s*(er|e|[eè]me)?(\s+arrondissement)?\s*$"
+    return word_key(F.regexp_replace(label, around, " "))

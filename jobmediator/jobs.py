@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jobmediator.operators import quality
-from jobmediator.plans import analytics, approx, catalog, changes, companies, ingest, monthly, recommend, sector_model, terms, upkeep, views
+from jobmediator.plans import analytics, approx, catalog, changes, companies, ingest, monthly, recommend, repeats, sector_model, terms, upkeep, views
 from jobmediator.sources import materialize, new_run_dir, read_source, write_table
 from jobmediator.sources.fs import committed
 
@@ -513,6 +513,12 @@ def approx_traffic_quantiles_by_city(spark: SparkSession, source_dir: str) -> Da
 # ---------------------------------------------------------------- models
 
 
+def repeated_vacancies(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Offers that advertise the same vacancy under several ids."""
+    columns = ["id", "intitule", "description", "lieu_travail_libelle", "entreprise_nom", "type_contrat"]
+    return repeats.repeated_vacancies(_integrated(spark, source_dir).select(columns))
+
+
 def infer_missing_sector(spark: SparkSession, source_dir: str) -> DataFrame:
     return sector_model.infer_missing_sector(_stored(spark, source_dir, "id", "intitule", "entreprise_nom", "secteur"))
 

@@ -28,6 +28,7 @@ def lookup_join(
     how: str = "left",
     repeated: bool = True,
     rows_per_task: int = ROWS_PER_TASK,
+    keys: DataFrame | None = None,
 ) -> DataFrame:
     """``left`` joined to ``right`` on ``left[lkey] == right[rkey]`` (inner or left).
 
@@ -52,7 +53,7 @@ def lookup_join(
         dealt = right.withColumn("_rsalt", F.lit(0))
     else:
         salts = F.ceil(F.count(F.lit(1)) / rows_per_task).cast("int")
-        counted = left.where(F.col(lkey).isNotNull()).groupBy(F.col(lkey).alias("_hot")).agg(salts.alias("_salts"))
+        counted = (left if keys is None else keys).where(F.col(lkey).isNotNull()).groupBy(F.col(lkey).alias("_hot")).agg(salts.alias("_salts"))
         hot = F.broadcast(counted.where("_salts > 1"))
         n = F.coalesce("_salts", F.lit(1))
         own = F.when(F.col(lkey).isNull(), spread).otherwise(F.pmod(row_hash, n).cast("int"))

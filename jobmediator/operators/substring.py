@@ -9,27 +9,23 @@ substrings ("grams") followed by an exact check:
 
 1. Work on distinct folded texts and distinct folded needles only; the
    callers join the matched pairs back to their rows with plain equi-joins.
-2. Every text is indexed by all of its substrings of length 1..G (G=3) plus
-   the empty gram.  The index grows with total text length, not with the
-   product of the two sides.
-3. A needle can only occur in a text that contains each of its literal runs
+2. A needle can only occur in a text that contains each of its literal runs
    (the characters between ``%`` and ``_`` wildcards).  Each needle probes
    with one gram taken from its literal runs: a G-gram of a long run or a
-   whole short run, choosing the gram that the fewest texts contain.  A needle
+   whole short run, choosing the gram that the fewest needles have.  A needle
    without any literal character (``''``, ``'%'``, ``'_'``) probes with the
    empty gram, which every text carries.
-4. Candidates come from an equi-join on the gram and are verified with the
-   exact predicate (``LIKE`` or a literal ``contains``), so the result is
-   exact: the gram only prunes.
-
-All steps are DataFrame operations: shuffles are keyed by gram, the gram
-frequency table is bounded by the alphabet (so AQE can broadcast it at run
-time), and hot grams are split by AQE's skew-join handling.
+3. The substrings of a text, of length 0 to G (G=3), are looked up among those
+   grams.  Needles are few next to texts, so Spark sends them to every task and
+   no substring of a text is shuffled; beyond its broadcast threshold both
+   sides are shuffled by gram, and the result is the same.
+4. Candidates are verified with the exact predicate (``LIKE`` or a literal
+   ``contains``), so the result is exact: the gram only prunes.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from jobmediator.functions.text import contains_pattern
@@ -97,19 +93,12 @@ def containment_pairs(
     n = needles.select(F.col(needle_col).alias("n")).where(F.col("n").isNotNull()).distinct()
 
     text_grams = t.select("t", F.explode(_grams_of(F.col("t"), GRAM)).alias("gram"))
-    gram_freq = text_grams.groupBy("gram").agg(F.count(F.lit(1)).alias("freq"))
-
     probes = n.select("n", F.explode(_probe_grams(F.col("n"), literal)).alias("gram"))
-    rated = probes.join(gram_freq, "gram", "left").select(
-        "n", "gram", F.coalesce("freq", F.lit(0)).alias("freq")
-    )
-    # The rarest gram of each needle; ties go to the smallest gram so the
-    # choice is deterministic.
-    chosen = rated.groupBy("n").agg(
-        F.min_by("gram", F.struct("freq", "gram")).alias("gram")
-    )
+    rated = probes.withColumn("freq", F.count("*").over(Window.partitionBy("gram")))
+    # Ties go to the smallest gram so the choice is deterministic.
+    chosen = rated.groupBy("n").agg(F.min_by("gram", F.struct("freq", "gram")).alias("gram"))
 
-    cand = chosen.join(text_grams, "gram")
+    cand = text_grams.join(chosen, "gram")
     if literal:
         ok = F.col("t").contains(F.col("n"))
     else:

@@ -108,7 +108,7 @@ def offer_context_summary(offres: DataFrame, networking: DataFrame, transports:
     )
     with_stations = lookup_join(o, per_label, "t", "_t", "left")
     return (
-        lookup_join(with_stations, events, "_k", "_ek", "left")
+        lookup_join(with_stations, events, "_k", "_ek", "left", keys=o)
         .select(
             "id",
             F.coalesce("_stations", F.lit(0)).cast("bigint").alias("nombre_stations"),

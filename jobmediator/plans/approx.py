@@ -8,18 +8,36 @@ from pyspark.sql import functions as F
 from jobmediator.plans.views import ranked
 
 
-def approx_company_sector_city(offres: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Per company, HyperLogLog++ estimates of distinct labels and sectors.
+#: Columns that are counted per company, and the names of the counts.
+_COUNTED = {"lieu_travail_libelle": "nombre_villes", "secteur": "nombre_secteurs"}
 
-    Unlike exact distinct counts, the sketches merge map-side with a fixed
-    size per group, so no (company, value) pair has to be shuffled.  With a
-    relative standard deviation of 1% an estimate is within 5% of the exact
-    value with overwhelming probability; small counts are exact.
-    """
-    return offres.groupBy("entreprise_nom").agg(
-        F.approx_count_distinct("lieu_travail_libelle", rsd).alias("nombre_villes"),
-        F.approx_count_distinct("secteur", rsd).alias("nombre_secteurs"),
-    )
+#: Logarithm of a full sketch's registers: a standard error of 0.8 %.
+_REGISTERS = 14
+
+
+def company_sketches(offres: DataFrame) -> DataFrame:
+    """Per company a HyperLogLog sketch of its labels and one of its sectors.
+
+    A sketch lists the few values of a small company and only grows to full
+    size with thousands of them.  Sketches can be stored, and those of separate
+    runs merged with :func:`merged_sketches`."""
+    value = lambda c: F.when(F.col(c).isNotNull(), F.xxhash64(c))
+    return offres.groupBy("entreprise_nom").agg(*[F.hll_sketch_agg(value(c), _REGISTERS).alias(c) for c in _COUNTED])
+
+
+def merged_sketches(sketches: DataFrame) -> DataFrame:
+    """One row of sketches per company, of any number of :func:`company_sketches`."""
+    return sketches.groupBy("entreprise_nom").agg(*[F.hll_union_agg(c).alias(c) for c in _COUNTED])
+
+
+def approx_company_sector_city(offres: DataFrame) -> DataFrame:
+    """Per company, estimates of its distinct labels and sectors.
+
+    Unlike exact distinct counts, the sketches merge map-side, so no (company,
+    value) pair has to be shuffled.  An estimate is within 5% of the exact
+    value with overwhelming probability; small counts are exact."""
+    estimate = [F.hll_sketch_estimate(c).alias(name) for c, name in _COUNTED.items()]
+    return company_sketches(offres).select("entreprise_nom", *estimate)
 
 
 def approx_top_companies(offres: DataFrame, k: int = 10, tracked: int = 10_000, candidates: int = 100) -> DataFrame:

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from jobmediator.functions.dates import cutoff
 from jobmediator.functions.salary import yearly_salary
-from jobmediator.functions.text import contains_pattern, fold, label_key, place_key
+from jobmediator.functions.text import contains_pattern, fold, label_key, named_town, word_key
 from jobmediator.operators.sequence import row_numbers
 from jobmediator.operators.skew import lookup_join
 from jobmediator.operators.substring import containment_pairs
@@ -52,7 +52,7 @@ def recommend_offers(
     if sector is not None:
         o = o.where(label_key("secteur") == F.lit(sector.strip().lower()))
     if city is not None:
-        o = o.where(_named_town("lieu_travail_libelle") == _word_key(F.lit(city)))
+        o = o.where(named_town("lieu_travail_libelle") == word_key(F.lit(city)))
 
     # Geographic: traffic of the stations in the city the label names.
     pairs = containment_pairs(o.select(fold("lieu_travail_libelle").alias("t")), transports.select(fold("ville").alias("n")))
@@ -76,9 +76,10 @@ def recommend_offers(
     )
     # Per-key lookups that stay even when one label, sector or company holds
     # a large share of the offers.
+    offers = base
     base = lookup_join(base, per_label, "t", "_t", "left")
-    base = lookup_join(base, recent, "_k", "_ek", "left")
-    base = lookup_join(base, company_events, "entreprise_nom", "_company", "left")
+    base = lookup_join(base, recent, "_k", "_ek", "left", keys=offers)
+    base = lookup_join(base, company_events, "entreprise_nom", "_company", "left", keys=offers)
     base = (
         base.withColumn("salaire_annuel", yearly_salary("salaire_libelle"))
         .withColumn("_geo_raw", F.log1p(F.coalesce("_traffic", F.lit(0)).cast("double")))
@@ -155,20 +156,6 @@ def recommend_for_seeker(offres: DataFrame, context: DataFrame, secteur: str | N
     return row_numbers(scored, [F.col("score").desc(), F.col("id").asc()], "rang")
 
 
-def _word_key(c) -> Column:
-    """Place key with every non-letter turned into a space, padded with spaces."""
-    k = F.regexp_replace(place_key(c), r"[^\p{L}]+", " ")
-    return F.concat(F.lit(" "), F.trim(k), F.lit(" "))
-
-
-def _named_town(label) -> Column:
-    """Word key of the town that a workplace label consists of, once the
-    department number before or after it, the number of an arrondissement and
-    the country are taken off."""
-    around = r"(?i)^\s*(\d{2,3}|2[AB])\s*-|\(.*\)|,\s*france\s*$|\s\d+\s*(er|e|[eè]me)?(\s+arrondissement)?\s*$"
-    return _word_key(F.regexp_replace(label, around, " "))
-
-
 def resolve_workplace_city(offres: DataFrame, transports: DataFrame) -> DataFrame:
     """Each distinct workplace label with the station city it names.
 
@@ -182,11 +169,11 @@ def resolve_workplace_city(offres: DataFrame, transports: DataFrame) -> DataFram
     labels = (
         offres.groupBy("lieu_travail_libelle")
         .agg(F.count(F.lit(1)).alias("nombre_offres"))
-        .withColumn("n", _named_town("lieu_travail_libelle"))
+        .withColumn("n", named_town("lieu_travail_libelle"))
     )
     spellings = transports.where(F.col("ville").isNotNull()).groupBy("ville").agg(F.count(F.lit(1)).alias("_stations"))
     cities = (
-        spellings.withColumn("n", _word_key("ville"))
+        spellings.withColumn("n", word_key("ville"))
         .where(F.length(F.trim("n")) > 0)
         .groupBy("n")
         .agg(F.max_by("ville", F.struct("_stations", F.col("ville"))).alias("ville"))

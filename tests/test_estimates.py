@@ -225,3 +225,13 @@ def test_seeker_ranking_never_puts_a_better_offer_lower(spark):
             comparable = (a["salaire_annuel"] is None) == (b["salaire_annuel"] is None)
             if comparable and values(a) != values(b) and all(p >= q for p, q in zip(values(a), values(b))):
                 assert a["score"] > b["score"]
+
+
+def test_sketches_of_separate_runs_merge_and_small_ones_stay_small(offres):
+    parts = [approx.company_sketches(offres.where(f"crc32(coalesce(id, '')) % 2 = {i}")) for i in (0, 1)]
+    merged = approx.merged_sketches(parts[0].unionByName(parts[1]))
+    whole = {r[0]: r[1:] for r in approx.approx_company_sector_city(offres).collect()}
+    columns = [F.hll_sketch_estimate("lieu_travail_libelle"), F.hll_sketch_estimate("secteur"), F.length("secteur")]
+    for company, towns, sectors, size in merged.select("entreprise_nom", *columns).collect():
+        assert abs(towns - whole[company][0]) <= max(1, 0.05 * towns) and sectors == whole[company][1]
+        assert size < 1000
