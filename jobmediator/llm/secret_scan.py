@@ -25,12 +25,18 @@ KNOWN_FORMS = [
 ALPHABET = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_=-"
 CANDIDATE = r"[A-Za-z0-9+/_=-]{16,}"
 
+#: Matches whose positions are counted together.
+BLOCK = 128
+
 Span = "array<struct<start:int,end:int,kind:string,value:string>>"
 
 
 def _spans(text: Column, kind: str, pattern: str, group: int = 0, least: int = 0) -> Column:
     """Matches from left to right with their positions in code points, which
-    follow from the lengths of the matches and of the pieces between them."""
+    follow from the lengths of the matches and of the pieces between them.
+
+    Positions are first counted within blocks of matches and then moved by the
+    length of the blocks before, since appending to one array copies it."""
     found = lambda g: F.regexp_extract_all(text, F.lit(pattern), F.lit(g))
     start = F.struct(F.lit(0).alias("at"), F.array().cast(Span).alias("spans"))
 
@@ -41,12 +47,22 @@ def _spans(text: Column, kind: str, pattern: str, group: int = 0, least: int = 0
         long = F.length(m["value"]) >= least
         return F.struct(end.alias("at"), F.when(long, F.array_append(acc["spans"], span)).otherwise(acc["spans"]).alias("spans"))
 
+    def moved(blocks: Column) -> Column:
+        def move(block: Column, i: Column) -> Column:
+            by = F.aggregate(F.slice(blocks, F.lit(1), i), F.lit(0), lambda sum_, b: sum_ + b["at"])
+            shift = lambda by_: F.transform(
+                block["spans"], lambda s: s.withField("start", s["start"] + by_).withField("end", s["end"] + by_)
+            )
+            return let(by, shift)
+
+        return F.flatten(F.transform(blocks, move))
+
     def placed(matches: Column) -> Column:
         parts = F.arrays_zip(matches.alias("match"), F.split(text, pattern).alias("before"), found(group).alias("value"))
-        parts = F.slice(parts, 1, F.size(matches))
-        return F.when(F.size(matches) == 0, F.array().cast(Span)).otherwise(
-            F.aggregate(parts, start, add, lambda acc: acc["spans"])
-        )
+        number = F.sequence(F.lit(0), F.floor((F.size(matches) - 1) / BLOCK).cast("int"))
+        block = lambda p: F.transform(number, lambda i: F.aggregate(F.slice(p, i * BLOCK + 1, F.lit(BLOCK)), start, add))
+        blocks = let(F.slice(parts, 1, F.size(matches)), block)
+        return F.when(F.size(matches) == 0, F.array().cast(Span)).otherwise(let(blocks, moved))
 
     return let(found(0), placed)
 
@@ -64,8 +80,8 @@ def train(samples: DataFrame, smoothing: float = 0.5) -> list[float]:
     class without samples counts as uniform.  What comes back to the driver is
     one count per class and pair of characters.
     """
-    pair = lambda i: F.struct(F.substring("value", i, F.lit(1)).alias("a"), F.substring("value", i + 1, F.lit(1)).alias("b"))
-    pairs = F.when(F.length("value") > 1, F.transform(F.sequence(F.lit(1), F.length("value") - 1), pair))
+    pair = lambda chars: F.arrays_zip(chars.alias("a"), F.slice(chars, F.lit(2), F.size(chars)).alias("b"))
+    pairs = F.when(F.length("value") > 1, let(F.split("value", ""), pair))
     rows = samples.where("secret IS NOT NULL").select("secret", F.explode(pairs).alias("p")).groupBy("secret", "p.a", "p.b").count()
     known = rows.where(F.col("a").isin(*ALPHABET) & F.col("b").isin(*ALPHABET)).collect()
     counts = {(r["secret"], r["a"], r["b"]): r["count"] for r in known}
@@ -77,10 +93,14 @@ def train(samples: DataFrame, smoothing: float = 0.5) -> list[float]:
 def log_ratio(value: Column, model: list[float]) -> Column:
     """How much likelier the string is under the model of random strings."""
     weights = F.split(F.lit(",".join(f"{x:.3f}" for x in model)), ",").cast("array<double>")
-    code = lambda i: F.instr(F.lit(ALPHABET), F.substring(value, i, F.lit(1)))
-    pairs = F.sequence(F.lit(1), F.greatest(F.length(value) - 1, F.lit(1)))
-    score = lambda i: F.coalesce(F.get(weights, (code(i) - 1) * len(ALPHABET) + code(i + 1) - 1), F.lit(0.0))
-    return F.aggregate(pairs, F.lit(0.0), lambda acc, i: acc + score(i))
+    codes = F.transform(F.split(value, ""), lambda char: F.when(char != "", F.instr(F.lit(ALPHABET), char)))
+
+    def total(code: Column) -> Column:
+        pair = lambda a, b: F.coalesce(F.get(weights, (a - 1) * len(ALPHABET) + b - 1), F.lit(0.0))
+        pairs = F.zip_with(code, F.slice(code, F.lit(2), F.size(code)), pair)
+        return F.aggregate(pairs, F.lit(0.0), lambda acc, weight: acc + weight)
+
+    return let(codes, total)
 
 
 def samples_of(documents: DataFrame, ordinary_documents: int = 2000) -> DataFrame:
