@@ -12,8 +12,11 @@ prefixes, must share some; and the longer the prefixes, the more they share.
 * What is left has frequent grams, and is indexed by combinations of them.  A
   set is dealt into more parts than linked sets can differ in, so two linked
   sets have a part, of several grams, in common.
-* Documents that share a combination form families.  A family is verified by
-  exact overlaps within blocks of bounded size.
+* Documents that share a combination form families.  A small family is verified
+  by exact overlaps.  In a large one, every set is first reduced to how it
+  differs from one set of the family, which takes little room in near copies and
+  gives exact overlaps too; these differences are compared in blocks of bounded
+  size.
 
 Equal sets are one node throughout, and links are returned as components, so
 copies are never paired with each other.
@@ -27,7 +30,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jobmediator.llm.corpus import small_or_shuffled, stage, table
@@ -35,7 +38,7 @@ from jobmediator.llm.word_hashes import Powers, RunHashes, WordHashes, mixed
 from jobmediator.operators.graph import connected_components
 
 #: Grams and sets that one verifying task compares at most, about.
-BLOCK_GRAMS, BLOCK_SETS = 1_000_000, 1000
+BLOCK_GRAMS, BLOCK_SETS = 1_000_000, 1500
 
 
 def shingles(words: np.ndarray, n: int, powers: Powers) -> np.ndarray:
@@ -102,10 +105,17 @@ def _lists(arrays: list[np.ndarray]) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(np.cumsum([0, *map(len, arrays)]), pa.int32()), pa.array(flat))
 
 
-def link_within(sets: list[np.ndarray], percent: int) -> np.ndarray:
-    """For each set the first one that links reach from it."""
-    size = np.array([len(s) for s in sets])
-    owner, grams = np.repeat(np.arange(len(sets)), size), np.concatenate(sets)
+def link_within(sets: list[np.ndarray], percent: int, size: np.ndarray | None = None, base: int = 0) -> np.ndarray:
+    """For each set the first one that links reach from it.
+
+    With ``size`` (of the whole sets), ``sets`` holds their differences from
+    another set of ``base`` grams: those that only one of the two has.  What two
+    sets share is then the base without what either lacks, and their common
+    differences."""
+    length = np.array([len(s) for s in sets])
+    size = length if size is None else size
+    lacking = (base + length - size) // 2
+    owner, grams = np.repeat(np.arange(len(sets)), length), np.concatenate(sets)
     order = np.argsort(grams, kind="stable")
     owner, grams = owner[order], grams[order]
     first = np.flatnonzero(np.diff(grams, prepend=grams[:1] - 1))
@@ -122,6 +132,8 @@ def link_within(sets: list[np.ndarray], percent: int) -> np.ndarray:
         rows = np.concatenate([owner[f : f + c] for f, c in zip(first[chosen], count[chosen])])
         has[rows, np.repeat(np.arange(len(chosen)), count[chosen])] = 1
         common += (has * weight[at : at + 2048].astype(np.float32)) @ has.T
+    np.fill_diagonal(common, length)
+    common += base - lacking[:, None] - lacking
     linked = 100 * common >= percent * (size[:, None] + size - common)
     np.fill_diagonal(linked, True)
     label = np.arange(len(sets))
@@ -199,27 +211,69 @@ def near_duplicates(documents: DataFrame, n: int = 5, percent: int = 80) -> Data
 
 
 def _verified(sets: DataFrame, families: DataFrame, n: int, percent: int) -> DataFrame:
-    """Links ``a``, ``b`` that connect what is linked within each family.
-
-    A large family is dealt into blocks, and each two blocks are one group.
-    Texts are dealt, which take less room than their grams."""
+    """Links ``a``, ``b`` that connect what is linked within each family."""
     families = stage(families.select(F.col("node").alias("number"), F.col("component").alias("family")), "families")
-    total = sets.select("number", "size").join(families, "number").groupBy("family").agg(F.count("*").alias("n"), F.sum("size").alias("grams"))
-    blocks = F.ceil(F.greatest(F.col("n") / BLOCK_SETS, F.col("grams") / BLOCK_GRAMS)).cast("int").alias("blocks")
-    total = small_or_shuffled(stage(total.where("n > 1").select("family", blocks), "family_blocks"))
-    members = families.join(total, "family")
-    own = F.pmod(F.xxhash64("set"), F.col("blocks")).cast("int")
-    other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other")
-    dealt = sets.select("number", "set", "text").join(members, "number").dropDuplicates(["number", "set"])
-    dealt = dealt.select("family", "set", "text", own.alias("own"), other)
-    dealt = dealt.withColumns({"i": F.least("own", "other"), "j": F.greatest("own", "other")})
+    total = sets.select("number", "size").join(families, "number").groupBy("family")
+    total = total.agg(F.count("*").alias("n"), F.sum("size").alias("grams"), F.min("number").alias("first"))
+    total = small_or_shuffled(stage(total.where("n > 1").select("family", "first", _blocks("grams")), "family_blocks"))
+    members = sets.select("number", "set", "text").join(families.join(total, "family"), "number").dropDuplicates(["number", "set"])
 
     def link(group: pd.DataFrame) -> pd.DataFrame:
-        first = link_within(_sets(group["text"], n, WordHashes(), Powers()), percent)
-        ends = pd.DataFrame({"a": group["set"].to_numpy()[first], "b": group["set"]})
-        return ends[first != np.arange(len(group))]
+        return _ends(group, link_within(_sets(group["text"], n, WordHashes(), Powers()), percent))
+
+    def link_differences(group: pd.DataFrame) -> pd.DataFrame:
+        differences = [np.frombuffer(d, np.uint64) for d in group["difference"]]
+        return _ends(group, link_within(differences, percent, group["size"].to_numpy(), int(group["base"].iloc[0])))
+
+    small = members.where("blocks = 1").select("family", "set", "text")
+    links = small.groupBy("family").applyInPandas(link, "a binary, b binary")
+
+    large = _differences(members.where("blocks > 1"), n)
+    total = large.groupBy("family").agg(F.count("*").alias("n"), F.sum(F.length("difference") / 8).alias("grams"))
+    blocks = F.broadcast(total.select("family", _blocks("grams")))  # few families are that large
+    other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other")
+    dealt = large.join(blocks, "family").select("*", F.pmod(F.xxhash64("set"), F.col("blocks")).cast("int").alias("own"), other)
+    dealt = dealt.select("family", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"), "set", "size", "base", "difference")
+    return links.unionByName(dealt.groupBy("family", "i", "j").applyInPandas(link_differences, "a binary, b binary"))
+
 
-    return dealt.select("family", "i", "j", "set", "text").groupBy("family", "i", "j").applyInPandas(link, "a binary, b binary")
+def _blocks(grams: str) -> Column:
+    return F.ceil(F.greatest(F.col("n") / BLOCK_SETS, F.col(grams) / BLOCK_GRAMS)).cast("int").alias("blocks")
+
+
+def _ends(group: pd.DataFrame, first: np.ndarray) -> pd.DataFrame:
+    ends = pd.DataFrame({"a": group["set"].to_numpy()[first], "b": group["set"]})
+    return ends[first != np.arange(len(group))]
+
+
+def _differences(members: DataFrame, n: int) -> DataFrame:
+    """Each set's ``size`` and its ``difference`` from the first set of its
+    family, which has ``base`` grams.  The first set's text is sent to each block
+    of its family, so no task receives a whole one."""
+    first = members.where("number = first").groupBy("family", "blocks").agg(F.min("text").alias("first_text"))
+    each = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block")
+    first = first.select("family", each, "first_text")
+    own = F.pmod(F.xxhash64("set"), F.col("blocks")).cast("int").alias("block")
+    both = members.select("family", own, "set", "text").join(first, ["family", "block"]).select("family", "set", "text", "first_text")
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        hashes, powers, known = WordHashes(), Powers(), (None, None)
+        for batch in batches:
+            size, base, difference = [], [], []
+            sets = _sets(batch.column("text").to_pylist(), n, hashes, powers)
+            for one, text in zip(sets, batch.column("first_text")):
+                text = text.as_py()
+                if text != known[0]:
+                    known = text, _sets([text], n, hashes, powers)[0]
+                size.append(len(one))
+                base.append(len(known[1]))
+                difference.append(np.setxor1d(one, known[1], assume_unique=True).tobytes())
+            columns = [pa.array(size, pa.int64()), pa.array(base, pa.int64()), pa.array(difference, pa.binary())]
+            names = ["family", "set", "size", "base", "difference"]
+            yield pa.RecordBatch.from_arrays([batch.column("family"), batch.column("set"), *columns], names=names)
+
+    found = both.mapInArrow(compare, "family bigint, set binary, size bigint, base bigint, difference binary")
+    return stage(found, "set_differences")
 
 
 def _named(rows: DataFrame, links: DataFrame) -> DataFrame:

@@ -7,6 +7,7 @@ from collections import Counter
 
 import pytest
 
+from jobmediator.llm import jaccard_join
 from jobmediator.llm.decontaminate import contamination
 from jobmediator.llm.jaccard_join import near_duplicates
 from jobmediator.llm.quality_rules import judge_quality, text_statistics
@@ -76,6 +77,13 @@ def test_components_of_similar_documents(documents, n, percent):
     assert by_id(near_duplicates(documents, n, percent), "n_shingles", "component_id") == expected
 
 
+def test_large_families_are_compared_by_their_differences(documents, monkeypatch):
+    group = lambda: by_id(near_duplicates(documents, 3, 70), "n_shingles", "component_id")
+    whole = group()
+    monkeypatch.setattr(jaccard_join, "BLOCK_SETS", 2)
+    assert group() == whole
+
+
 def test_contamination(spark, documents):
     texts = {r["doc_id"]: r["text"] for r in documents.collect() if r["doc_id"] is not None}
     # One item is part of a text, one a short run of words, one is repeated, others are odd.
