@@ -217,6 +217,7 @@ def _verified(sets: DataFrame, families: DataFrame, n: int, percent: int) -> Dat
     total = total.agg(F.count("*").alias("n"), F.sum("size").alias("grams"), F.min("number").alias("first"))
     total = small_or_shuffled(stage(total.where("n > 1").select("family", "first", _blocks("grams")), "family_blocks"))
     members = sets.select("number", "set", "text").join(families.join(total, "family"), "number").dropDuplicates(["number", "set"])
+    members = stage(members, "family_members")  # read three times, and their texts are shuffled to meet once
 
     def link(group: pd.DataFrame) -> pd.DataFrame:
         return _ends(group, link_within(_sets(group["text"], n, WordHashes(), Powers()), percent))
