@@ -31,7 +31,6 @@ def spark():
     if not session.sparkContext.getCheckpointDir():
         folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
         session.sparkContext.setCheckpointDir(os.path.join(folder, "checkpoints"))
-        session.conf.set("spark.checkpoint.dir", os.path.join(folder, "checkpoints"))
     yield session
 
 
