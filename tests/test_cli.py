@@ -27,7 +27,7 @@ def test_runs_and_stores(spark, scratch):
 def test_stream_continues_from_its_state(spark, scratch):
     source, state = os.path.join(scratch, "source"), os.path.join(scratch, "state")
     changes = spark.read.parquet(os.path.join(data_dir("sf0.001"), "offer_changes.parquet"))
-    for run, part in enumerate(["seq % 4 = 0", "false", "seq % 4 <> 0"]):
+    for run, part in enumerate(["crc32(string(seq)) % 2 = 0", "false", "crc32(string(seq)) % 2 = 1"]):
         changes.where(part).coalesce(1).write.mode("append").parquet(os.path.join(source, "offer_changes.parquet"))
         out = os.path.join(scratch, f"log{run}")
         assert main(["stream_offer_change_log", source, out, "--state-root", state]) == 0
