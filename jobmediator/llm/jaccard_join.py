@@ -11,8 +11,9 @@ prefixes, must share some; and the longer the prefixes, the more they share.
   lines in common with many others.
 * What is left has frequent grams, and is indexed by combinations of them.  A
   set is dealt into more parts than linked sets can differ in, so two linked
-  sets have a part, of several grams, in common.
-* Documents that share a combination form families.  A small family is verified
+  sets have a part, of several grams, in common.  The parts are put in one
+  order too, the largest first, and a prefix of them is indexed.
+* Documents of similar size that share a combination form families.  A small family is verified
   by exact overlaps.  In a large one, every set is first reduced to how it
   differs from one set of the family, which takes little room in near copies and
   gives exact overlaps too; these differences are compared in blocks of bounded
@@ -39,6 +40,8 @@ from jobmediator.operators.graph import connected_components
 
 #: Grams and sets that one verifying task compares at most, about.
 BLOCK_GRAMS, BLOCK_SETS = 1_000_000, 1500
+#: Prefixes are extended by this part of what linked sets may differ in.
+EXTENSION = 2
 
 
 def shingles(words: np.ndarray, n: int, powers: Powers) -> np.ndarray:
@@ -60,8 +63,12 @@ class Overlap:
         return size - -(-size * self.percent // 100)
 
     def forced(self, size: int) -> int:
-        """Grams that the extended prefixes of linked sets share at least."""
-        return 1 + self.differing(size) // 4
+        """Grams that the extended prefixes of linked sets share at least.
+
+        The more, the longer the prefixes, and the fewer sets go on because of
+        passages that they share with unrelated texts."""
+        differing = self.differing(size)
+        return min(1 + differing // EXTENSION, size - differing)
 
     def prefix(self, size: int) -> int:
         """Long enough for linked sets too, which may be larger and force more."""
@@ -76,22 +83,25 @@ class Overlap:
         return [(number, largest), (number + 1, max(largest + 1, largest * 100 // self.percent))]
 
     def combinations(self, grams: np.ndarray) -> np.ndarray:
-        """One hash per part of the set, for both size classes.
+        """Hashes of parts of the set, for both size classes.
 
-        Linked sets differ in ``apart`` grams at most and have more parts, so
-        some part is equal.  Empty parts are left out where too few to be the
-        only equal ones."""
+        Linked sets differ in ``apart`` grams at most.  With more parts than
+        that some are equal, and if both sets put their parts in one order, the
+        first equal one is among the first ``apart + 1``.  Parts of many grams
+        come first, since unrelated texts that share a passage may share small
+        ones.  The last bit is that of the class number."""
         keys, spread = [], mixed(grams)
         for number, largest in self.classes(len(grams)):
             apart = (100 - self.percent) * 2 * largest // (100 + self.percent)
-            parts = apart + 2 + apart // 50
+            parts = apart + 2 + apart // 10
             part = ((spread >> np.uint64(32)) % np.uint64(parts)).astype(np.int64)
             order = np.argsort(part, kind="stable")
             filled, first = np.unique(part[order], return_index=True)
             sums = np.zeros(parts, np.uint64)
             sums[filled] = np.add.reduceat(mixed(spread[order]), first)
-            used = filled if parts - len(filled) < parts - apart else np.arange(parts)
-            keys.append(mixed(sums[used] + mixed(used.astype(np.uint64) + np.uint64(number << 32))))
+            key = mixed(sums + mixed(np.arange(parts, dtype=np.uint64) + np.uint64(number << 32)))
+            strongest = np.lexsort((key, -np.bincount(part, minlength=parts)))[: apart + 1]
+            keys.append(key[strongest] & ~np.uint64(1) | np.uint64(number & 1))
         return np.concatenate(keys)
 
 
@@ -178,16 +188,15 @@ def near_duplicates(documents: DataFrame, n: int = 5, percent: int = 80) -> Data
     schema = f"doc_id {doc_id}, key bigint, set binary, n_shingles bigint, forced bigint, prefix array<bigint>"
     rows = stage(texts.mapInArrow(index, schema), "gram_prefixes")
 
-    # Single grams: those of one set only are dropped, and with them the sets that share too few.
-    # Copies of a set count alike, so their number stands in for telling them apart.
-    rows = rows.withColumn("number", F.xxhash64("set"))
-    single = rows.select("number", F.explode("prefix").alias("gram"))
-    shared = single.groupBy("gram").agg((F.min("number") != F.max("number")).alias("shared")).where("shared").select("gram")
-    shared = stage(shared, "shared_grams")
-    found = single.join(shared.hint("merge"), "gram").groupBy("number").agg(F.count("*").alias("found"))
-    sets = rows.where("set IS NOT NULL").groupBy("number", "set", "forced")
-    sets = sets.agg(F.min(F.struct("key", "doc_id")).alias("one"), F.count("*").alias("copies"))
-    likely = sets.join(found, "number").where("found >= forced * copies").select("number", "set", "one.*")
+    # Single grams: those of one set only link nothing, and sets with too many of them are dropped.
+    # Copies of a set have its number, so the least and the greatest tell whether a gram is shared.
+    rows = rows.withColumn("number", F.xxhash64("set").bitwiseAND(F.lit(-2)))  # the last bit is kept for size classes
+    grams = rows.select("number", F.explode("prefix").alias("gram")).groupBy("gram")
+    rare = grams.agg(F.min("number").alias("number"), F.max("number").alias("other")).where("number = other")
+    rare = rare.groupBy("number").agg(F.count("*").alias("rare"))
+    sets = rows.where("set IS NOT NULL").groupBy("number", "set", "forced", F.size("prefix").alias("length"))
+    sets = sets.agg(F.min(F.struct("key", "doc_id")).alias("one"))
+    likely = sets.join(rare, "number", "left").where("length - coalesce(rare, 0) >= forced").select("number", "set", "one.*")
     likely = small_or_shuffled(stage(likely.withColumnRenamed("doc_id", "one_id"), "likely_sets"))
 
     def combine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -201,10 +210,12 @@ def near_duplicates(documents: DataFrame, n: int = 5, percent: int = 80) -> Data
     found = texts.join(likely, "key").where("doc_id <=> one_id").select("number", "set", "text")
     found = found.mapInArrow(combine, "number bigint, set binary, text binary, size bigint, combinations array<bigint>")
     found = stage(found, "gram_combinations")
+    # A set is one node in each of its size classes, so that families hold sets of similar size.
     combined = found.select("number", F.explode("combinations").alias("combination"))
     hubs = combined.groupBy("combination").agg(F.min("number").alias("hub"), F.max("number").alias("other")).where("hub != other")
     hubs = stage(hubs.select("combination", "hub"), "combination_hubs")
-    families = connected_components(combined.join(hubs.hint("merge"), "combination").select("number", "hub").distinct(), "number", "hub")
+    edges = combined.join(hubs.hint("merge"), "combination").selectExpr("number | combination & 1 AS a", "hub | combination & 1 AS b")
+    families = connected_components(edges.distinct())
 
     links = connected_components(_verified(found, families, n, percent))
     return _named(rows.select("doc_id", "set", "n_shingles", F.col("key").alias("text_hash")), links)
@@ -212,11 +223,11 @@ def near_duplicates(documents: DataFrame, n: int = 5, percent: int = 80) -> Data
 
 def _verified(sets: DataFrame, families: DataFrame, n: int, percent: int) -> DataFrame:
     """Links ``a``, ``b`` that connect what is linked within each family."""
-    families = stage(families.select(F.col("node").alias("number"), F.col("component").alias("family")), "families")
+    families = stage(families.selectExpr("node & -2 AS number", "component AS family"), "families")
     total = sets.select("number", "size").join(families, "number").groupBy("family")
     total = total.agg(F.count("*").alias("n"), F.sum("size").alias("grams"), F.min("number").alias("first"))
     total = small_or_shuffled(stage(total.where("n > 1").select("family", "first", _blocks("grams")), "family_blocks"))
-    members = sets.select("number", "set", "text").join(families.join(total, "family"), "number").dropDuplicates(["number", "set"])
+    members = sets.select("number", "set", "text").join(families.join(total, "family"), "number").dropDuplicates(["number", "set", "family"])
     members = stage(members, "family_members")  # read three times, and their texts are shuffled to meet once
 
     def link(group: pd.DataFrame) -> pd.DataFrame:
