@@ -11,6 +11,7 @@ back into the same turns.
 from __future__ import annotations
 
 import re
+from itertools import groupby
 from math import ceil
 
 from pyspark.sql import Column, DataFrame
@@ -53,11 +54,14 @@ class PartVisitor:
     def turn(self, role: str, parts: list) -> None:
         ask = role == "user"
         self.put(BEGIN + escape(role).replace("\\", "\\\\").replace("\n", "\\n") + "\n" + ASK * ask)
-        for part in parts:
-            start = self.length
-            getattr(self, f"visit_{part['type'] or 'text'}", self.visit_unknown)(part)
-            if role == "assistant" and (part["type"] or "text") == "text" and self.length > start:
-                self.loss.append((start, self.length))
+        for kind, group in groupby(parts, lambda part: part["type"] or "text"):
+            if kind == "text":  # a control string may lie across adjacent texts, so they are escaped as one
+                group = [{"text": "".join(part["text"] or "" for part in group)}]
+            for part in group:
+                start = self.length
+                getattr(self, f"visit_{kind}", self.visit_unknown)(part)
+                if role == "assistant" and kind == "text" and self.length > start:
+                    self.loss.append((start, self.length))
         self.put(ASKED * ask + END)
 
     def visit_text(self, part) -> None:

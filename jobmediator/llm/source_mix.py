@@ -130,10 +130,11 @@ def mix_sources(
     taken equally often and another run takes the same.  Columns of those
     names are replaced.
     """
-    documents = documents.drop("source_size", "target", "copies").withColumns(
-        {"size": word_count("text"), "_hash": F.xxhash64("doc_id", "text")}
+    # The caller's columns travel in a struct, so that none clashes with those needed here.
+    documents = documents.drop("size", "source_size", "target", "copies").select(
+        F.struct("*").alias("row"), "source", word_count("text").alias("size"), F.xxhash64("doc_id", "text").alias("hash")
     )
-    rows = stage(documents.select("source", "size", F.col("_hash").alias("hash")), "document_sizes")
+    rows = stage(documents.select("source", "size", "hash"), "document_sizes")
     cells = stage(rows.groupBy("source", "size").agg(F.count("*").alias("n")), "size_counts")
     sizes = cells.groupBy("source").agg(F.sum(F.col("size") * F.col("n")).alias("source_size"))
     targets = stage(source_targets(sizes, share, most, weights), "source_targets")
@@ -149,12 +150,11 @@ def mix_sources(
     copies = copies.join(cuts, copies["source"].eqNullSafe(cuts["s"]) & (copies["size"] == cuts["z"]), "left")
     plan = small_or_shuffled(stage(copies.select(F.col("source").alias("_s"), F.col("size").alias("_z"), "base", "cut"), "size_plan"))
     targets = small_or_shuffled(targets.withColumnRenamed("source", "_t"))
-    extra = F.coalesce(F.col("_hash") <= F.col("cut"), F.lit(False)).cast("int")
+    extra = F.coalesce(F.col("hash") <= F.col("cut"), F.lit(False)).cast("int")
     return (
         documents.join(targets, documents["source"].eqNullSafe(F.col("_t")))
         .join(plan, documents["source"].eqNullSafe(F.col("_s")) & (F.col("size") == F.col("_z")), "left")
-        .withColumn("copies", F.coalesce(F.col("base") + extra, F.lit(1)).cast("int"))
-        .drop("_hash", "_t", "_s", "_z", "base", "cut")
+        .select("row.*", "size", "source_size", "target", F.coalesce(F.col("base") + extra, F.lit(1)).cast("int").alias("copies"))
     )
 
 

@@ -131,10 +131,11 @@ def remove_repeats(documents: DataFrame, width: int = WIDTH) -> DataFrame:
 
     whole = _by_text(found.where("NOT differ"), "seed").withColumnsRenamed({"key": "_key", "seed": "_seeds"})
     windows = windows.withColumnsRenamed({"key": "_same", "window": "_windows"})
-    rows = documents.drop("n_words", "n_removed", "kept_text").withColumn("_text", F.xxhash64("text"))
+    # The caller's columns travel in a struct, so that none clashes with those needed here.
+    rows = documents.drop("n_words", "n_removed", "kept_text")
+    rows = rows.select(F.struct("*").alias("row")).withColumn("_text", F.xxhash64("row.text"))
     rows = rows.join(whole, F.col("_text") == F.col("_key"), "left").join(windows, F.col("_text") == F.col("_same"), "left")
-    rows = rows.withColumn("_cut", cut(F.col("text").cast("binary"), "_seeds", "_windows"))
-    return rows.select(*[c for c in rows.columns if not c.startswith("_")], "_cut.*")
+    return rows.select("row", cut(F.col("row.text").cast("binary"), "_seeds", "_windows").alias("cut")).select("row.*", "cut.*")
 
 
 def _cut(text: bytes | None, seeds, windows, width: int, hashes: WordHashes, powers: Powers) -> tuple[int, int, str]:

@@ -76,12 +76,11 @@ def filter_urls(pages: DataFrame, rules: DataFrame, default: str = "allow") -> D
     exact = possible.select("url", "key", "host", "path").join(small_or_shuffled(rules), ["key", "host", "path"])
     best = F.max_by(F.struct(F.col("key").alias("rule"), "verdict"), F.struct(F.length("key"), "key", "host"))
     found = stage(exact.groupBy("url").agg(best.alias("found")), "url_verdicts")
-    return (
-        pages.withColumns({"host": host, "path": path})
-        .join(found, "url", "left")
-        .withColumns({"rule": F.col("found.rule"), "verdict": F.coalesce("found.verdict", F.lit(default))})
-        .drop("found")
-    )
+    # The caller's columns travel in a struct, so that none clashes with those needed here.
+    host, path = host_and_path(F.col("row.url"))
+    judged = pages.select(F.struct("*").alias("row")).join(found, F.col("row.url") == found["url"], "left")
+    verdict = F.coalesce("found.verdict", F.lit(default)).alias("verdict")
+    return judged.select("row.*", host.alias("host"), path.alias("path"), F.col("found.rule").alias("rule"), verdict)
 
 
 def page_url_verdicts(spark: SparkSession, corpus_dir: str) -> DataFrame:
