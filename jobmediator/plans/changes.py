@@ -5,8 +5,8 @@ Changes apply in increasing ``seq`` order, whatever their ``change_time``:
 only if a row with that id exists at that point, ``DELETE`` removes it.  That
 sequential rule reduces to three per-id aggregates that are independent of
 arrival order and of repeats (the last change, the last insert and the last
-delete), so a batch of any size is applied with one grouping and two joins
-instead of a row loop.
+delete), so a batch of any size is applied with one grouping of numbers and a
+few joins instead of a row loop.  Offers that no change names are never shuffled.
 """
 
 from __future__ import annotations
@@ -17,12 +17,11 @@ from pyspark.sql import functions as F
 from jobmediator import schemas
 from jobmediator.functions.dates import instant, utc_day
 from jobmediator.operators.graph import connected_components
+from jobmediator.operators.joins import mark_listed
 from jobmediator.operators.sequence import max_before
-from jobmediator.operators.skew import lookup_join
 from jobmediator.plans.companies import rename_companies
 
 ACTIONS = ["INSERT", "UPDATE", "DELETE"]
-_PAYLOAD = [c for c in schemas.OFFER_COLUMNS if c != "id"]
 
 
 def is_valid_action(c="action"):
@@ -47,31 +46,19 @@ def invalid_changes(changes: DataFrame) -> DataFrame:
 
 
 def change_summary(valid: DataFrame) -> DataFrame:
-    """Per id: the last change (by seq) and the seqs of the last insert and delete.
+    """Per id: the seqs of the last change, the last insert and the last delete.
 
-    All three are order-independent aggregates that combine map-side, and
-    merging two summaries of disjoint change sets is again a max, which is
-    what the streaming job relies on.
+    All three are order-independent maxima that combine map-side, and repeated
+    changes leave them as they are.
     """
+    seq_of = lambda action: F.max(F.when(F.col("action") == action, F.col("seq")))
     return valid.groupBy("id").agg(
-        F.max_by(F.struct("seq", "action", *_PAYLOAD), "seq").alias("last"),
-        F.max(F.when(F.col("action") == "INSERT", F.col("seq"))).alias("last_insert"),
-        F.max(F.when(F.col("action") == "DELETE", F.col("seq"))).alias("last_delete"),
+        F.max("seq").alias("last"), seq_of("INSERT").alias("last_insert"), seq_of("DELETE").alias("last_delete")
     )
 
 
-def merge_summaries(a: DataFrame, b: DataFrame) -> DataFrame:
-    """Combine two change summaries as if their changes had been summarised together."""
-    u = a.unionByName(b)
-    return u.groupBy("id").agg(
-        F.max_by("last", "last.seq").alias("last"),
-        F.max("last_insert").alias("last_insert"),
-        F.max("last_delete").alias("last_delete"),
-    )
-
-
-def apply_summary(offres: DataFrame, summary: DataFrame) -> DataFrame:
-    """The offers after the summarised changes.
+def apply_summary(offres: DataFrame, valid: DataFrame, summary: DataFrame) -> DataFrame:
+    """The offers after the ``valid`` changes, given their summary.
 
     The final state of an id is decided by its last change: a DELETE removes
     it, an INSERT sets it, and an UPDATE sets it only if the row existed just
@@ -79,27 +66,23 @@ def apply_summary(offres: DataFrame, summary: DataFrame) -> DataFrame:
     neither, on the starting table).  Rows of untouched ids, NULL ids
     included, are kept as they are.
     """
+    marked = mark_listed(offres.select(*schemas.OFFER_COLUMNS), "id", summary)
+    untouched = marked.where(~F.col("_listed")).drop("_listed")
+    kept = marked.where("_listed").drop("_listed").join(summary.select("id"), "id", "left_anti")
     start_ids = offres.where(F.col("id").isNotNull()).select("id").distinct().withColumn("_start", F.lit(True))
-    anchor_is_insert = F.coalesce(F.col("last_insert"), F.lit(-(2**62))) > F.coalesce(
-        F.col("last_delete"), F.lit(-(2**62))
-    )
-    no_anchor = F.col("last_insert").isNull() & F.col("last_delete").isNull()
-    present = (
-        F.when(F.col("last.action") == "DELETE", F.lit(False))
-        .when(F.col("last.action") == "INSERT", F.lit(True))
-        .when(no_anchor, F.col("_start").isNotNull())
-        .otherwise(anchor_is_insert)
-    )
-    touched = summary.join(start_ids, "id", "left")
-    new_rows = touched.where(present).select("id", *[F.col(f"last.{c}").alias(c) for c in _PAYLOAD])
-    changed = summary.select(F.col("id").alias("_changed_id"))
-    kept = lookup_join(offres, changed, "id", "_changed_id", "left", repeated=False).where(F.col("_changed_id").isNull())
-    return kept.select(*schemas.OFFER_COLUMNS).unionByName(new_rows)
+    present = F.when(
+        F.col("last_insert").isNull() & F.col("last_delete").isNull(), F.col("_start").isNotNull()
+    ).otherwise(F.col("last_insert").isNotNull() & (F.col("last_delete").isNull() | (F.col("last_insert") > F.col("last_delete"))))
+    last = summary.join(start_ids, "id", "left").where(present).select(F.col("last").alias("seq"))
+    # Rows sharing a seq are copies, so any one of them stands for all.
+    new_rows = valid.select("seq", *schemas.OFFER_COLUMNS).join(last, "seq", "left_semi").dropDuplicates(["seq"])
+    return untouched.unionByName(kept.select(*schemas.OFFER_COLUMNS)).unionByName(new_rows.drop("seq"))
 
 
 def apply_changes(offres: DataFrame, changes: DataFrame) -> DataFrame:
     """``offres`` after every valid change, applied in ``seq`` order."""
-    return apply_summary(offres, change_summary(valid_changes(changes)))
+    valid = changes.where(is_valid_action())
+    return apply_summary(offres, valid, change_summary(valid))
 
 
 def offers_as_of(offres: DataFrame, changes: DataFrame, at) -> DataFrame:
@@ -168,7 +151,7 @@ def company_table_after_changes(
     """
     valid = valid_changes(changes)
     if final is None:
-        final = apply_summary(offres, change_summary(valid))
+        final = apply_changes(offres, changes)
     renamed = rename_companies(entreprise, applied_renames(offres, valid))
     return regroup_companies(renamed, final)
 
