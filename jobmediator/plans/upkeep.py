@@ -3,12 +3,12 @@
 Changes may come in any order and more than once, in one delivery or in several.
 What an offer looks like follows from three maxima per offer: its last change by
 ``seq``, its last insert and its last delete, where the starting row counts as
-an insert before all changes.  Maxima can be merged in any order and again, so a
-run only merges what it received into the buckets of those offers.
+an insert before all changes.  They follow from numbers alone, so a run writes
+the texts that it received once and never moves or rewrites those of other offers.
 
 The store (:class:`~jobmediator.sources.buckets.BucketStore`) holds:
 
-* ``offers``: the three maxima, by offer;
+* ``offers``: the starting rows and those that changes brought;
 * ``history``: every change once, without the offer's texts, and the starting
   rows; it tells new changes from repeated ones and is the change log;
 * ``renames``: company names before and after each update;
@@ -25,6 +25,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jobmediator import schemas
+from jobmediator.operators.joins import mark_listed
 from jobmediator.operators.quality import row_hash
 from jobmediator.plans import changes, companies
 from jobmediator.sources.buckets import BucketStore
@@ -37,7 +38,7 @@ OFFERS_PER_BUCKET, FEWEST_BUCKETS = 500_000, 8
 
 _OFFER = ", ".join(f"{c} string" for c in schemas.OFFER_COLUMNS)
 TABLES = {
-    "offers": f"key string, last struct<seq bigint, {_OFFER.replace(' string', ': string')}>, inserted bigint, deleted bigint",
+    "offers": f"key string, seq bigint, {_OFFER}",
     "history": "key string, seq bigint, id string, action string, trigger_time timestamp, entreprise_nom string",
     "renames": "id string, old string, new string, seq bigint",
     "tally": "entreprise_nom string, nombre_offres bigint",
@@ -50,23 +51,18 @@ def _key(without_id: Column) -> Column:
     return F.coalesce(F.concat(F.lit("+"), F.col("id")), without_id).alias("key")
 
 
-def _maxima(events: DataFrame) -> DataFrame:
-    """Single changes in the shape of the ``offers`` table."""
-    seq_of = lambda action: F.when(F.col("action") == action, F.col("seq"))
-    last = F.struct("seq", *schemas.OFFER_COLUMNS).alias("last")
-    return events.select("key", last, seq_of("INSERT").alias("inserted"), seq_of("DELETE").alias("deleted"), "bucket")
-
-
-def _merged(maxima: DataFrame) -> DataFrame:
-    return maxima.groupBy("bucket", "key").agg(
-        F.max_by("last", "last.seq").alias("last"), F.max("inserted").alias("inserted"), F.max("deleted").alias("deleted")
+def _standing(history: DataFrame) -> DataFrame:
+    """``bucket, entreprise_nom, offers`` for offers whose last insert no delete
+    follows; an update of any other offer has nothing to change.  Starting offers
+    without an id that are equal share a key, so they are counted."""
+    seq_of = lambda action: F.max(F.when(F.col("action") == action, F.col("seq")))
+    maxima = history.groupBy("bucket", "key").agg(
+        seq_of("INSERT").alias("inserted"),
+        seq_of("DELETE").alias("deleted"),
+        F.max_by("entreprise_nom", "seq").alias("entreprise_nom"),
+        F.when(F.max("seq") == START, F.count("*")).otherwise(1).alias("offers"),
     )
-
-
-def _standing(offers: DataFrame) -> DataFrame:
-    """Offers whose last insert no delete follows; an update of any other
-    offer has nothing to change."""
-    return offers.where("inserted IS NOT NULL AND (deleted IS NULL OR inserted > deleted)").select("last.*", "bucket").drop("seq")
+    return maxima.where("inserted IS NOT NULL AND (deleted IS NULL OR inserted > deleted)")
 
 
 class OfferUpkeep:
@@ -90,17 +86,17 @@ class OfferUpkeep:
             store.buckets = max(FEWEST_BUCKETS, -(-offres.count() // OFFERS_PER_BUCKET))
             # Offers without an id are told apart by their content; no change reaches them.
             first = offres.select(_key(F.concat(F.lit("-"), F.hex(row_hash(offres)))), F.lit(START).alias("seq"), *schemas.OFFER_COLUMNS)
-            store.replace("offers", _maxima(first.select("*", F.lit("INSERT").alias("action"), store.bucket_of("key"))))
+            store.add("offers", first.select("*", store.bucket_of("key")))
             held = store.read("offers")
-            store.replace("history", held.selectExpr("key", "last.seq", "last.id", "'INSERT' AS action", "CAST(NULL AS timestamp) AS trigger_time", "last.entreprise_nom", "bucket"))
+            store.replace("history", held.selectExpr("key", "seq", "id", "'INSERT' AS action", "CAST(NULL AS timestamp) AS trigger_time", "entreprise_nom", "bucket"))
             store.replace("starting_companies", entreprise.select("nom", "url", store.bucket_of("nom")))
             self._count_companies(None)
             store.replace("companies", store.read("starting_companies"))
         store.commit()
 
     def _count_companies(self, buckets: list[int] | None) -> None:
-        standing = _standing(self.store.read("offers", buckets))
-        self.store.replace("tally", standing.groupBy("bucket", "entreprise_nom").agg(F.count("*").alias("nombre_offres")), buckets)
+        standing = _standing(self.store.read("history", buckets))
+        self.store.replace("tally", standing.groupBy("bucket", "entreprise_nom").agg(F.sum("offers").alias("nombre_offres")), buckets)
 
     def apply(self, received: DataFrame) -> int:
         """Merge change records into the tables; returns how many valid changes
@@ -113,20 +109,22 @@ class OfferUpkeep:
         logged = valid.select("key", "seq", "id", "action", time, "entreprise_nom", "bucket").dropDuplicates(["seq"])
         # Copies of a change name the same offer, so they are in the same bucket.
         new = logged.join(store.read("history", self._buckets(valid)).select("seq"), "seq", "left_anti").select(*logged.columns)
-        new = new.persist()
+        new, keeps_offers = new.persist(), any(table == "offers" for table, _ in store.folders)
         try:
             counts = {r["bucket"]: r["count"] for r in new.groupBy("bucket").count().collect()}
             touched = sorted(counts)
             if not touched:
                 return 0
-            store.replace("history", store.read("history", touched).unionByName(new), touched)
+            store.add("history", new.repartition("bucket"))
+            self.after_step("history", run)
+            if keeps_offers:
+                # A few repeated changes may pass: readers take one row per change.
+                marked = mark_listed(valid, "seq", new).where("_listed")
+                store.add("offers", marked.select("key", "seq", *schemas.OFFER_COLUMNS, "bucket"))
+                self.after_step("offers", run)
         finally:
             new.unpersist()
-        self.after_step("history", run)
-        if any(table == "offers" for table, _ in store.folders):
-            received = _maxima(valid.where(F.col("bucket").isin(touched)))
-            store.replace("offers", _merged(store.read("offers", touched).unionByName(received)), touched)
-            self.after_step("offers", run)
+        if keeps_offers:
             self._count_companies(touched)
             history = store.read("history", touched)
             renames = changes.applied_renames(history.where(F.col("seq") == START), history.where(F.col("seq") > START))
@@ -143,7 +141,8 @@ class OfferUpkeep:
         return [r["bucket"] for r in rows.select("bucket").distinct().collect()]
 
     def offres(self) -> DataFrame:
-        return _standing(self.store.read("offers")).select(*schemas.OFFER_COLUMNS)
+        offers, log = self.store.read("offers"), self.store.read("history").where(F.col("seq") > START)
+        return changes.apply_summary(offers.where(F.col("seq") == START), offers.where(F.col("seq") > START), changes.change_summary(log))
 
     def entreprise(self) -> DataFrame:
         return self.store.read("companies").drop("bucket")

@@ -83,3 +83,11 @@ def test_two_runs_at_once_cannot_both_commit(spark, scratch, tables):
     with pytest.raises(Exception, match="PATH_ALREADY_EXISTS"):
         other.apply(feed(spark, (2, "DELETE", "2", None)))
     assert OfferUpkeep(spark, scratch).offres().count() == len(OFFERS) - 1
+
+
+def test_a_run_adds_to_the_offers_and_rewrites_none(spark, scratch, tables):
+    OfferUpkeep(spark, scratch).start(*tables)
+    before = BucketStore(spark, scratch, TABLES).folders
+    OfferUpkeep(spark, scratch).apply(feed(spark, (1, "UPDATE", "1", "Acme"), (2, "DELETE", "2", None)))
+    after = BucketStore(spark, scratch, TABLES).folders
+    assert all(set(before[k]) <= set(after[k]) for k in before if k[0] == "offers")
