@@ -6,6 +6,9 @@ The sources are read with Structured Streaming's file source from
 state root.  ``trigger='availableNow'`` processes what is there and stops;
 running the job again with the same ``state_root`` resumes where it stopped.
 Each job returns its final table as stored by the last committed batch.
+
+A batch takes files up to ``BATCH_SIZE``, so many small files cost no more than
+one large one; ``max_files`` limits their number instead.
 """
 
 from __future__ import annotations
@@ -24,9 +27,13 @@ from jobmediator.sources.raw import table_path
 from jobmediator.streaming.events import process_event_batch
 from jobmediator.streaming.state import BatchState
 
+#: Bytes of the files that one batch takes, about.
+BATCH_SIZE = 1 << 30
+
 
-def _stream(spark: SparkSession, source_dir: str, name: str, stream_dir: str | None, max_files: int):
-    reader = spark.readStream.schema(schemas.RAW_SCHEMAS[name]).option("maxFilesPerTrigger", max_files)
+def _stream(spark: SparkSession, source_dir: str, name: str, stream_dir: str | None, max_files: int | None):
+    limit = ("maxBytesPerTrigger", BATCH_SIZE) if max_files is None else ("maxFilesPerTrigger", max_files)
+    reader = spark.readStream.schema(schemas.RAW_SCHEMAS[name]).option(*limit)
     if stream_dir is None:
         stored = table_path(source_dir, name)
         if not exists(spark, stored):
@@ -51,7 +58,7 @@ def run_change_stream(
     offers: bool = True,
     views: bool = True,
     stream_dir: str | None = None,
-    max_files: int = 1,
+    max_files: int | None = None,
     trigger: str = "availableNow",
     as_of=None,
     after_step: Callable[[str, int], None] | None = None,
@@ -105,7 +112,7 @@ def stream_offer_alerts(
     searches: list[tuple],
     state_root: str | None = None,
     stream_dir: str | None = None,
-    max_files: int = 1,
+    max_files: int | None = None,
     trigger: str = "availableNow",
     after_step: Callable[[str, int], None] = lambda step, batch: None,
 ) -> DataFrame:
@@ -140,7 +147,7 @@ def run_event_stream(
     source_dir: str,
     state_root: str | None = None,
     stream_dir: str | None = None,
-    max_files: int = 1,
+    max_files: int | None = None,
     trigger: str = "availableNow",
     after_step: Callable[[str, int], None] | None = None,
 ) -> BatchState:

@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 
 from compare import as_bag
 from conftest import data_dir
-from jobmediator import jobs
+from jobmediator import jobs, schemas
 from jobmediator.plans import changes, companies, ingest
 from jobmediator.streaming import jobs as sj
+from test_upkeep import feed
 
 
 class Crash(RuntimeError):
@@ -130,3 +131,10 @@ def test_alerts_come_once_across_restarts_and_a_crash(spark, source, scratch):
     expected = {1: set(inserted), 2: sector, 3: city, 4: sector & city}
     got = [(r["recherche"], r["seq"]) for r in run().collect()]
     assert sorted(got) == sorted((n, s) for n, seqs in expected.items() for s in seqs)
+
+
+def test_small_files_make_one_batch(spark, scratch):
+    feed(spark, *[(i, "INSERT", str(i), "Acme") for i in range(6)]).repartition(3).write.parquet(f"{scratch}/incoming")
+    kept = sj.run_change_stream(spark, scratch, f"{scratch}/state", offers=False, stream_dir=f"{scratch}/incoming")
+    assert kept.run == 2  # the start and one batch
+    assert sorted(r["id"] for r in kept.trigger_log().collect()) == [*range(6)]
