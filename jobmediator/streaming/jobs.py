@@ -130,12 +130,12 @@ def stream_offer_alerts(
     columns = ["seq", "id", "intitule", "entreprise_nom", "lieu_travail_libelle", "secteur"]
 
     def handler(batch: DataFrame, batch_id: int) -> None:
-        found = state.write(alerts.matching_offers(batch.select(columns), wanted), "alerts", batch_id)
+        found = state.write(alerts.matching_offers(batch, wanted), "alerts", batch_id)
         after_step("alerts", batch_id)
         state.commit(batch_id, found.count())
 
     offers = _stream(spark, source_dir, "offer_changes", stream_dir, max_files).where("action = 'INSERT'")
-    _run(offers.dropDuplicates(["seq"]), handler, os.path.join(root, "_checkpoint"), trigger)
+    _run(offers.select(columns).dropDuplicates(["seq"]), handler, os.path.join(root, "_checkpoint"), trigger)
     last = state.last_committed()
     if last is None:
         return alerts.matching_offers(spark.createDataFrame([], schemas.OFFER_CHANGES).select(columns), wanted)
