@@ -3,8 +3,10 @@
 Each batch appends the distinct mapped records that no earlier batch
 delivered, quarantines banners, and re-decides only the ids it touched: an id
 with exactly one distinct record across all batches is published, an id with
-two or more is withdrawn and its records are written to the quarantine.  Outputs are versioned by batch id like the change
-stream's, so restarts replay safely.
+two or more is withdrawn and its records are written to the quarantine.  A batch
+writes its own decisions to ``networking`` and leaves earlier ones alone; the
+latest one on an id counts.  Outputs are versioned by batch id, so restarts
+replay safely.
 """
 
 from __future__ import annotations
@@ -51,12 +53,16 @@ def process_event_batch(
     )
     conflicting = versions.where(F.col("_versions") > 1).select("id")
     state.write(records.join(conflicting, "id", "left_semi"), "quarantine", b)
-    single = versions.where(F.col("_versions") == 1).select(
-        "id", *[F.col(f"_r.{c}").alias(c) for c in schemas.NETWORKING_COLUMNS[1:]]
+    decided = versions.select(
+        "id", *[F.col(f"_r.{c}").alias(c) for c in schemas.NETWORKING_COLUMNS[1:]], (F.col("_versions") == 1).alias("published")
     )
-    prev = state.last_committed(before=b)
-    if prev is not None:
-        single = state.read("networking", prev).join(touched, "id", "left_anti").unionByName(single)
-    state.write(single, "networking", b)
+    state.write(decided, "networking", b)
     after_step("networking", b)
     state.commit(b, new.count())
+
+
+def published_events(state, batch: int) -> DataFrame:
+    """The ``networking`` table after ``batch``."""
+    decisions = state.read_upto("networking", batch, numbered=True)
+    latest = decisions.groupBy("id").agg(F.max_by(F.struct("published", *schemas.NETWORKING_COLUMNS[1:]), "batch").alias("_r"))
+    return latest.where("_r.published").select("id", *[F.col(f"_r.{c}").alias(c) for c in schemas.NETWORKING_COLUMNS[1:]])

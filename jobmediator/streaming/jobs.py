@@ -24,7 +24,7 @@ from jobmediator.plans.upkeep import OfferUpkeep
 from jobmediator.sources import materialize, new_run_dir, read_source
 from jobmediator.sources.fs import exists, is_folder
 from jobmediator.sources.raw import table_path
-from jobmediator.streaming.events import process_event_batch
+from jobmediator.streaming.events import process_event_batch, published_events
 from jobmediator.streaming.state import BatchState
 
 #: Bytes of the files that one batch takes, about.
@@ -167,4 +167,4 @@ def stream_event_ingest(spark: SparkSession, source_dir: str, state_root: str |
     """Keep ``networking`` current from the events stream; returns it."""
     state = run_event_stream(spark, source_dir, state_root, **kw)
     last = state.last_committed()
-    return spark.createDataFrame([], schemas.NETWORKING) if last is None else state.read("networking", last)
+    return spark.createDataFrame([], schemas.NETWORKING) if last is None else published_events(state, last)

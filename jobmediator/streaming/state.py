@@ -63,13 +63,15 @@ class BatchState:
         inclusive: bool = True,
         buckets: list | None = None,
         schema: StructType | None = None,
+        numbered: bool = False,
     ) -> DataFrame | None:
         """All per-batch slices of an append-style table up to ``batch``.
 
         With ``buckets``, only those ``bucket`` partitions are read: the
         filter on partition columns prunes folders before any file is opened.
         ``schema`` is that of one batch; a table in buckets needs it, since it
-        has no files until a batch brings rows.
+        has no files until a batch brings rows.  ``numbered`` keeps the column
+        ``batch``.
         """
         base = self.path(table)
         if not fs.exists(self.spark, base):
@@ -81,7 +83,7 @@ class BatchState:
         cond = F.col("batch") <= batch if inclusive else F.col("batch") < batch
         if buckets is not None:
             cond = cond & F.col("bucket").isin(*buckets) if buckets else F.lit(False)
-        return df.where(cond).drop("batch")
+        return df.where(cond) if numbered else df.where(cond).drop("batch")
 
     def commit(self, batch: int, new_records: int) -> None:
         marker = self.spark.createDataFrame([(new_records,)], "new_records long")

@@ -138,3 +138,16 @@ def test_small_files_make_one_batch(spark, scratch):
     kept = sj.run_change_stream(spark, scratch, f"{scratch}/state", offers=False, stream_dir=f"{scratch}/incoming")
     assert kept.run == 2  # the start and one batch
     assert sorted(r["id"] for r in kept.trigger_log().collect()) == [*range(6)]
+
+
+def test_an_event_batch_writes_its_own_events_only(spark, scratch):
+    empty = {c: None for c in schemas.EVENT_EXPORT_COLUMNS}
+    made_up = [[("1", "Fair"), ("2", "Forum")], [("2", "Another forum"), ("3", "Meeting")]]
+    for i, rows in enumerate(made_up):
+        rows = [tuple((empty | {"event_id": k, "event_name": n}).values()) for k, n in rows]
+        events = spark.createDataFrame(rows, ", ".join(f"{c} string" for c in empty))
+        events.coalesce(1).write.mode("append").parquet(f"{scratch}/incoming")
+        state = sj.run_event_stream(spark, scratch, f"{scratch}/state", stream_dir=f"{scratch}/incoming")
+        assert {r["id"] for r in state.read("networking", i).collect()} == {r[0] for r in rows}
+    got = sj.stream_event_ingest(spark, scratch, f"{scratch}/state", stream_dir=f"{scratch}/incoming")
+    assert {r["id"] for r in got.collect()} == {"1", "3"}
