@@ -86,6 +86,8 @@ def run_change_stream(
             catalog.publish(spark, tables, as_of)
 
     stream = _stream(spark, source_dir, "offer_changes", stream_dir, max_files)
+    if not offers:  # a batch reads the columns of its stream, used or not
+        stream = stream.select("seq", "action", "id", "change_time", "entreprise_nom")
     _run(stream, handler, os.path.join(root, "_checkpoint"), trigger)
     return kept
 
