@@ -1,10 +1,10 @@
-"""The salted lookup join gives the plain join's rows and spreads hot keys.
+"""The joins for uneven keys give the plain join's rows and spread hot keys.
 All rows are made up."""
 
 from pyspark.sql import functions as F
 
 from compare import as_bag
-from jobmediator.operators.skew import lookup_join
+from jobmediator.operators.skew import lookup_join, pair_join
 
 
 def _data(spark):
@@ -38,3 +38,13 @@ def test_hot_rows_spread_over_tasks(spark):
     finally:
         spark.conf.unset(merging)
     assert n["hot"] > 1 and n[None] > 1 and n["k1"] == 1
+
+
+def test_pairs_equal_those_of_the_plain_join(spark):
+    left, right = _data(spark)
+    right = right.unionByName(spark.createDataFrame([("hot", f"H{i % 7}") for i in range(20)], right.schema))
+    want = left.join(right, left["k"] == right["rk"]).collect()
+    for blocks in ((2_000, 500), (7, 500), (2_000, 3), (7, 3)):
+        got = pair_join(left, right, "k", "rk", *blocks)
+        assert got.columns == ["i", "k", "rk", "v"]
+        assert as_bag(map(tuple, got.collect())) == as_bag(map(tuple, want))
