@@ -30,3 +30,9 @@ def _events(spark, category):
 def test_sector_pairs(spark):
     tasks, rows = _tasks_and_rows(views.offres_networking_view(_offers(spark), _events(spark, "CONSEIL")))
     assert rows == 3 * OFFERS and tasks > 1
+
+
+def test_recent_sector_pairs(spark):
+    view = views.recent_networking_offres_view(_offers(spark), _events(spark, "CONSEIL"), dt.date(2025, 7, 2))
+    tasks, rows = _tasks_and_rows(view)
+    assert rows == 2 * OFFERS and tasks > 1
