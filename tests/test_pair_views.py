@@ -36,3 +36,8 @@ def test_recent_sector_pairs(spark):
     view = views.recent_networking_offres_view(_offers(spark), _events(spark, "CONSEIL"), dt.date(2025, 7, 2))
     tasks, rows = _tasks_and_rows(view)
     assert rows == 2 * OFFERS and tasks > 1
+
+
+def test_training_event_pairs(spark):
+    tasks, rows = _tasks_and_rows(views.formation_events_view(_offers(spark), _events(spark, "Formation")))
+    assert rows == 3 * OFFERS and tasks > 1
