@@ -103,15 +103,13 @@ def station_pairs(offres: DataFrame, transports: DataFrame, mode: str = "unicode
 
     Returns ``id, intitule, lieu_travail_libelle, station, trafic``.  The
     containment test runs on distinct labels and distinct cities; the matches
-    are then joined back to offers and stations by equality.
+    are then joined back to stations and offers by equality.
     """
     o = offres.select("id", "intitule", "lieu_travail_libelle", fold("lieu_travail_libelle", mode).alias("t"))
     s = transports.select("station", "trafic", fold("ville", mode).alias("n"))
     pairs = containment_pairs(o.select("t"), s.select("n")).select(F.col("t").alias("_t"), "n")
-    return (
-        lookup_join(o, pairs, "t", "_t", "inner")
-        .join(s, "n")
-        .select("id", "intitule", "lieu_travail_libelle", "station", "trafic")
+    return pair_join(o, pairs.join(s, "n").drop("n"), "t", "_t").select(
+        "id", "intitule", "lieu_travail_libelle", "station", "trafic"
     )
 
 

@@ -41,3 +41,9 @@ def test_recent_sector_pairs(spark):
 def test_training_event_pairs(spark):
     tasks, rows = _tasks_and_rows(views.formation_events_view(_offers(spark), _events(spark, "Formation")))
     assert rows == 3 * OFFERS and tasks > 1
+
+
+def test_station_pairs(spark):
+    stations = spark.createDataFrame([("GARE", 5, "Ormeval"), ("PORT", 7, "ormeval")], "station string, trafic bigint, ville string")
+    tasks, rows = _tasks_and_rows(views.station_pairs(_offers(spark), stations))
+    assert rows == 2 * OFFERS and tasks > 1
