@@ -24,7 +24,7 @@ from pyspark.sql import types as T
 
 from jobmediator.operators.quality import key_violations
 from jobmediator.plans.views import VIEW_NAMES, build_views
-from jobmediator.sources.store import materialize, read_table
+from jobmediator.sources.store import TEXT_CODEC, materialize, read_table
 
 TABLE_NAMES = ["offres", "entreprise", "networking", "transports"]
 TABLE_KEYS = {"offres": "id", "networking": "id", "transports": "station"}
@@ -123,7 +123,7 @@ def full_reload(spark: SparkSession, tables: dict, root: str) -> DataFrame:
     version = uuid.uuid4().hex
     vdir = os.path.join(root, "versions", version)
     for name in TABLE_NAMES:
-        materialize(spark, tables[name], os.path.join(vdir, name))
+        materialize(spark, tables[name], os.path.join(vdir, name), TEXT_CODEC)
     entry = spark.createDataFrame([(version, time.time_ns())], PUBLISHED_SCHEMA)
     entry.coalesce(1).write.mode("append").json(os.path.join(root, "published"))
     counts = None

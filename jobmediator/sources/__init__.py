@@ -10,9 +10,10 @@ from jobmediator.sources.raw import (
     read_station_traffic_csv,
     table_path,
 )
-from jobmediator.sources.store import checkpoint_root, materialize, new_run_dir, read_table, write_table
+from jobmediator.sources.store import TEXT_CODEC, checkpoint_root, materialize, new_run_dir, read_table, write_table
 
 __all__ = [
+    "TEXT_CODEC",
     "EVENT_EXPORT_HEADERS",
     "STATION_TRAFFIC_HEADERS",
     "checkpoint_root",
