@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jobmediator.sources import fs
-from jobmediator.sources.store import write_table
+from jobmediator.sources.store import TEXT_CODEC, write_table
 
 
 class BucketStore:
@@ -70,7 +70,7 @@ class BucketStore:
         once a run at most.  They are written where they are, so long rows need
         no shuffle.  Takes effect with the next commit."""
         path = self._path(table, self.folder)
-        rows.withColumn("part", F.col("bucket")).write.partitionBy("part").parquet(path)
+        rows.withColumn("part", F.col("bucket")).write.partitionBy("part").parquet(path, compression=TEXT_CODEC)
         for name in fs.names(self.spark, path):
             if name.startswith("part="):
                 key = table, int(name.removeprefix("part="))

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from jobmediator import schemas
 from jobmediator.plans import alerts, catalog, companies, ingest
 from jobmediator.plans.upkeep import OfferUpkeep
-from jobmediator.sources import materialize, new_run_dir, read_source
+from jobmediator.sources import new_run_dir, read_source
 from jobmediator.sources.fs import exists, is_folder
 from jobmediator.sources.raw import table_path
 from jobmediator.streaming.events import process_event_batch, published_events
@@ -73,7 +73,8 @@ def run_change_stream(
     kept = OfferUpkeep(spark, os.path.join(root, "tables"), *filter(None, [after_step]))
     if offers and not kept.run:
         feeds = [read_source(spark, source_dir, name) for name in ("offer_feed_flat", "offer_feed_pages")]
-        integrated = materialize(spark, ingest.integrate_offers(*feeds)[0], new_run_dir(spark, "stored_offers"))
+        # The tables take the offers from the feeds, so their texts are stored once.
+        integrated = ingest.integrate_offers(*feeds)[0]
         kept.start(ingest.offres_table(integrated), companies.company_dimension(integrated))
     kept.start()
 

@@ -12,6 +12,7 @@ from compare import as_bag
 from conftest import data_dir
 from jobmediator import jobs, schemas
 from jobmediator.plans import changes, companies, ingest
+from jobmediator.sources import checkpoint_root
 from jobmediator.streaming import jobs as sj
 from test_upkeep import feed
 
@@ -151,3 +152,9 @@ def test_an_event_batch_writes_its_own_events_only(spark, scratch):
         assert {r["id"] for r in state.read("networking", i).collect()} == {r[0] for r in rows}
     got = sj.stream_event_ingest(spark, scratch, f"{scratch}/state", stream_dir=f"{scratch}/incoming")
     assert {r["id"] for r in got.collect()} == {"1", "3"}
+
+
+def test_the_stream_stores_the_texts_of_offers_once(spark, source, scratch):
+    before = glob.glob(f"{checkpoint_root(spark)}/**/stored_offers/*", recursive=True)
+    sj.stream_offer_maintenance(spark, source, scratch, views=False)
+    assert glob.glob(f"{checkpoint_root(spark)}/**/stored_offers/*", recursive=True) == before
