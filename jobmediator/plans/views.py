@@ -98,6 +98,15 @@ def recent_networking_offres_view(
     )
 
 
+def _stations_by_label(offres: DataFrame, transports: DataFrame, mode: str) -> tuple[DataFrame, DataFrame]:
+    """The offers with their folded label ``t``, and ``_t, station, trafic``: per
+    distinct label, the stations of each city that it contains."""
+    o = offres.select("id", "intitule", "lieu_travail_libelle", fold("lieu_travail_libelle", mode).alias("t"))
+    s = transports.select("station", "trafic", fold("ville", mode).alias("n"))
+    pairs = containment_pairs(o.select("t"), s.select("n")).select(F.col("t").alias("_t"), "n")
+    return o, pairs.join(s, "n").drop("n")
+
+
 def station_pairs(offres: DataFrame, transports: DataFrame, mode: str = "unicode") -> DataFrame:
     """Offer-station pairs where the folded label contains the folded city.
 
@@ -105,11 +114,30 @@ def station_pairs(offres: DataFrame, transports: DataFrame, mode: str = "unicode
     containment test runs on distinct labels and distinct cities; the matches
     are then joined back to stations and offers by equality.
     """
-    o = offres.select("id", "intitule", "lieu_travail_libelle", fold("lieu_travail_libelle", mode).alias("t"))
-    s = transports.select("station", "trafic", fold("ville", mode).alias("n"))
-    pairs = containment_pairs(o.select("t"), s.select("n")).select(F.col("t").alias("_t"), "n")
-    return pair_join(o, pairs.join(s, "n").drop("n"), "t", "_t").select(
-        "id", "intitule", "lieu_travail_libelle", "station", "trafic"
+    o, stations = _stations_by_label(offres, transports, mode)
+    return pair_join(o, stations, "t", "_t").select("id", "intitule", "lieu_travail_libelle", "station", "trafic")
+
+
+def _traffic_sections(o: DataFrame, stations: DataFrame, sections: int) -> DataFrame:
+    """Per label, lists ``_stations`` of the stations in each section of the traffic.
+
+    Sections are numbered from the busiest stations down and give about equally
+    many offer-station pairs.  Traffic that fills sections of its own, and unknown
+    traffic, is ``_tied``: nothing else is in its section, and each list holds one
+    station.
+    """
+    offers = o.where(F.col("t").isNotNull()).groupBy(F.col("t").alias("_label")).agg(F.count(F.lit(1)).alias("_offers"))
+    shares = F.array(*[F.lit(i / sections) for i in range(1, sections)])
+    limits = stations.join(offers, F.col("_t") == F.col("_label")).agg(
+        F.percentile("trafic", shares, F.col("_offers")).cast("array<bigint>").alias("_limits")
+    )
+    above = F.size(F.filter("_limits", lambda limit: limit > F.col("trafic")))
+    equal = F.size(F.filter("_limits", lambda limit: limit == F.col("trafic")))
+    tied = F.col("trafic").isNull() | (equal > 1)
+    section = F.when(F.col("trafic").isNull(), 2 * sections).otherwise(2 * above + tied.cast("int"))
+    found = stations.withColumn("_limits", limits.scalar()).select("*", section.alias("_section"), tied.alias("_tied"))
+    return found.groupBy("_t", "_section", "_tied", F.when(F.col("_tied"), F.col("station")).alias("_alone")).agg(
+        F.collect_list(F.struct("station", "trafic")).alias("_stations")
     )
 
 
@@ -119,14 +147,31 @@ def offres_transport_view(offres: DataFrame, transports: DataFrame, mode: str =
     Ordered by traffic descending (NULL last), then offer id and station
     (then title and label, so that offers without an id sort deterministically).
     ``mode='ascii'`` folds only A-Z, so accented capitals stay distinct.
+
+    The offers of a large city have hundreds of stations each.  Sorting the pairs
+    would shuffle an offer once per station; here it travels once per section of
+    the traffic, and its pairs are made where they are sorted.
     """
-    return station_pairs(offres, transports, mode).orderBy(
+    tasks = int(offres.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    o, stations = _stations_by_label(offres, transports, mode)
+    # Pairs of equal traffic are ordered by id, so that their section can be cut by id.
+    place = [F.col("_section").asc(), F.col("_cut").asc_nulls_last()]
+    cut = F.when(F.col("_tied"), F.col("id")).alias("_cut")
+    # What the offers of a label share comes first: rows that begin alike compress well.
+    dealt = (
+        pair_join(o, _traffic_sections(o, stations, tasks), "t", "_t")
+        .select("_section", cut, "_stations", "lieu_travail_libelle", "id", "intitule")
+        .repartitionByRange(tasks, *place)
+    )
+    pairs = dealt.select("id", "intitule", "lieu_travail_libelle", "_section", "_cut", F.inline("_stations"))
+    return pairs.orderBy(
+        *place,
         F.col("trafic").desc_nulls_last(),
         F.col("id").asc_nulls_last(),
         F.col("station").asc_nulls_last(),
         F.col("intitule").asc_nulls_last(),
         F.col("lieu_travail_libelle").asc_nulls_last(),
-    )
+    ).select("id", "intitule", "lieu_travail_libelle", "station", "trafic")
 
 
 def _company_event_counts(offres: DataFrame, networking: DataFrame, literal: bool) -> DataFrame:

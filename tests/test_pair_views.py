@@ -47,3 +47,28 @@ def test_station_pairs(spark):
     stations = spark.createDataFrame([("GARE", 5, "Ormeval"), ("PORT", 7, "ormeval")], "station string, trafic bigint, ville string")
     tasks, rows = _tasks_and_rows(views.station_pairs(_offers(spark), stations))
     assert rows == 2 * OFFERS and tasks > 1
+
+
+def _many_stations(spark):
+    """300 stations of one city; a third have the same traffic, a tenth none."""
+    stations = [(f"GARE {i:03}", None if i % 10 == 0 else 7 if i % 3 == 0 else i * 37 % 300, "Ormeval") for i in range(300)]
+    return stations, spark.createDataFrame(stations, "station string, trafic bigint, ville string")
+
+
+def test_station_view_is_in_order(spark):
+    stations, transports = _many_stations(spark)
+    offers = _offers(spark).where("id < 200").withColumn("id", F.expr("nullif(id, '17')"))
+    view = views.offres_transport_view(offers, transports)
+    ids = [None if i == 17 else str(i) for i in range(200)]
+    want = [(i, station, trafic) for i in ids for station, trafic, _ in stations]
+    want.sort(key=lambda r: (r[2] is None, -(r[2] or 0), r[0] is None, r[0] or "", r[1]))
+    assert [(r["id"], r["station"], r["trafic"]) for r in view.collect()] == want
+    assert [(r["id"], r["station"], r["trafic"]) for r in view.limit(500).collect()] == want[:500]
+
+
+def test_station_view_shuffles_offers_not_pairs(spark):
+    """An offer meets its stations after the last shuffle, so it isn't sent once per station."""
+    view = views.offres_transport_view(_offers(spark), _many_stations(spark)[1])
+    plan = view._jdf.queryExecution().executedPlan().toString()
+    assert "Generate inline(_stations" in plan.split("Exchange")[0]
+    assert plan.count("rangepartitioning") == 1
